@@ -17,7 +17,7 @@ FIELD_SEPARATORS = WORD_SEPARATORS
 
 def trim_ascii(c: Column) -> Column:
     """Trim leading and trailing ASCII whitespace only (not Unicode spaces)."""
-    return F.trim(c, ASCII_SPACE)
+    return F.trim(c, F.lit(ASCII_SPACE))
 
 
 def split_tokens(line: Column, separators: str = WORD_SEPARATORS) -> Column:

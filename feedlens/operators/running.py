@@ -85,28 +85,57 @@ def _prepare(kind: str, expr: Column) -> Column:
     return expr
 
 
-def with_blocks(df: DataFrame, order: list[str], blocks: int | None = None) -> DataFrame:
-    """Range-partition ``df`` by ``order`` and tag each row with its block id.
+def _order_columns(order: list[str], descending: bool = False) -> list[Column]:
+    return [F.col(c).desc() if descending else F.col(c) for c in order]
 
-    Blocks are contiguous, non-overlapping ranges of the order, numbered in
-    order; the range bounds come from Spark's sampling of the order columns,
-    so blocks are balanced even when one key dominates.
+
+# Blocks per shuffle partition: finer blocks keep a burst of equal-width
+# order values from making one block large.
+BLOCKS_PER_PARTITION = 16
+
+
+def _leading_value(df: DataFrame, order: list[str], descending: bool) -> Column:
+    """The leading order column as a number that ascends with the order."""
+    first = order[0]
+    dtype = df.schema[first].dataType.typeName()
+    value = F.unix_micros(F.col(first)) if dtype in ("timestamp", "timestamp_ntz") else F.col(first)
+    value = value.cast("double")
+    return -value if descending else value
+
+
+def with_blocks(df: DataFrame, order: list[str], blocks: int | None = None,
+                descending: bool = False) -> DataFrame:
+    """Tag each row with the block of the order it falls in.
+
+    Blocks are equal-width ranges of the leading order value between its
+    minimum and maximum (one small aggregate brought to the driver), numbered
+    in order. The block is a pure function of the row, so it is the same
+    however often, and on whichever executor, the input is recomputed.
     """
-    n = blocks or default_blocks(df.sparkSession)
-    return df.repartitionByRange(n, *order).withColumn(BLOCK, F.spark_partition_id())
+    n = (blocks or default_blocks(df.sparkSession)) * BLOCKS_PER_PARTITION
+    value = _leading_value(df, order, descending)
+    lo, hi = df.agg(F.min(value), F.max(value)).first()
+    if lo is None:
+        return df.withColumn(BLOCK, F.lit(0))
+    width = max((hi - lo) / n, 1e-9)
+    block = F.least(F.floor((value - F.lit(lo)) / F.lit(width)), F.lit(n - 1)).cast("int")
+    return df.withColumn(BLOCK, block)
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
-            inclusive: bool = True, blocks: int | None = None) -> DataFrame:
+            inclusive: bool = True, blocks: int | None = None,
+            descending: bool = False) -> DataFrame:
     """Add one column per running aggregate, per key in ``order``.
 
     ``inclusive`` counts the current row; otherwise only rows before it.
-    Null keys form a group of their own. ``order`` must be a total order
-    (unique per row) for results to be deterministic.
+    Null keys form a group of their own. ``order`` lists column names, taken
+    ascending (or all descending with ``descending``); it must be a total
+    order (unique per row) for results to be deterministic. ``first`` and
+    ``last`` need an ascending order.
     """
-    staged = with_blocks(df, order, blocks)
+    staged = with_blocks(df, order, blocks, descending)
     prepared = [(a, _prepare(a.kind, a.expr)) for a in aggs]
-    order_cols = [F.col(c) for c in order]
+    order_cols = _order_columns(order, descending)
 
     upper = Window.currentRow if inclusive else -1
     w_in = (Window.partitionBy(*keys, BLOCK).orderBy(*order_cols)
@@ -133,16 +162,24 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running
     return out
 
 
+MARKER = "_is_marker"
+
+
 def first_occurrence_count(df: DataFrame, keys: list[str], item: list[str], order: list[str],
-                           name: str = "distinct_so_far", blocks: int | None = None) -> DataFrame:
+                           name: str = "distinct_so_far", extra: list[Running] = (),
+                           blocks: int | None = None) -> DataFrame:
     """Running exact count of distinct ``item`` values per key, in ``order``.
 
     The first occurrence of each (key, item) is found by an aggregation
     (partial, so a hot item costs nothing extra); marker rows for those first
     occurrences are merged into the data stream and counted by ``running``.
     No join back to the data is needed.
+
+    ``extra`` running aggregates are computed in the same pass. Marker rows
+    take part in them with every non-key, non-order column null and
+    ``MARKER`` = 1, so counts of data rows should sum ``1 - MARKER``.
     """
-    tie = "_is_marker"
+    tie = MARKER
     firsts = (df.groupBy(*keys, *item)
               .agg(F.min(F.struct(*order)).alias("_first"))
               .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order]))
@@ -156,5 +193,5 @@ def first_occurrence_count(df: DataFrame, keys: list[str], item: list[str], orde
     # (rank -1 before 0), so the count at that row includes it.
     merged = data.unionByName(markers).withColumn("_rank", -F.col(tie))
     counted = running(merged, keys, [*order, "_rank"],
-                      [Running(name, "sum", F.col(tie).cast("bigint"))], blocks=blocks)
+                      [Running(name, "sum", F.col(tie).cast("bigint")), *extra], blocks=blocks)
     return counted.filter(F.col(tie) == 0).drop(tie, "_rank")

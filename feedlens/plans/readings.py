@@ -245,3 +245,29 @@ def observed_count(spark: SparkSession, tables: str) -> DataFrame:
 def arrival_sorted(df: DataFrame) -> DataFrame:
     """Rows in arrival order (for display and tests)."""
     return df.orderBy(*ARRIVAL)
+
+
+def console_preview(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled rows for a console preview: each reading with its output label.
+
+    ``feedlens.sinks.console`` prints such rows while a job runs.
+    """
+    r = readings(spark, tables).select(*READING_COLUMNS)
+    return r.select(F.lit("readings").alias("label"), *READING_COLUMNS)
+
+
+def scan_collection(spark: SparkSession, tables: str, max_rows: int = 10_000) -> DataFrame:
+    """The rule table rebuilt from records held by the driver program.
+
+    The rules are a small dimension: their size is checked before they are
+    brought to the driver, and they come back as a bounded table with a
+    declared schema.
+    """
+    from feedlens.operators.lookups import fits
+    from feedlens.sources.jdbc import RULES_SCHEMA
+    from feedlens.sources.memory import from_records
+    from feedlens.tables import load
+    rules = load(spark, tables, "temp_rules")
+    if not fits(rules, max_rows):
+        raise ValueError(f"rule table exceeds {max_rows} rows; read it as a table instead")
+    return from_records(spark, [tuple(r) for r in rules.collect()], RULES_SCHEMA)
