@@ -59,6 +59,31 @@ def sliding_count_max_mean(df: DataFrame, keys: list[str], size_ms: int, slide_m
             .drop("_sum"))
 
 
+def sessions(df: DataFrame, keys: list[str], gap_ms: int, value: str, ct: str = "ct",
+             blocks: int | None = None) -> DataFrame:
+    """Event-time sessions per key: a new session starts where the time since
+    the key's previous row exceeds ``gap_ms`` (a gap of exactly ``gap_ms``
+    stays in the session).
+
+    One row per session: ``session_start`` (first ``ct``), ``session_end``
+    (last ``ct`` plus the gap), the sum of ``value`` and the row count. Rows
+    are first combined per (key, ct); session starts are then found with
+    running aggregates per key, so a dominant key is spread over many tasks.
+    """
+    points = df.groupBy(*keys, ct).agg(F.sum(value).alias("_s"), F.count(F.lit(1)).alias("_n"))
+    prev = running(points, keys, [ct], [Running("_prev", "max", F.col(ct))],
+                   inclusive=False, blocks=blocks)
+    starts = prev.withColumn(
+        "_start", F.coalesce(F.col(ct) - F.col("_prev") > gap_ms, F.lit(True)))
+    numbered = running(starts, keys, [ct], [Running("_sid", "count", F.col("_start"))],
+                       blocks=blocks)
+    return (numbered.groupBy(*keys, "_sid")
+            .agg(F.min(ct).alias("session_start"),
+                 (F.max(ct) + F.lit(gap_ms)).alias("session_end"),
+                 F.sum("_s").alias(f"{value}_sum"), F.sum("_n").alias("rows"))
+            .drop("_sid"))
+
+
 def watermark_before(df: DataFrame, order: list[str], ct: str = "ct",
                      lateness_ms: int = 0, out: str = "watermark",
                      blocks: int | None = None) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.decode import decode_wage_lines as _decode, rejected_lines, valid_wages
 from feedlens.operators.running import Running, running
-from feedlens.operators.windows import SECOND_MS, drop_too_late, tumbling, watermark_before
+from feedlens.operators.windows import (
+    SECOND_MS, drop_too_late, sessions, tumbling, watermark_before,
+)
 from feedlens.tables import load
 
 WINDOW_MS = 10 * SECOND_MS
@@ -139,26 +141,8 @@ WAGE_WINDOW_REPORT_SQL = LATE_SQL.replace("{lateness}", "0")
 
 
 def session_sum(spark: SparkSession, tables: str) -> DataFrame:
-    """Salary sums per country over event-time sessions split by gaps over 60 s.
-
-    Rows are first combined per (country, ct), then session starts are found
-    on that table with running aggregates per country (a previous-time
-    maximum, then a running count of starts), so a dominant country is spread
-    over many tasks.
-    """
-    w = wages(spark, tables)
-    points = w.groupBy("country", "ct").agg(F.sum("salary").alias("_s"),
-                                            F.count(F.lit(1)).alias("_n"))
-    prev = running(points, ["country"], ["ct"], [Running("_prev", "max", F.col("ct"))],
-                   inclusive=False)
-    starts = prev.withColumn(
-        "_start", F.coalesce(F.col("ct") - F.col("_prev") > SESSION_GAP_MS, F.lit(True)))
-    numbered = running(starts, ["country"], ["ct"], [Running("_sid", "count", F.col("_start"))])
-    return (numbered.groupBy("country", "_sid")
-            .agg(F.min("ct").alias("session_start"),
-                 (F.max("ct") + F.lit(SESSION_GAP_MS)).alias("session_end"),
-                 F.sum("_s").alias("salary_sum"), F.sum("_n").alias("rows"))
-            .drop("_sid"))
+    """Salary sums per country over event-time sessions split by gaps over 60 s."""
+    return sessions(wages(spark, tables), ["country"], SESSION_GAP_MS, "salary")
 
 
 SESSION_SUM_SQL = WAGES_SQL + """
