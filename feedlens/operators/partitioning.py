@@ -21,10 +21,10 @@ def by_key(df: DataFrame, n: int, *keys: str) -> DataFrame:
     return _tag(df.repartition(n, *keys))
 
 
-def round_robin(df: DataFrame, n: int, order: list[str]) -> DataFrame:
+def round_robin(df: DataFrame, n: int, order: list[str], bounds=None) -> DataFrame:
     """Deal rows over ``n`` partitions in ``order``, so partition sizes differ
     by at most one whatever the input layout."""
-    numbered = running(df, [], order, [Running("_pos", "count", F.lit(True))])
+    numbered = running(df, [], order, [Running("_pos", "count", F.lit(True))], bounds=bounds)
     return _tag(numbered.repartitionById(n, F.pmod(F.col("_pos") - 1, F.lit(n)).cast("int"))
                 .drop("_pos"))
 

@@ -19,7 +19,7 @@ BASELINE = 220
 
 def episode_trace(rows: DataFrame, key: str = "device_id", order: str = "seq",
                   dt: str = "dt", reading: str = "reading", baseline: int = BASELINE,
-                  blocks: int | None = None) -> DataFrame:
+                  blocks: int | None = None, bounds=None) -> DataFrame:
     """Trace abnormal episodes row by row, per ``key`` in ``order``.
 
     A reading above ``baseline`` adds 1 to the count (starting an episode at
@@ -34,10 +34,11 @@ def episode_trace(rows: DataFrame, key: str = "device_id", order: str = "seq",
     is_base = F.col(reading) == baseline
     is_high = F.col(reading) > baseline
     seg = running(rows, [key], [order], [Running("_seg", "count", is_base)],
-                  inclusive=False, blocks=blocks)
+                  inclusive=False, blocks=blocks, bounds=bounds)
     state = running(seg, [key, "_seg"], [order],
                     [Running("_cnt", "count", is_high),
-                     Running("_start", "first", F.when(is_high, F.col(dt)))], blocks=blocks)
+                     Running("_start", "first", F.when(is_high, F.col(dt)))], blocks=blocks,
+                    bounds=bounds)
     count = F.col("_cnt").cast("int")
     closing = is_base & (count > 0)
     return (state

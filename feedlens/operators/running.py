@@ -104,27 +104,46 @@ def _leading_value(df: DataFrame, order: list[str], descending: bool) -> Column:
 
 
 def with_blocks(df: DataFrame, order: list[str], blocks: int | None = None,
-                descending: bool = False) -> DataFrame:
+                descending: bool = False, bounds: tuple[float, float] | None = None) -> DataFrame:
     """Tag each row with the block of the order it falls in.
 
     Blocks are equal-width ranges of the leading order value between its
     minimum and maximum (one small aggregate brought to the driver), numbered
     in order. The block is a pure function of the row, so it is the same
     however often, and on whichever executor, the input is recomputed.
+
+    ``bounds`` may give a known range of the leading value (as ascending
+    numbers, e.g. from ``order_bounds`` over a cheaper superset of the rows)
+    to skip the aggregate; values outside it fall into the end blocks.
     """
     n = (blocks or default_blocks(df.sparkSession)) * BLOCKS_PER_PARTITION
     value = _leading_value(df, order, descending)
-    lo, hi = df.agg(F.min(value), F.max(value)).first()
+    if bounds is not None:
+        lo, hi = (-bounds[1], -bounds[0]) if descending else bounds
+    else:
+        lo, hi = df.agg(F.min(value), F.max(value)).first()
     if lo is None:
         return df.withColumn(BLOCK, F.lit(0))
     width = max((hi - lo) / n, 1e-9)
-    block = F.least(F.floor((value - F.lit(lo)) / F.lit(width)), F.lit(n - 1)).cast("int")
+    raw = F.floor((value - F.lit(lo)) / F.lit(width))
+    block = F.least(F.greatest(raw, F.lit(0)), F.lit(n - 1)).cast("int")
     return df.withColumn(BLOCK, block)
 
 
+def order_bounds(df: DataFrame, column: str) -> tuple[float, float] | None:
+    """Range of an order column as ascending numbers, for ``bounds``.
+
+    Over a stored table this reads one column (Parquet statistics can answer
+    it), so it is far cheaper than ranging a derived frame.
+    """
+    value = _leading_value(df, [column], False)
+    lo, hi = df.agg(F.min(value), F.max(value)).first()
+    return None if lo is None else (lo, hi)
+
+
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
             inclusive: bool = True, blocks: int | None = None,
-            descending: bool = False) -> DataFrame:
+            descending: bool = False, bounds: tuple[float, float] | None = None) -> DataFrame:
     """Add one column per running aggregate, per key in ``order``.
 
     ``inclusive`` counts the current row; otherwise only rows before it.
@@ -133,7 +152,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running
     order (unique per row) for results to be deterministic. ``first`` and
     ``last`` need an ascending order.
     """
-    staged = with_blocks(df, order, blocks, descending)
+    staged = with_blocks(df, order, blocks, descending, bounds)
     prepared = [(a, _prepare(a.kind, a.expr)) for a in aggs]
     order_cols = _order_columns(order, descending)
 
@@ -167,7 +186,8 @@ MARKER = "_is_marker"
 
 def first_occurrence_count(df: DataFrame, keys: list[str], item: list[str], order: list[str],
                            name: str = "distinct_so_far", extra: list[Running] = (),
-                           blocks: int | None = None) -> DataFrame:
+                           blocks: int | None = None,
+                           bounds: tuple[float, float] | None = None) -> DataFrame:
     """Running exact count of distinct ``item`` values per key, in ``order``.
 
     The first occurrence of each (key, item) is found by an aggregation
@@ -193,5 +213,6 @@ def first_occurrence_count(df: DataFrame, keys: list[str], item: list[str], orde
     # (rank -1 before 0), so the count at that row includes it.
     merged = data.unionByName(markers).withColumn("_rank", -F.col(tie))
     counted = running(merged, keys, [*order, "_rank"],
-                      [Running(name, "sum", F.col(tie).cast("bigint")), *extra], blocks=blocks)
+                      [Running(name, "sum", F.col(tie).cast("bigint")), *extra], blocks=blocks,
+                      bounds=bounds)
     return counted.filter(F.col(tie) == 0).drop(tie, "_rank")

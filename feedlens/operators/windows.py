@@ -86,11 +86,11 @@ def sessions(df: DataFrame, keys: list[str], gap_ms: int, value: str, ct: str =
 
 def watermark_before(df: DataFrame, order: list[str], ct: str = "ct",
                      lateness_ms: int = 0, out: str = "watermark",
-                     blocks: int | None = None) -> DataFrame:
+                     blocks: int | None = None, bounds=None) -> DataFrame:
     """Watermark seen by each row: the largest ``ct`` among rows before it in
     arrival ``order``, minus ``lateness_ms``; null for the first row."""
     marked = running(df, [], order, [Running("_maxct", "max", F.col(ct))],
-                     inclusive=False, blocks=blocks)
+                     inclusive=False, blocks=blocks, bounds=bounds)
     return marked.withColumn(out, F.col("_maxct") - F.lit(lateness_ms)).drop("_maxct")
 
 
@@ -104,14 +104,15 @@ def drop_too_late(df: DataFrame, size_ms: int, allowed_lateness_ms: int,
 
 
 def count_windows(df: DataFrame, keys: list[str], order: list[str], n: int,
-                  first_last: str = "ct", blocks: int | None = None) -> DataFrame:
+                  first_last: str = "ct", blocks: int | None = None, bounds=None) -> DataFrame:
     """Cut each key's rows, in ``order``, into consecutive groups of ``n``.
 
     One row per complete group: ``window_no`` (1-based), ``count`` and the
     ``first_last`` value of its first and last row. An incomplete tail emits
     nothing.
     """
-    numbered = running(df, keys, order, [Running("_rn", "count", F.lit(True))], blocks=blocks)
+    numbered = running(df, keys, order, [Running("_rn", "count", F.lit(True))], blocks=blocks,
+                       bounds=bounds)
     grouped = numbered.withColumn("window_no", F.floor((F.col("_rn") - 1) / n).cast("bigint") + 1)
     ordering = F.struct(*[F.col(c) for c in order])
     out = (grouped.groupBy(*keys, "window_no")
@@ -122,13 +123,15 @@ def count_windows(df: DataFrame, keys: list[str], order: list[str], n: int,
 
 
 def count_triggered(df: DataFrame, keys: list[str], size_ms: int, order: list[str], n: int,
-                    value: str = "temp", ct: str = "ct", blocks: int | None = None) -> DataFrame:
+                    value: str = "temp", ct: str = "ct", blocks: int | None = None,
+                    bounds=None) -> DataFrame:
     """Per key and tumbling window, in arrival ``order``: emit the cumulative
     count and maximum ``value`` each time the count reaches a multiple of ``n``."""
     staged = df.withColumn("window_start", window_start(F.col(ct), size_ms))
     traced = running(staged, [*keys, "window_start"], order,
                      [Running("count", "count", F.lit(True)),
-                      Running(f"max_{value}", "max", F.col(value))], blocks=blocks)
+                      Running(f"max_{value}", "max", F.col(value))], blocks=blocks,
+                     bounds=bounds)
     return (traced.filter(F.col("count") % n == 0)
             .withColumn("window_end", F.col("window_start") + F.lit(size_ms))
             .select(*keys, "window_start", "window_end", "count", f"max_{value}"))

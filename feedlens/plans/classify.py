@@ -10,7 +10,7 @@ from feedlens.operators.lookups import classify_by_range, latest_per_key, lookup
 from feedlens.operators.windows import (
     MINUTE_MS, count_triggered, count_windows, sliding_count_max_mean, tumbling,
 )
-from feedlens.plans.common import ARRIVAL, EVENT, READINGS_SQL, readings
+from feedlens.plans.common import ARRIVAL, EVENT, READINGS_SQL, arrival_bounds, readings
 from feedlens.tables import load
 
 NORMAL_CLASS = "01"
@@ -80,7 +80,7 @@ def window_collect(spark: SparkSession, tables: str) -> DataFrame:
 def count_window(spark: SparkSession, tables: str) -> DataFrame:
     """Per class, one result for every ten readings in arrival order."""
     c = classified(spark, tables).filter(F.col("classify").isNotNull())
-    return count_windows(c, ["classify"], ARRIVAL, 10).select(
+    return count_windows(c, ["classify"], ARRIVAL, 10, bounds=arrival_bounds(spark, tables)).select(
         "classify", "window_no", "count", "first_ct", "last_ct")
 
 
@@ -100,7 +100,8 @@ def count_triggered_results(spark: SparkSession, tables: str) -> DataFrame:
     """Per class and ten-minute window, the cumulative count and top temperature
     each time the window's count reaches a multiple of ten."""
     c = classified(spark, tables).filter(F.col("classify").isNotNull())
-    return count_triggered(c, ["classify"], TEN_MINUTES_MS, ARRIVAL, 10)
+    return count_triggered(c, ["classify"], TEN_MINUTES_MS, ARRIVAL, 10,
+                           bounds=arrival_bounds(spark, tables))
 
 
 COUNT_TRIGGERED_RESULTS_SQL = CLASSIFIED_SQL + """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators.decode import decode_readings
+from feedlens.operators.running import order_bounds
 from feedlens.tables import load
 
 # Arrival order of message records: broker time, then record identity.
@@ -24,6 +25,16 @@ def readings(spark: SparkSession, tables: str, extra: tuple[str, ...] = ("timest
     return decode_readings(records(spark, tables), extra)
 
 
+def arrival_bounds(spark: SparkSession, tables: str) -> tuple[float, float] | None:
+    """Range of arrival times over all records, read from one stored column."""
+    return order_bounds(spark.read.parquet(f"{tables.rstrip('/')}/reading_log.parquet"), "timestamp")
+
+
+def column_bounds(spark: SparkSession, tables: str, table: str, column: str) -> tuple[float, float] | None:
+    """Range of one stored order column."""
+    return order_bounds(spark.read.parquet(f"{tables.rstrip('/')}/{table}.parquet"), column)
+
+
 # DuckDB reference of the decoded readings, used by the reference SQL of the
 # reading queries: one row per distinct record whose value is one JSON object
 # with a non-empty string name and integer age, temp and ct.

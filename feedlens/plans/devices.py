@@ -10,6 +10,7 @@ from feedlens.operators.decode import (
 )
 from feedlens.operators.lookups import latest_per_key, owner_of
 from feedlens.operators.patterns import closed_episodes, episode_trace as _trace
+from feedlens.plans.common import column_bounds
 from feedlens.tables import load
 
 
@@ -52,7 +53,8 @@ SELECT seq, device_id, dt, reading FROM devices WHERE dt IS NOT NULL AND reading
 
 def episode_trace(spark: SparkSession, tables: str) -> DataFrame:
     """Per device, the abnormal-episode state after each reading."""
-    return _trace(devices(spark, tables)).select(
+    seq_bounds = column_bounds(spark, tables, "device_feed", "seq")
+    return _trace(devices(spark, tables), bounds=seq_bounds).select(
         "seq", "device_id", "dt", "reading", "count", "start_dt", "stop_dt")
 
 
@@ -64,6 +66,7 @@ def owners(spark: SparkSession, tables: str) -> DataFrame:
 
 def device_anomaly_report(spark: SparkSession, tables: str) -> DataFrame:
     """Each closed abnormal episode per device, with the device's owner."""
-    episodes = closed_episodes(_trace(devices(spark, tables)))
+    seq_bounds = column_bounds(spark, tables, "device_feed", "seq")
+    episodes = closed_episodes(_trace(devices(spark, tables), bounds=seq_bounds))
     return owner_of(episodes, owners(spark, tables)).select(
         "uid", "device_id", "start_dt", "stop_dt", "duration", "close_seq")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import aggregates as A
 from feedlens.operators import partitioning as D
-from feedlens.plans.common import ARRIVAL, readings
+from feedlens.plans.common import ARRIVAL, arrival_bounds, readings
 
 ID = ["topic", "partition", "offset"]
 
@@ -22,7 +22,7 @@ def repartition_by_key(spark: SparkSession, tables: str) -> DataFrame:
 def rebalance(spark: SparkSession, tables: str) -> DataFrame:
     """Readings dealt round-robin over 8 partitions in arrival order."""
     r = readings(spark, tables).select(*ARRIVAL)
-    return D.round_robin(r, 8, ARRIVAL).select(*ID, "part")
+    return D.round_robin(r, 8, ARRIVAL, bounds=arrival_bounds(spark, tables)).select(*ID, "part")
 
 
 def rebalance_random(spark: SparkSession, tables: str) -> DataFrame:

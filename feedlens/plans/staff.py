@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.text import non_empty
 from feedlens.operators.lookups import latest_per_key, lookup
 from feedlens.operators.running import Running, running
+from feedlens.plans.common import column_bounds
 from feedlens.tables import load
 
 
@@ -31,7 +32,8 @@ def running_count_if(spark: SparkSession, tables: str) -> DataFrame:
     """Per department, in arrival order, the running count of rows with a
     non-empty name; rows with an empty name repeat the unchanged count."""
     staff = load(spark, tables, "staff").select("seq", "dep", "name")
-    out = running(staff, ["dep"], ["seq"], [Running("pv", "count", non_empty(F.col("name")))])
+    out = running(staff, ["dep"], ["seq"], [Running("pv", "count", non_empty(F.col("name")))],
+                  bounds=column_bounds(spark, tables, "staff", "seq"))
     return out.select("seq", "dep", "pv")
 
 

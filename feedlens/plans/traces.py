@@ -17,7 +17,7 @@ from feedlens.operators.routing import ABNORMAL_TEMP, age_band, event_hour
 from feedlens.operators.running import MARKER, Running, first_occurrence_count, running
 from feedlens.operators.windows import HOUR_MS, early_results as _early, tumbling
 from feedlens.operators import patterns as P
-from feedlens.plans.common import ARRIVAL, EVENT, READINGS_SQL, readings
+from feedlens.plans.common import ARRIVAL, EVENT, READINGS_SQL, arrival_bounds, readings
 
 ID = ["topic", "partition", "offset"]
 
@@ -27,7 +27,8 @@ def running_min_max_count(spark: SparkSession, tables: str) -> DataFrame:
     r = readings(spark, tables)
     out = running(r, ["name"], ARRIVAL, [Running("min_age", "min", F.col("age")),
                                          Running("max_age", "max", F.col("age")),
-                                         Running("count", "count", F.lit(True))])
+                                         Running("count", "count", F.lit(True))],
+                  bounds=arrival_bounds(spark, tables))
     return out.select(*ID, "name", "min_age", "max_age", "count")
 
 
@@ -42,7 +43,8 @@ WINDOW w AS (PARTITION BY name ORDER BY "timestamp", topic, "partition", "offset
 def running_distinct(spark: SparkSession, tables: str) -> DataFrame:
     """Running exact number of distinct visitor names in arrival order."""
     r = readings(spark, tables).select(*ARRIVAL, "name")
-    out = first_occurrence_count(r, [], ["name"], ARRIVAL, name="uv")
+    out = first_occurrence_count(r, [], ["name"], ARRIVAL, name="uv",
+                                 bounds=arrival_bounds(spark, tables))
     return out.select(*ID, "name", "uv")
 
 
@@ -61,7 +63,8 @@ def abnormal_documents(spark: SparkSession, tables: str) -> DataFrame:
     r = readings(spark, tables).filter(F.col("temp") > ABNORMAL_TEMP)
     r = r.withColumn("hour", event_hour(F.col("ct")))
     out = running(r, ["hour"], ARRIVAL, [Running("sum", "count", F.lit(True)),
-                                         Running("max_temp", "max", F.col("temp"))])
+                                         Running("max_temp", "max", F.col("temp"))],
+                  bounds=arrival_bounds(spark, tables))
     return out.select(F.concat("hour", F.col("sum").cast("string")).alias("doc_id"),
                       "hour", "sum", "max_temp")
 
@@ -77,7 +80,7 @@ SELECT hour || CAST(sum AS VARCHAR) AS doc_id, hour, sum, max_temp FROM r
 """
 
 
-def traffic_documents(r: DataFrame) -> DataFrame:
+def traffic_documents(r: DataFrame, bounds=None) -> DataFrame:
     """Running visits, distinct visitors and top temperature per age band, one
     document per reading in arrival order, id = band followed by visits."""
     banded = r.withColumn("age_range", age_band(F.col("age"))).select(
@@ -86,7 +89,7 @@ def traffic_documents(r: DataFrame) -> DataFrame:
     out = first_occurrence_count(
         banded, ["age_range"], ["name"], ARRIVAL, name="uv",
         extra=[Running("pv", "sum", data_row.cast("bigint")),
-               Running("max_temp", "max", F.col("temp"))])
+               Running("max_temp", "max", F.col("temp"))], bounds=bounds)
     return out.select(F.concat("age_range", F.col("pv").cast("string")).alias("doc_id"),
                       "age_range", "pv", "uv", "max_temp")
 
@@ -94,7 +97,7 @@ def traffic_documents(r: DataFrame) -> DataFrame:
 def screening_dashboard(spark: SparkSession, tables: str) -> DataFrame:
     """Traffic documents of the screening job: per age band and reading in
     arrival order, running visits, distinct visitors and top temperature."""
-    return traffic_documents(readings(spark, tables))
+    return traffic_documents(readings(spark, tables), arrival_bounds(spark, tables))
 
 
 SCREENING_DASHBOARD_SQL = READINGS_SQL + """

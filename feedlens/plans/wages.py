@@ -14,6 +14,7 @@ from feedlens.operators.running import Running, running
 from feedlens.operators.windows import (
     SECOND_MS, drop_too_late, sessions, tumbling, watermark_before,
 )
+from feedlens.plans.common import column_bounds
 from feedlens.tables import load
 
 WINDOW_MS = 10 * SECOND_MS
@@ -65,7 +66,8 @@ SELECT "offset", country, name, ct, salary FROM wages
 def running_sum(spark: SparkSession, tables: str) -> DataFrame:
     """Running salary total per country, one row per wage line in arrival order."""
     w = wages(spark, tables).select("offset", "country", "salary")
-    return running(w, ["country"], ["offset"], [Running("running_salary", "sum", F.col("salary"))])
+    return running(w, ["country"], ["offset"], [Running("running_salary", "sum", F.col("salary"))],
+                   bounds=column_bounds(spark, tables, "wage_feed", "offset"))
 
 
 RUNNING_SUM_SQL = WAGES_SQL + """
@@ -78,7 +80,7 @@ FROM wages
 def event_watermark(spark: SparkSession, tables: str) -> DataFrame:
     """Zero-lateness watermark before each wage line and whether it is late."""
     w = wages(spark, tables).select("offset", "ct")
-    marked = watermark_before(w, ["offset"])
+    marked = watermark_before(w, ["offset"], bounds=column_bounds(spark, tables, "wage_feed", "offset"))
     return marked.withColumn("is_late", F.coalesce(F.col("ct") <= F.col("watermark"), F.lit(False)))
 
 
@@ -108,7 +110,8 @@ FROM wages GROUP BY country, 4, 5
 
 
 def _late_filtered(spark: SparkSession, tables: str, lateness_ms: int) -> DataFrame:
-    marked = watermark_before(wages(spark, tables), ["offset"])
+    marked = watermark_before(wages(spark, tables), ["offset"],
+                              bounds=column_bounds(spark, tables, "wage_feed", "offset"))
     return drop_too_late(marked, WINDOW_MS, lateness_ms)
 
 

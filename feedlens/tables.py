@@ -20,8 +20,20 @@ def table_path(folder: str, name: str) -> str:
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table as a batch DataFrame."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one stored table as a batch DataFrame, spread over the cores."""
+    return spread(spark.read.parquet(table_path(folder, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute an input that scans into fewer tasks than the cluster has
+    cores (a small or unsplittable file), so per-row parsing runs in parallel.
+
+    Large inputs already scan into many splits and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def load_stream(spark: SparkSession, folder: str, name: str,
