@@ -1,0 +1,73 @@
+"""Stateful stream processors for operators Spark has no built-in form of."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from feedlens.operators.patterns import BASELINE
+
+EPISODE_SCHEMA = ("device_id string, start_dt int, stop_dt int, duration int, close_seq long")
+EPISODE_STATE = "count int, start_dt int"
+
+
+def _advance_episodes(device: str, rows: pd.DataFrame, count: int, start: int | None,
+                      baseline: int) -> tuple[pd.DataFrame, int, int | None]:
+    """Run one device's readings (sorted by seq) through the episode state.
+
+    Vectorised over the rows: baseline readings cut segments; within a
+    segment the count of high readings and the first high ``dt`` follow from
+    cumulative sums, the first segment continuing the carried state.
+    """
+    reading = rows["reading"].to_numpy()
+    dt = rows["dt"].to_numpy()
+    is_base = reading == baseline
+    is_high = reading > baseline
+    seg = np.cumsum(is_base) - is_base              # baseline rows close their segment
+    frame = pd.DataFrame({"seg": seg, "high": is_high.astype(np.int64),
+                          "hdt": np.where(is_high, dt, np.nan)})
+    cnt = frame.groupby("seg")["high"].cumsum().to_numpy() + np.where(seg == 0, count, 0)
+    first_high = frame.groupby("seg")["hdt"].transform("first").to_numpy()
+    carried = float(start) if start is not None and count > 0 else np.nan
+    first = np.where((seg == 0) & ~np.isnan(carried), carried, first_high)
+    closing = is_base & (cnt > 0)
+    out = pd.DataFrame({
+        "device_id": device,
+        "start_dt": first[closing].astype(np.int32),
+        "stop_dt": (dt[closing] - 1).astype(np.int32),
+        "duration": cnt[closing].astype(np.int32),
+        "close_seq": rows["seq"].to_numpy()[closing].astype(np.int64),
+    })
+    if is_base[-1]:
+        return out, 0, None
+    last = cnt[-1]
+    return out, int(last), (int(first[-1]) if last > 0 else None)
+
+
+def episode_processor(baseline: int = BASELINE):
+    """``applyInPandasWithState`` function emitting closed episodes per device."""
+
+    def process(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(pdfs)).sort_values("seq")
+        count, start = state.get if state.exists else (0, None)
+        out, count, start = _advance_episodes(key[0], rows, count, start, baseline)
+        state.update((count, start))
+        yield out
+
+    return process
+
+
+def closed_episode_stream(devices: DataFrame, baseline: int = BASELINE) -> DataFrame:
+    """Closed abnormal episodes of a stream of device rows (``seq, device_id,
+    dt, reading``), with per-device state kept across micro-batches.
+
+    Rows of a device within a micro-batch are applied in ``seq`` order, so the
+    result equals the batch form when each device's rows arrive in order.
+    """
+    return devices.groupBy("device_id").applyInPandasWithState(
+        episode_processor(baseline), EPISODE_SCHEMA, EPISODE_STATE, "append",
+        GroupStateTimeout.NoTimeout)
