@@ -89,15 +89,40 @@ def json_integer(field_text: Column, type_name: str) -> Column:
     return F.when(field_text.rlike(INTEGER_TEXT), field_text.try_cast(type_name))
 
 
+def _decoded_key(raw: Column) -> Column:
+    """Content of a JSON string literal; escapes are decoded by Jackson."""
+    quoted = F.get(F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>"), 0)
+    return F.when(raw.contains("\\"), quoted).otherwise(F.substring(raw, 2, F.length(raw) - 2))
+
+
+_PAIR = f"({_STRING}){_WS}:{_WS}({_SCALAR})"
+
+
+def _number_texts(text: Column) -> Column:
+    """Field name -> number text exactly as written, for the numeric fields of
+    a flat object (empty map for any other text)."""
+    keys = F.regexp_extract_all(text, F.lit(_PAIR), 1)
+    values = F.regexp_extract_all(text, F.lit(_PAIR), 2)
+    pairs = F.arrays_zip(F.transform(keys, _decoded_key).alias("k"), values.alias("v"))
+    numeric = F.filter(pairs, lambda p: p["v"].rlike(f"\\A{_NUMBER}\\z"))
+    as_map = F.map_from_entries(numeric)
+    return F.when(text.rlike(FLAT_OBJECT), as_map).otherwise(F.create_map().cast("map<string,string>"))
+
+
 def json_to_map(text: Column) -> Column:
     """Top-level fields of a JSON object as a string map.
 
-    Strings give their content, numbers and booleans their text, nested values
-    their compact JSON and JSON null a null value. Null unless ``text`` is one
-    JSON object without repeated field names.
+    Strings give their content, numbers their text as written, booleans
+    ``true``/``false``, nested values their compact JSON and JSON null a null
+    value. Null unless ``text`` is one JSON object without repeated field
+    names. Jackson builds the map; for flat objects the numbers' original text
+    (which Jackson would normalise, e.g. ``1.50`` to ``1.5``) is laid over it.
     """
     ok = is_json_object(text) & ~has_repeated_field(text)
-    return F.when(ok, F.from_json(text, "map<string,string>", STRICT_JSON))
+    parsed = F.from_json(text, "map<string,string>", STRICT_JSON)
+    numbers = _number_texts(text)
+    exact = F.transform_values(parsed, lambda k, v: F.coalesce(F.element_at(numbers, k), v))
+    return F.when(ok, exact)
 
 
 # Characters that the JSON encoder writes as \\u escapes even though they are

@@ -151,3 +151,9 @@ def test_lookup_files(spark):
                                   "line_no long, line string")
     assert [tuple(r) for r in parse_lookup_lines(notes).orderBy("line_no").collect()] == [
         (0, "P1", "escort"), (1, "P2", "vip"), (3, "P4", "student")]
+
+
+def test_json_to_map_keeps_number_text(spark):
+    df = spark.createDataFrame([('{"a":1.50,"b":1e2,"c":-0,"d":"1.50","k\\"q":2.0}',)], "t string")
+    out = df.select(J.json_to_map(F.col("t"))).first()[0]
+    assert out == {"a": "1.50", "b": "1e2", "c": "-0", "d": "1.50", 'k"q': "2.0"}
