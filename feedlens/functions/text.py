@@ -44,3 +44,14 @@ def digits_int(text: Column, type_name: str = "int", signed: bool = True) -> Col
 def non_empty(c: Column) -> Column:
     """True for a non-null, non-empty string."""
     return F.coalesce(F.length(c) > 0, F.lit(False))
+
+
+def matches(c: Column, pattern: str) -> Column:
+    """True when the whole string matches ``pattern`` (not just a part of it)."""
+    return c.rlike(f"\\A(?:{pattern})\\z")
+
+
+def differs(a: Column, b: Column) -> Column:
+    """Inequality that treats null as a value: null differs from 'x' and
+    equals null, so rows with nulls are kept rather than dropped."""
+    return ~a.eqNullSafe(b)

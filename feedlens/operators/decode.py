@@ -85,13 +85,19 @@ def distinct_records(df: DataFrame) -> DataFrame:
 READING_COLUMNS = ["topic", "partition", "offset", "name", "age", "temp", "ct"]
 
 
-def decode_readings(records: DataFrame, extra: tuple[str, ...] = ("timestamp",)) -> DataFrame:
+def decode_readings(records: DataFrame, extra: tuple[str, ...] = ("timestamp",),
+                    distinct: bool = True) -> DataFrame:
     """Valid readings, one per distinct record: ``topic, partition, offset,
     name, age, temp, ct`` plus the ``extra`` columns (arrival ``timestamp`` by
-    default). Works on batch and streaming record frames."""
+    default). Works on batch and streaming record frames.
+
+    ``distinct=False`` keeps redelivered copies, saving the shuffle that
+    removes them, for results that copies cannot change (maxima, distinct
+    values).
+    """
     decoded = decode_record_values(records, extended=any(f in extra for f in EXTENDED_FIELDS))
     valid = decoded.filter(F.col("reason").isNull()).select(*READING_COLUMNS, *extra)
-    return distinct_records(valid)
+    return distinct_records(valid) if distinct else valid
 
 
 def decode_rejects(records: DataFrame) -> DataFrame:

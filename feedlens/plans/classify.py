@@ -10,6 +10,7 @@ from feedlens.operators.lookups import classify_by_range, latest_per_key, lookup
 from feedlens.operators.windows import (
     MINUTE_MS, count_triggered, count_windows, sliding_count_max_mean, tumbling,
 )
+from feedlens.operators.running import Running, running
 from feedlens.plans.common import ARRIVAL, EVENT, READINGS_SQL, arrival_bounds, readings
 from feedlens.tables import load
 
@@ -28,7 +29,7 @@ def classified(spark: SparkSession, tables: str, extra: tuple[str, ...] = ("time
 
 def range_classify(spark: SparkSession, tables: str) -> DataFrame:
     """Each reading's temperature class; on overlaps the highest rule id wins."""
-    return classified(spark, tables).select("topic", "partition", "offset", "temp", "classify")
+    return classified(spark, tables, extra=()).select("topic", "partition", "offset", "temp", "classify")
 
 
 # DuckDB reference of the classified readings.
@@ -77,6 +78,29 @@ def window_collect(spark: SparkSession, tables: str) -> DataFrame:
     return grouped.select("classify", "begin", "end", persons.alias("persons"))
 
 
+def window_members(spark: SparkSession, tables: str) -> DataFrame:
+    """Long form of ``window_collect``: one row per reading of each non-normal
+    class and ten-minute window, with its 1-based position in event order.
+
+    Unlike a list per window, no row grows with the window's population, so
+    dense windows stay within one task's memory.
+    """
+    c = classified(spark, tables, extra=())
+    c = c.filter(F.col("classify").isNotNull() & (F.col("classify") != NORMAL_CLASS))
+    c = c.withColumn("begin", F.col("ct") - F.pmod(F.col("ct"), F.lit(TEN_MINUTES_MS)))
+    numbered = running(c, ["classify", "begin"], EVENT, [Running("pos", "count", F.lit(True))])
+    return numbered.select("classify", "begin", (F.col("begin") + TEN_MINUTES_MS).alias("end"),
+                           "pos", "name", "age", "temp", "ct")
+
+
+WINDOW_MEMBERS_SQL = CLASSIFIED_SQL + """
+SELECT classify, ct - ct % 600000 AS "begin", ct - ct % 600000 + 600000 AS "end",
+       row_number() OVER (PARTITION BY classify, ct - ct % 600000 ORDER BY ct, topic, "partition", "offset") AS pos,
+       name, age, temp, ct
+FROM classified WHERE classify IS NOT NULL AND classify <> '01'
+"""
+
+
 def count_window(spark: SparkSession, tables: str) -> DataFrame:
     """Per class, one result for every ten readings in arrival order."""
     c = classified(spark, tables).filter(F.col("classify").isNotNull())

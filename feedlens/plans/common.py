@@ -20,9 +20,13 @@ def records(spark: SparkSession, tables: str) -> DataFrame:
     return load(spark, tables, "reading_log")
 
 
-def readings(spark: SparkSession, tables: str, extra: tuple[str, ...] = ("timestamp",)) -> DataFrame:
-    """Valid readings, one per distinct record, with arrival ``timestamp``."""
-    return decode_readings(records(spark, tables), extra)
+def readings(spark: SparkSession, tables: str, extra: tuple[str, ...] = ("timestamp",),
+             distinct: bool = True) -> DataFrame:
+    """Valid readings, one per distinct record, with arrival ``timestamp``.
+
+    ``distinct=False`` keeps redelivered copies (see ``decode_readings``).
+    """
+    return decode_readings(records(spark, tables), extra, distinct)
 
 
 def arrival_bounds(spark: SparkSession, tables: str) -> tuple[float, float] | None:

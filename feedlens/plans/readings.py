@@ -24,7 +24,7 @@ READING_COLUMNS = ["topic", "partition", "offset", "name", "age", "temp", "ct"]
 def decode_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Typed readings with their record position; undecodable records are
     left to ``decode_rejects``."""
-    return readings(spark, tables).select(*READING_COLUMNS)
+    return readings(spark, tables, extra=()).select(*READING_COLUMNS)
 
 
 DECODE_READINGS_SQL = READINGS_SQL + """
@@ -39,7 +39,7 @@ def decode_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 def widen_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Readings with their age band and event hour text."""
-    return widen(readings(spark, tables).select(*READING_COLUMNS))
+    return widen(readings(spark, tables, extra=()).select(*READING_COLUMNS))
 
 
 WIDEN_READINGS_SQL = READINGS_SQL + """
@@ -52,7 +52,7 @@ FROM readings
 
 def traffic_by_age_band(spark: SparkSession, tables: str) -> DataFrame:
     """Visits, distinct visitors and highest temperature per age band."""
-    return A.traffic_by_band(readings(spark, tables))
+    return A.traffic_by_band(readings(spark, tables, extra=()))
 
 
 TRAFFIC_BY_AGE_BAND_SQL = READINGS_SQL + """
@@ -64,7 +64,7 @@ FROM readings GROUP BY 1
 
 def band_hour_traffic(spark: SparkSession, tables: str) -> DataFrame:
     """Dashboard per age band and event hour."""
-    return A.band_hour_traffic(readings(spark, tables))
+    return A.band_hour_traffic(readings(spark, tables, extra=()))
 
 
 BAND_HOUR_TRAFFIC_SQL = READINGS_SQL + """
@@ -78,7 +78,7 @@ FROM readings GROUP BY 1, 2
 
 def abnormal_by_hour(spark: SparkSession, tables: str) -> DataFrame:
     """Count and highest temperature of abnormal readings per event hour."""
-    return A.abnormal_by_hour(readings(spark, tables))
+    return A.abnormal_by_hour(readings(spark, tables, extra=()))
 
 
 ABNORMAL_BY_HOUR_SQL = READINGS_SQL + """
@@ -89,12 +89,12 @@ FROM readings WHERE temp > 37 GROUP BY 1
 
 def approx_visitors_by_hour(spark: SparkSession, tables: str) -> DataFrame:
     """Exact visits and estimated distinct visitors per event hour."""
-    return A.approx_visitors_by_hour(readings(spark, tables))
+    return A.approx_visitors_by_hour(readings(spark, tables, extra=()))
 
 
 def visitor_age_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Final minimum age, maximum age and reading count per visitor name."""
-    return A.profile_by_name(readings(spark, tables))
+    return A.profile_by_name(readings(spark, tables, extra=()))
 
 
 VISITOR_AGE_PROFILE_SQL = READINGS_SQL + """
@@ -104,7 +104,8 @@ SELECT name, min(age) AS min_age, max(age) AS max_age, count(*) AS count FROM re
 
 def visitor_registry(spark: SparkSession, tables: str) -> DataFrame:
     """The distinct visitor names."""
-    return A.distinct_members(readings(spark, tables), "name")
+    # Copies cannot add a name, so they are not removed first.
+    return A.distinct_members(readings(spark, tables, extra=(), distinct=False), "name")
 
 
 VISITOR_REGISTRY_SQL = READINGS_SQL + """
@@ -124,7 +125,7 @@ SELECT topic, "partition", max("offset") AS "offset" FROM reading_log GROUP BY 1
 
 def side_outputs(spark: SparkSession, tables: str) -> DataFrame:
     """Readings routed to ``main``, ``old`` and ``abnormal`` tags (overlapping)."""
-    tagged = tag_outputs(readings(spark, tables))
+    tagged = tag_outputs(readings(spark, tables, extra=()))
     return tagged.select("topic", "partition", "offset", "tag", "name", "age", "temp", "ct")
 
 
@@ -139,7 +140,7 @@ SELECT topic, "partition", "offset", 'abnormal' AS tag, name, age, temp, ct FROM
 
 def encode_json(spark: SparkSession, tables: str) -> DataFrame:
     """Each reading as compact JSON text, long ct as a string, HTML-safe."""
-    r = readings(spark, tables)
+    r = readings(spark, tables, extra=())
     return r.select(*RECORD_ID, J.encode_reading_json(F.col("name"), F.col("age"), F.col("temp"),
                                                       F.col("ct")).alias("json"))
 
@@ -153,7 +154,7 @@ def json_to_map(spark: SparkSession, tables: str) -> DataFrame:
 
 def format_time(spark: SparkSession, tables: str) -> DataFrame:
     """Each reading's event time as day, hour, minute and second text (UTC)."""
-    r = readings(spark, tables)
+    r = readings(spark, tables, extra=())
     ct = F.col("ct")
     return r.select(*RECORD_ID, "ct",
                     format_epoch_ms(ct, DAY).alias("day"), format_epoch_ms(ct, HOUR).alias("hour"),
@@ -173,7 +174,7 @@ FROM readings
 
 def record_key_query(spark: SparkSession, tables: str) -> DataFrame:
     """Each reading's message key: MD5 hex of name followed by ct."""
-    r = readings(spark, tables)
+    r = readings(spark, tables, extra=())
     return r.select(*RECORD_ID, record_key(F.col("name"), F.col("ct")).alias("record_key"))
 
 
@@ -210,7 +211,7 @@ def route_by_key_hash(spark: SparkSession, tables: str) -> DataFrame:
 
 def union_all(spark: SparkSession, tables: str) -> DataFrame:
     """Readings of the plain and extended topics merged, duplicates kept."""
-    r = readings(spark, tables).select("topic", "name", "age", "temp", "ct")
+    r = readings(spark, tables, extra=()).select("topic", "name", "age", "temp", "ct")
     plain = r.filter(F.col("topic") == "temps").drop("topic")
     extended = r.filter(F.col("topic") == "temps_ext").drop("topic")
     return _union(plain, extended)
@@ -252,7 +253,7 @@ def console_preview(spark: SparkSession, tables: str) -> DataFrame:
 
     ``feedlens.sinks.console`` prints such rows while a job runs.
     """
-    r = readings(spark, tables).select(*READING_COLUMNS)
+    r = readings(spark, tables, extra=()).select(*READING_COLUMNS)
     return r.select(F.lit("readings").alias("label"), *READING_COLUMNS)
 
 

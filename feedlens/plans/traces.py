@@ -146,7 +146,9 @@ def republish_readings(spark: SparkSession, tables: str) -> DataFrame:
 
 def tumbling_max(spark: SparkSession, tables: str) -> DataFrame:
     """Highest temperature per visitor age and one-hour event-time window."""
-    out = tumbling(readings(spark, tables), ["age"], HOUR_MS, [F.max("temp").alias("max_temp")],
+    # Copies cannot change a maximum, so they are not removed first.
+    r = readings(spark, tables, extra=(), distinct=False)
+    out = tumbling(r, ["age"], HOUR_MS, [F.max("temp").alias("max_temp")],
                    begin="window_start", end="window_end")
     return out.select("age", "window_start", "window_end", "max_temp")
 
@@ -160,7 +162,7 @@ FROM readings GROUP BY 1, 2, 3
 def early_results(spark: SparkSession, tables: str) -> DataFrame:
     """Per age and one-hour window: the running top temperature every 10 s
     from offset 2 s on the event-time clock, then a final result."""
-    return _early(readings(spark, tables), ["age"], HOUR_MS, 10_000, 2_000).select(
+    return _early(readings(spark, tables, extra=()), ["age"], HOUR_MS, 10_000, 2_000).select(
         "age", "window_start", "window_end", "emit_at", "max_temp", "is_final")
 
 

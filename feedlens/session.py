@@ -31,16 +31,28 @@ def build_session(master: str | None = None, app_name: str = "feedlens",
     return builder.getOrCreate()
 
 
+_LOCAL_CHECKPOINTS: dict[int, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming progress write below it. It must be
-    a folder every executor can reach; a missing setting is an error rather than
-    a silent fallback to machine-local disk.
+    Jobs that cut lineage or keep streaming progress write below it. On a
+    cluster it must be set to a folder every executor can reach, and a missing
+    setting is an error. A local-mode session (one machine, where every
+    executor sees the same disk) without the setting gets a fresh folder of its
+    own for the life of the session.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) \
+        or spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        key = id(spark.sparkContext)
+        if key not in _LOCAL_CHECKPOINTS:
+            import tempfile
+            _LOCAL_CHECKPOINTS[key] = tempfile.mkdtemp(prefix="feedlens-checkpoints-")
+        value = _LOCAL_CHECKPOINTS[key]
     spark.sparkContext.setCheckpointDir(value)
     return value
 

@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.functions.time import HOUR, format_epoch_ms
 from feedlens.operators.decode import (
-    RECORD_ID, decode_readings, decode_rejects, decode_wage_lines, parse_owner_lines, valid_devices,
+    READING_COLUMNS, RECORD_ID, decode_readings, decode_record_values, decode_rejects,
+    decode_wage_lines, parse_owner_lines, valid_devices,
 )
 from feedlens.operators.lookups import bounded_broadcast, latest_per_key
 from feedlens.operators.routing import ABNORMAL_TEMP, age_band
@@ -56,6 +57,9 @@ def _start(df: DataFrame, name: str, checkpoint: str, fn=None, output_mode: str
     return writer.start()
 
 
+INGEST_METRICS = "ingest_counts"
+
+
 def ingest_readings(records: DataFrame, table: str, rejects: str, checkpoint: str,
                     trigger_ms: int = 5000, available_now: bool = False) -> StreamingQuery:
     """Decode a record stream into a readings table and a quarantine table.
@@ -63,14 +67,24 @@ def ingest_readings(records: DataFrame, table: str, rejects: str, checkpoint: st
     Progress is checkpointed every ``trigger_ms`` (5 s by default). Each
     micro-batch is written to its own ``batch=<id>`` folder, replaced on
     replay, so the table read back holds every distinct record exactly once.
+    The distinct, valid and rejected record counts of each micro-batch are
+    published as observed metrics named ``ingest_counts`` in the query
+    progress, gathered while the batch is processed.
     """
+    distinct = distinct_record_stream(records)
+    decoded = decode_record_values(distinct).observe(
+        INGEST_METRICS, F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("reason").isNull()).alias("valid"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(decode_readings(batch, extra=()), table, batch_id)
-        write_batch(decode_rejects(batch), rejects, batch_id)
+        write_batch(batch.filter(F.col("reason").isNull()).select(*READING_COLUMNS), table, batch_id)
+        write_batch(batch.filter(F.col("reason").isNotNull()).select(
+            *RECORD_ID, "reason", F.col("value").cast("string").alias("value")), rejects, batch_id)
         batch.unpersist()
 
-    return _start(distinct_record_stream(records), "ingest_readings", checkpoint, write,
+    return _start(decoded, "ingest_readings", checkpoint, write,
                   trigger_ms=trigger_ms, available_now=available_now)
 
 

@@ -38,10 +38,17 @@ def spread(df: DataFrame) -> DataFrame:
 
 def load_stream(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one stored table as a stream of its files (replay of a feed)."""
+    """Read one stored table as a stream of its files (replay of a feed).
+
+    A table stored as a folder of files streams that folder; a table stored
+    as a single local file streams its parent folder filtered to that name.
+    """
+    import os
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

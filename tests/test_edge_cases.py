@@ -211,3 +211,18 @@ def test_observed_counts(spark):
     observed, obs = A.observe_counts(df, "counts", rows=F.count(F.lit(1)), even=F.count_if(F.col("id") % 2 == 0))
     observed.write.format("noop").mode("overwrite").save()
     assert obs.get == {"rows": 10, "even": 5}
+
+
+def test_string_predicates_and_integer_math(spark):
+    from feedlens.functions.numbers import div_toward_zero, floor_mod, rem_toward_zero
+    from feedlens.functions.text import differs, matches, non_empty
+    df = spark.createDataFrame([("a", -7, 2), ("abc", 7, -2), (None, -1, 4), ("", 5, 0)],
+                               "s string, a long, b long")
+    out = df.select(matches(F.col("s"), "[a-c]").alias("m"), non_empty(F.col("s")).alias("ne"),
+                    differs(F.col("s"), F.lit("a")).alias("d"),
+                    div_toward_zero(F.col("a"), F.col("b")).alias("q"),
+                    rem_toward_zero(F.col("a"), F.col("b")).alias("r"),
+                    floor_mod(F.col("a"), F.col("b")).alias("p")).collect()
+    assert [tuple(r) for r in out] == [
+        (True, True, False, -3, -1, 1), (False, True, True, -3, 1, 1),
+        (None, False, True, 0, -1, 3), (False, False, True, None, None, None)]

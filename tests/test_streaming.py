@@ -65,8 +65,12 @@ def test_ingest_resumes_without_loss_or_repeats(spark, work):
         os.link(f, os.path.join(src, os.path.basename(f)))
     # Redelivered copies of the first chunk arrive after the restart.
     os.link(files[0], os.path.join(src, "redelivered-000.parquet"))
-    run(jobs.ingest_readings(stream_of(spark, src, "reading_log"), table, rejects, ckpt,
-                             available_now=True))
+    query = jobs.ingest_readings(stream_of(spark, src, "reading_log"), table, rejects, ckpt,
+                                 available_now=True)
+    run(query)
+    metrics = [p["observedMetrics"][jobs.INGEST_METRICS] for p in query.recentProgress
+               if jobs.INGEST_METRICS in p.get("observedMetrics", {})]
+    assert sum(m["records"] for m in metrics) == sum(m["valid"] + m["rejected"] for m in metrics) > 0
     got = spark.read.parquet(table).drop("batch")
     expected = reading_plans.decode_readings(spark, tables(SF))
     assert got.count() == expected.count()
@@ -140,7 +144,10 @@ def test_screening_job_documents_equal_batch(spark, work):
                     for k, d in ((k, json.loads(v)) for k, v in abnormal.items()))
     assert got_ab == sorted(tuple(r) for r in traces.abnormal_documents(spark, tables(SF)).collect())
     members = DirectoryStore(stores["visitors"]).members("PersonName")
-    assert members == {r.name for r in reading_plans.visitor_registry(spark, tables(SF)).collect()}
+    expected_names = {r.name for r in reading_plans.visitor_registry(spark, tables(SF)).collect()}
+    assert members == expected_names
+    from feedlens.sources.stores import read_hash
+    assert read_hash(spark, stores["visitors"], "PersonName").count() == len(expected_names)
 
 
 def test_offsets_and_document_index(spark, work):
