@@ -226,3 +226,16 @@ def test_string_predicates_and_integer_math(spark):
     assert [tuple(r) for r in out] == [
         (True, True, False, -3, -1, 1), (False, True, True, -3, 1, 1),
         (None, False, True, 0, -1, 3), (False, False, True, None, None, None)]
+
+
+def test_time_text_ignores_session_time_zone(spark):
+    from feedlens.functions.time import MINUTE, SECOND, parse_compact_utc
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.createDataFrame([(1596599266000, "20200805034746")], "ct long, t string")
+        r = df.select(format_epoch_ms(F.col("ct"), HOUR), format_epoch_ms(F.col("ct"), MINUTE),
+                      format_epoch_ms(F.col("ct"), SECOND), parse_compact_utc(F.col("t"))).first()
+        assert tuple(r) == ("2020080503", "202008050347", "20200805034746", 1596599266000)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
