@@ -154,23 +154,55 @@ def wage_window_stream(lines: DataFrame, window: str = "10 seconds",
 
 
 def run_wage_windows(lines: DataFrame, table: str, rejects: str, checkpoint: str,
-                     trigger_ms: int = 500, available_now: bool = False) -> list[StreamingQuery]:
-    """Wage job: closed windows to a table, unparsable lines to a side output.
-
-    Two queries over the same source, each with its own checkpoint below
-    ``checkpoint``; both write idempotently per micro-batch.
+                     trigger_ms: int = 500, available_now: bool = False,
+                     lateness: str = "0 seconds", output_mode: str = "append") -> list[StreamingQuery]:
+    """Wage job: windows to a table, unparsable lines to a side output.
+
+    In ``append`` mode each window is written once, when closed. With an
+    allowed ``lateness`` and ``update`` mode, a window's updated result is
+    written again for every micro-batch with accepted late rows, until the
+    watermark passes its end plus the lateness. Two queries over the same
+    source, each with its own checkpoint below ``checkpoint``; both write
+    idempotently per micro-batch.
     """
-    windows = wage_window_stream(lines)
+    windows = wage_window_stream(lines, lateness=lateness)
     bad = decode_wage_lines(lines, keep=("line",)).filter(F.col("reason").isNotNull()) \
         .select("offset", "reason", "line")
     return [
         _start(windows, "wage_windows", f"{checkpoint}/windows",
-               lambda b, i: write_batch(b, table, i), trigger_ms=trigger_ms, available_now=available_now),
+               lambda b, i: write_batch(b, table, i), output_mode=output_mode,
+               trigger_ms=trigger_ms, available_now=available_now),
         _start(bad, "wage_rejects", f"{checkpoint}/rejects",
                lambda b, i: write_batch(b, rejects, i), trigger_ms=trigger_ms, available_now=available_now),
     ]
 
 
+def classify_window_stream(records: DataFrame, rules: DataFrame, lateness: str = "36 hours",
+                           size: str = "10 minutes", slide: str = "1 minute") -> DataFrame:
+    """Per temperature class and sliding event-time window: count, top and
+    truncated mean temperature, over a record stream.
+
+    The rules are read once, flattened into disjoint intervals and replicated
+    to every task (a stream-static broadcast join); readings without a class
+    are left out. One event-time watermark, trailing by ``lateness``, serves
+    both the removal of redelivered copies (which share their event time) and
+    the closing of windows.
+    """
+    from feedlens.operators.lookups import classify_by_range
+    readings = (decode_readings(records, extra=(), distinct=False)
+                .withColumn("ts", F.timestamp_millis("ct"))
+                .withWatermark("ts", lateness)
+                .dropDuplicatesWithinWatermark(RECORD_ID))
+    classified = classify_by_range(readings, rules).filter(F.col("classify").isNotNull())
+    return (classified
+            .groupBy("classify", F.window("ts", size, slide))
+            .agg(F.count(F.lit(1)).alias("count"), F.max("temp").alias("max_temp"),
+                 F.sum("temp").alias("_sum"))
+            .select("classify", F.unix_millis(F.col("window.start")).alias("window_start"),
+                    F.unix_millis(F.col("window.end")).alias("window_end"), "count", "max_temp",
+                    F.expr("_sum div count").alias("avg_temp")))
+
+
 def run_device_report(feed: DataFrame, owners: DataFrame, table: str, checkpoint: str,
                       available_now: bool = False) -> StreamingQuery:
     """Device job: closed abnormal episodes with the device owner.

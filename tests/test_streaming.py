@@ -167,3 +167,23 @@ def test_offsets_and_document_index(spark, work):
     expected_docs = {r.doc_id: (r.name, r.age, r.temp, r.ct)
                      for r in traces.reading_document_index(spark, tables(SF)).collect()}
     assert {k: (d["name"], d["age"], d["temp"], d["ct"]) for k, d in docs.items()} == expected_docs
+
+
+def test_classify_window_stream_equals_batch(spark, work):
+    from feedlens.plans import classify as classify_plans
+    src = os.path.join(work, "src")
+    chunked("reading_log", "timestamp", 2, src)
+    rules = spark.read.parquet(os.path.join(tables(SF), "temp_rules.parquet"))
+    windows = jobs.classify_window_stream(stream_of(spark, src, "reading_log"), rules,
+                                          lateness="3650 days")
+    out = os.path.join(work, "out")
+    # Update mode reports every window's latest value; the last report per window is final.
+    q = (windows.writeStream.outputMode("update").option("checkpointLocation", os.path.join(work, "ck"))
+         .foreachBatch(lambda b, i: b.withColumn("batch", F.lit(i)).write.mode("append").parquet(out))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = (spark.read.parquet(out).groupBy("classify", "window_start")
+           .agg(F.max_by(F.struct("window_end", "count", "max_temp", "avg_temp"), "batch").alias("r"))
+           .select("classify", "window_start", "r.*"))
+    expected = classify_plans.classify_and_window(spark, tables(SF))
+    assert normalise(got.collect()) == normalise(expected.collect())
