@@ -14,7 +14,9 @@ from feedlens.functions import json as J
 from feedlens.functions.hashing import digest, record_key, route_partition
 from feedlens.functions.time import DAY, HOUR, MINUTE, SECOND, format_epoch_ms
 from feedlens.operators import aggregates as A
-from feedlens.operators.decode import RECORD_ID, decode_rejects as _rejects, distinct_records
+from feedlens.operators.decode import (
+    RECORD_ID, decode_record_values, decode_rejects as _rejects, distinct_records,
+)
 from feedlens.operators.routing import connect, tag_outputs, union_all as _union, widen
 from feedlens.plans.common import ARRIVAL, READINGS_SQL, readings, records
 
@@ -236,7 +238,6 @@ def connect_streams(spark: SparkSession, tables: str) -> DataFrame:
 def observed_count(spark: SparkSession, tables: str) -> DataFrame:
     """Records, valid readings and rejects, counted in one pass."""
     recs = records(spark, tables)
-    from feedlens.operators.decode import decode_record_values
     decoded = distinct_records(decode_record_values(recs).select(*RECORD_ID, "reason"))
     return decoded.agg(F.count(F.lit(1)).alias("records"),
                        F.count_if(F.col("reason").isNull()).alias("valid"),

@@ -7,18 +7,11 @@ from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of each text file under ``path``: ``file, pos, line``.
-
-    ``pos`` is the 0-based line position within its file. Each file is read
-    whole (``wholetext``) so positions are exact; lines are then exploded in
-    parallel across files.
-    """
-    files = spark.read.option("wholetext", "true").text(path).withColumn("file", F.input_file_name())
-    lines = F.split(F.col("value"), "\n", -1)
-    # A final newline ends the last line rather than starting an empty one.
-    trimmed = F.when(F.col("value").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    return files.select("file", F.posexplode(trimmed).alias("pos", "line")) \
-                .withColumn("pos", F.col("pos").cast("bigint"))
+    """One ``line`` row per line of the text files under ``path``, with the
+    ``file`` it came from. Files are split across tasks like any text input;
+    feeds that need line positions carry them as a column of their own."""
+    return spark.read.text(path).select(F.input_file_name().alias("file"),
+                                        F.col("value").alias("line"))
 
 
 def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

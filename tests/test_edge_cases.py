@@ -239,3 +239,20 @@ def test_time_text_ignores_session_time_zone(spark):
         assert tuple(r) == ("2020080503", "202008050347", "20200805034746", 1596599266000)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_text_lines_batch_and_stream(spark, scratch_dir):
+    import os
+    from feedlens.sources.files import read_lines, stream_lines
+    folder = os.path.join(scratch_dir, "text-in")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("u1,dev-1\n\n  u2 , dev-2\n")
+    lines = sorted(r.line for r in read_lines(spark, folder).collect())
+    assert lines == ["", "  u2 , dev-2", "u1,dev-1"]
+    out = os.path.join(scratch_dir, "text-out")
+    q = (stream_lines(spark, folder).writeStream.format("parquet")
+         .option("checkpointLocation", os.path.join(scratch_dir, "text-ck"))
+         .trigger(availableNow=True).start(out))
+    q.awaitTermination()
+    assert sorted(r.line for r in spark.read.parquet(out).collect()) == lines
