@@ -228,18 +228,26 @@ def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
         return None
 
 
+def _previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The state snapshot written by the micro-batch before ``batch_id``."""
+    try:
+        return spark.read.parquet(f"{path}/batch={batch_id - 1}")
+    except AnalysisException:
+        return None
+
+
 def _carry_running(spark: SparkSession, rows: DataFrame, keys: list[str], aggs: list[Running],
                    state: str, batch_id: int, order: list[str]) -> DataFrame:
     """Running aggregates of one micro-batch, continued from earlier batches.
 
-    Totals per key after each batch are written to ``state/batch=<id>``;
-    the next batch starts from the latest totals of each key.
+    After each batch the totals of every key seen so far are written as one
+    snapshot, ``state/batch=<id>``; the next batch reads only the snapshot
+    before it. A replayed batch rewrites its own snapshot from the same input.
     """
     traced = running(rows, keys, order, aggs)
-    saved = _earlier_batches(spark, state, batch_id)
-    if saved is not None:
-        prev = (saved.groupBy(*keys).agg(F.max_by(F.struct(*[a.name for a in aggs]), "batch").alias("p"))
-                .select(*keys, *[F.col(f"p.{a.name}").alias(f"_prev_{a.name}") for a in aggs]))
+    prev = _previous_snapshot(spark, state, batch_id)
+    if prev is not None:
+        prev = prev.select(*keys, *[F.col(a.name).alias(f"_prev_{a.name}") for a in aggs])
         traced = traced.join(prev, keys, "left")
         for a in aggs:
             before = F.col(f"_prev_{a.name}")
@@ -250,6 +258,9 @@ def _carry_running(spark: SparkSession, rows: DataFrame, keys: list[str], aggs:
     last = (traced.groupBy(*keys).agg(F.max_by(F.struct(*[a.name for a in aggs]),
                                                 F.struct(*order)).alias("l"))
             .select(*keys, *[F.col(f"l.{a.name}").alias(a.name) for a in aggs]))
+    if prev is not None:
+        carried = prev.select(*keys, *[F.col(f"_prev_{a.name}").alias(a.name) for a in aggs])
+        last = last.unionByName(carried.join(last.select(*keys), keys, "left_anti"))
     write_batch(last, state, batch_id)
     return traced
 

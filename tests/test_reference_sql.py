@@ -23,6 +23,7 @@ CASES = [
     (readings.union_all, readings.UNION_ALL_SQL),
     (classify.range_classify, classify.RANGE_CLASSIFY_SQL),
     (classify.classify_and_window, classify.CLASSIFY_AND_WINDOW_SQL),
+    (classify.window_members, classify.WINDOW_MEMBERS_SQL),
     (classify.count_window, classify.COUNT_WINDOW_SQL),
     (classify.count_triggered_results, classify.COUNT_TRIGGERED_RESULTS_SQL),
     (classify.processing_time_window, classify.PROCESSING_TIME_WINDOW_SQL),
