@@ -161,13 +161,18 @@ def early_results(df: DataFrame, keys: list[str], size_ms: int, interval_ms: int
     w_end = F.col("window_start") + F.lit(size_ms)
     tick_seq = F.when(F.col("_first") < w_end,
                       F.sequence(F.col("_first"), w_end - F.lit(1), F.lit(interval_ms)))
-    ticks = spans.select(*keys, "window_start", F.explode(tick_seq).alias("_tick"))
-    joined = ticks.join(per_tick, [*keys, "window_start", "_tick"], "left")
-    w = (Window.partitionBy(*keys, "window_start").orderBy("_tick")
+    # Generated ticks are merged with the per-tick maxima (which sort first at
+    # an equal tick) and one running maximum per window covers both; no join.
+    ticks = spans.select(*keys, "window_start", F.explode(tick_seq).alias("_tick"),
+                         F.lit(None).cast(per_tick.schema["_m"].dataType).alias("_m"),
+                         F.lit(1).alias("_gen"))
+    merged = per_tick.withColumn("_gen", F.lit(0)).unionByName(ticks)
+    w = (Window.partitionBy(*keys, "window_start").orderBy("_tick", "_gen")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    early = joined.select(
-        *keys, "window_start", w_end.alias("window_end"), F.col("_tick").alias("emit_at"),
-        F.max("_m").over(w).alias(f"max_{value}"), F.lit(False).alias("is_final"))
+    early = (merged.withColumn("_run", F.max("_m").over(w))
+             .filter(F.col("_gen") == 1)
+             .select(*keys, "window_start", w_end.alias("window_end"), F.col("_tick").alias("emit_at"),
+                     F.col("_run").alias(f"max_{value}"), F.lit(False).alias("is_final")))
     final = spans.select(*keys, "window_start", w_end.alias("window_end"),
                          w_end.alias("emit_at"), F.col("_all").alias(f"max_{value}"),
                          F.lit(True).alias("is_final"))

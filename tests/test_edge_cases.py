@@ -256,3 +256,11 @@ def test_text_lines_batch_and_stream(spark, scratch_dir):
          .trigger(availableNow=True).start(out))
     q.awaitTermination()
     assert sorted(r.line for r in spark.read.parquet(out).collect()) == lines
+
+
+def test_time_text_year_limits(spark):
+    from feedlens.functions.time import SECOND
+    df = spark.createDataFrame([(253402300799999,), (253402300800000,), (-30610224000000,),
+                                (-30610224000001,), (-1,)], "ct long")
+    out = [r[0] for r in df.select(format_epoch_ms(F.col("ct"), SECOND)).collect()]
+    assert out == ["99991231235959", None, "10000101000000", None, "19691231235959"]
