@@ -27,7 +27,7 @@ from feedlens.operators.routing import ABNORMAL_TEMP, age_band
 from feedlens.operators.running import MARKER, Running, running
 from feedlens.sinks.outputs import write_batch
 from feedlens.sinks.stores import add_to_hash, index_documents, upsert_values
-from feedlens.streaming.state import closed_episode_stream
+from feedlens.streaming.state import closed_episode_stream, count_window_stream
 
 # How long a redelivered copy may trail its original, by broker time.
 REDELIVERY_DELAY = "36 hours"
@@ -203,6 +203,15 @@ def classify_window_stream(records: DataFrame, rules: DataFrame, lateness: str =
                     F.expr("_sum div count").alias("avg_temp")))
 
 
+def class_count_windows(records: DataFrame, rules: DataFrame, n: int = 10) -> DataFrame:
+    """Per temperature class, one result for every ``n`` classified readings in
+    arrival order, over a record stream (rules replicated to every task)."""
+    from feedlens.operators.lookups import classify_by_range
+    readings = decode_readings(distinct_record_stream(records))
+    classified = classify_by_range(readings, rules).filter(F.col("classify").isNotNull())
+    return count_window_stream(classified.select("classify", "ct", *ARRIVAL), n)
+
+
 def run_device_report(feed: DataFrame, owners: DataFrame, table: str, checkpoint: str,
                       available_now: bool = False) -> StreamingQuery:
     """Device job: closed abnormal episodes with the device owner.

@@ -71,3 +71,57 @@ def closed_episode_stream(devices: DataFrame, baseline: int = BASELINE) -> DataF
     return devices.groupBy("device_id").applyInPandasWithState(
         episode_processor(baseline), EPISODE_SCHEMA, EPISODE_STATE, "append",
         GroupStateTimeout.NoTimeout)
+
+
+COUNT_WINDOW_SCHEMA = "classify string, window_no long, count long, first_ct long, last_ct long"
+COUNT_WINDOW_STATE = "done long, first_ct long"
+ARRIVAL = ["timestamp", "topic", "partition", "offset"]
+
+
+def _advance_count_windows(key: str, rows: pd.DataFrame, done: int, first: int | None,
+                           n: int) -> tuple[pd.DataFrame, int, int | None]:
+    """Cut one key's new rows (in arrival order) into groups of ``n``,
+    continuing the group left open by earlier rows."""
+    ct = rows["ct"].to_numpy()
+    idx = done + np.arange(1, len(rows) + 1)          # 1-based position among all rows
+    closing = np.flatnonzero(idx % n == 0)
+    starts = closing - (n - 1)                          # may point before this batch
+    first_cts = np.where(starts >= 0, ct[np.maximum(starts, 0)], first if first is not None else 0)
+    out = pd.DataFrame({
+        "classify": key,
+        "window_no": (idx[closing] // n).astype(np.int64),
+        "count": np.full(len(closing), n, dtype=np.int64),
+        "first_ct": first_cts.astype(np.int64),
+        "last_ct": ct[closing].astype(np.int64),
+    })
+    total = done + len(rows)
+    open_rows = total % n
+    if open_rows == 0:
+        return out, total, None
+    start = len(rows) - open_rows
+    return out, total, int(ct[start]) if start >= 0 else first
+
+
+def count_window_processor(n: int):
+    """``applyInPandasWithState`` function emitting one row per ``n`` rows of a key."""
+
+    def process(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(pdfs)).sort_values(ARRIVAL)
+        done, first = state.get if state.exists else (0, None)
+        out, done, first = _advance_count_windows(key[0], rows, done, first, n)
+        state.update((done, first))
+        yield out
+
+    return process
+
+
+def count_window_stream(classified: DataFrame, n: int = 10) -> DataFrame:
+    """Per class, one result for every ``n`` readings in arrival order, over a
+    stream of classified readings (``classify, ct`` and the arrival columns).
+
+    The count and the first time of the open group are kept per class across
+    micro-batches; an incomplete tail emits nothing until it fills.
+    """
+    return classified.groupBy("classify").applyInPandasWithState(
+        count_window_processor(n), COUNT_WINDOW_SCHEMA, COUNT_WINDOW_STATE, "append",
+        GroupStateTimeout.NoTimeout)

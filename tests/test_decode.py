@@ -147,10 +147,10 @@ def test_lookup_files(spark):
                                    "line_no long, line string")
     assert [tuple(r) for r in parse_owner_lines(owners).orderBy("line_no").collect()] == [
         (0, "u1", "dev-1"), (3, "u3", "dev-1")]
-    notes = spark.createDataFrame([(0, "P1 escort"), (1, "P2,,vip extra"), (2, "P3"), (3, "\tP4\tstudent")],
+    notes = spark.createDataFrame([(0, "P00001 escort"), (1, "P00002,,vip extra"), (2, "P00003"), (3, "\tP00004\tstudent")],
                                   "line_no long, line string")
     assert [tuple(r) for r in parse_lookup_lines(notes).orderBy("line_no").collect()] == [
-        (0, "P1", "escort"), (1, "P2", "vip"), (3, "P4", "student")]
+        (0, "P00001", "escort"), (1, "P00002", "vip"), (3, "P00004", "student")]
 
 
 def test_json_to_map_keeps_number_text(spark):

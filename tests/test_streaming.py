@@ -187,3 +187,29 @@ def test_classify_window_stream_equals_batch(spark, work):
            .select("classify", "window_start", "r.*"))
     expected = classify_plans.classify_and_window(spark, tables(SF))
     assert normalise(got.collect()) == normalise(expected.collect())
+
+
+def test_count_window_stream_equals_batch(spark, work):
+    from feedlens.plans import classify as classify_plans
+    staging = os.path.join(work, "staging")
+    src = os.path.join(work, "src")
+    os.makedirs(src)
+    files = chunked("reading_log", "timestamp", 3, staging)
+    rules = spark.read.parquet(os.path.join(tables(SF), "temp_rules.parquet"))
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ck")
+
+    def run_once():
+        windows = jobs.class_count_windows(stream_of(spark, src, "reading_log"), rules)
+        q = (windows.writeStream.option("checkpointLocation", ckpt)
+             .foreachBatch(lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}"))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    os.link(files[0], os.path.join(src, "a.parquet"))
+    run_once()
+    for i, f in enumerate(files[1:]):
+        os.link(f, os.path.join(src, f"b{i}.parquet"))
+    run_once()
+    got = spark.read.parquet(out).drop("batch")
+    expected = classify_plans.count_window(spark, tables(SF))
+    assert normalise(got.collect()) == normalise(expected.collect())
