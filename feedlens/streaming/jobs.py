@@ -27,7 +27,9 @@ from feedlens.operators.routing import ABNORMAL_TEMP, age_band
 from feedlens.operators.running import MARKER, Running, running
 from feedlens.sinks.outputs import write_batch
 from feedlens.sinks.stores import add_to_hash, index_documents, upsert_values
-from feedlens.streaming.state import closed_episode_stream, count_window_stream
+from feedlens.streaming.state import (
+    closed_episode_stream, count_triggered_stream, count_window_stream,
+)
 
 # How long a redelivered copy may trail its original, by broker time.
 REDELIVERY_DELAY = "36 hours"
@@ -212,6 +214,37 @@ def class_count_windows(records: DataFrame, rules: DataFrame, n: int = 10) -> Da
     return count_window_stream(classified.select("classify", "ct", *ARRIVAL), n)
 
 
+def class_triggered_windows(records: DataFrame, rules: DataFrame, n: int = 10,
+                            size_ms: int = 600_000) -> DataFrame:
+    """Count-triggered results per class and ten-minute window over a record stream."""
+    from feedlens.operators.lookups import classify_by_range
+    readings = decode_readings(distinct_record_stream(records))
+    classified = classify_by_range(readings, rules).filter(F.col("classify").isNotNull())
+    return count_triggered_stream(classified.select("classify", "ct", "temp", *ARRIVAL), n, size_ms)
+
+
+def early_window_max(records: DataFrame, checkpoint: str, sink: Callable,
+                     interval: str = "10 seconds", window: str = "1 hour",
+                     lateness: str = "36 hours") -> StreamingQuery:
+    """Top temperature per age and event-time window, reported early.
+
+    Every ``interval`` of wall-clock time the query emits the windows whose
+    maximum changed (update mode); once the event-time watermark passes a
+    window's end its state is dropped and its last report is final. ``sink``
+    receives each micro-batch and its id.
+    """
+    readings = (decode_readings(records, extra=(), distinct=False)
+                .withColumn("ts", F.timestamp_millis("ct"))
+                .withWatermark("ts", lateness)
+                .dropDuplicatesWithinWatermark(RECORD_ID))
+    tops = (readings.groupBy("age", F.window("ts", window)).agg(F.max("temp").alias("max_temp"))
+            .select("age", F.unix_millis(F.col("window.start")).alias("window_start"),
+                    F.unix_millis(F.col("window.end")).alias("window_end"), "max_temp"))
+    return (tops.writeStream.queryName("early_window_max").outputMode("update")
+            .option("checkpointLocation", checkpoint).foreachBatch(sink)
+            .trigger(processingTime=interval).start())
+
+
 def run_device_report(feed: DataFrame, owners: DataFrame, table: str, checkpoint: str,
                       available_now: bool = False) -> StreamingQuery:
     """Device job: closed abnormal episodes with the device owner.

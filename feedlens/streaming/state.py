@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedlens.operators.patterns import BASELINE
@@ -125,3 +126,51 @@ def count_window_stream(classified: DataFrame, n: int = 10) -> DataFrame:
     return classified.groupBy("classify").applyInPandasWithState(
         count_window_processor(n), COUNT_WINDOW_SCHEMA, COUNT_WINDOW_STATE, "append",
         GroupStateTimeout.NoTimeout)
+
+
+TRIGGERED_SCHEMA = "classify string, window_start long, window_end long, count long, max_temp int"
+TRIGGERED_STATE = "count long, max_temp int"
+
+
+def _advance_triggered(key: tuple, rows: pd.DataFrame, count: int, top: int | None, n: int,
+                       size_ms: int) -> tuple[pd.DataFrame, int, int | None]:
+    """Continue one (class, window)'s running count and maximum over its new
+    rows (in arrival order), keeping the rows where the count hits a multiple of ``n``."""
+    temp = rows["temp"].to_numpy()
+    counts = count + np.arange(1, len(rows) + 1)
+    running_max = np.maximum.accumulate(temp)
+    if top is not None:
+        running_max = np.maximum(running_max, top)
+    hit = counts % n == 0
+    out = pd.DataFrame({
+        "classify": key[0], "window_start": np.int64(key[1]),
+        "window_end": np.int64(key[1] + size_ms),
+        "count": counts[hit].astype(np.int64), "max_temp": running_max[hit].astype(np.int32),
+    })
+    return out, int(counts[-1]), int(running_max[-1])
+
+
+def triggered_processor(n: int, size_ms: int):
+    """``applyInPandasWithState`` function for count-triggered window results."""
+
+    def process(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(pdfs)).sort_values(ARRIVAL)
+        count, top = state.get if state.exists else (0, None)
+        out, count, top = _advance_triggered(key, rows, count, top, n, size_ms)
+        state.update((count, top))
+        yield out
+
+    return process
+
+
+def count_triggered_stream(classified: DataFrame, n: int = 10, size_ms: int = 600_000) -> DataFrame:
+    """Per class and tumbling window, the cumulative count and top temperature
+    each time the window's count reaches a multiple of ``n``, in arrival order.
+
+    The count and maximum of each (class, window) are kept as state, so later
+    micro-batches continue where earlier ones stopped.
+    """
+    staged = classified.withColumn("window_start", F.col("ct") - F.pmod(F.col("ct"), F.lit(size_ms)))
+    return staged.groupBy("classify", "window_start").applyInPandasWithState(
+        triggered_processor(n, size_ms), TRIGGERED_SCHEMA, TRIGGERED_STATE, "append",
+        GroupStateTimeout.NoTimeout)

@@ -213,3 +213,42 @@ def test_count_window_stream_equals_batch(spark, work):
     got = spark.read.parquet(out).drop("batch")
     expected = classify_plans.count_window(spark, tables(SF))
     assert normalise(got.collect()) == normalise(expected.collect())
+
+
+def test_count_triggered_stream_equals_batch(spark, work):
+    from feedlens.plans import classify as classify_plans
+    staging = os.path.join(work, "staging")
+    src = os.path.join(work, "src")
+    os.makedirs(src)
+    files = chunked("reading_log", "timestamp", 3, staging)
+    rules = spark.read.parquet(os.path.join(tables(SF), "temp_rules.parquet"))
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ck")
+    for i, f in enumerate(files):
+        os.link(f, os.path.join(src, f"c{i}.parquet"))
+        windows = jobs.class_triggered_windows(stream_of(spark, src, "reading_log"), rules, n=2)
+        q = (windows.writeStream.option("checkpointLocation", ckpt)
+             .foreachBatch(lambda b, j: b.write.mode("overwrite").parquet(f"{out}/batch={j}"))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    got = spark.read.parquet(out).drop("batch")
+    classified = classify_plans.classified(spark, tables(SF)).filter(F.col("classify").isNotNull())
+    from feedlens.operators.windows import count_triggered
+    from feedlens.plans.common import ARRIVAL
+    expected = count_triggered(classified, ["classify"], 600_000, ARRIVAL, 2)
+    assert normalise(got.collect()) == normalise(expected.collect())
+
+
+def test_early_window_max_last_reports_equal_batch(spark, work):
+    src = os.path.join(work, "src")
+    chunked("reading_log", "timestamp", 2, src)
+    out = os.path.join(work, "out")
+    q = jobs.early_window_max(
+        stream_of(spark, src, "reading_log"), os.path.join(work, "ck"),
+        lambda b, i: b.withColumn("batch", F.lit(i)).write.mode("append").parquet(out),
+        interval="1 second", lateness="3650 days")
+    q.processAllAvailable()
+    q.stop()
+    got = (spark.read.parquet(out).groupBy("age", "window_start")
+           .agg(F.max_by(F.struct("window_end", "max_temp"), "batch").alias("r"))
+           .select("age", "window_start", "r.window_end", "r.max_temp"))
+    assert normalise(got.collect()) == normalise(traces.tumbling_max(spark, tables(SF)).collect())
