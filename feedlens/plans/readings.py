@@ -18,7 +18,7 @@ from feedlens.operators.decode import (
     RECORD_ID, decode_record_values, decode_rejects as _rejects, distinct_records,
 )
 from feedlens.operators.routing import connect, tag_outputs, union_all as _union, widen
-from feedlens.plans.common import ARRIVAL, READINGS_SQL, readings, records
+from feedlens.plans.common import READINGS_SQL, readings, records
 
 READING_COLUMNS = ["topic", "partition", "offset", "name", "age", "temp", "ct"]
 
@@ -244,11 +244,6 @@ def observed_count(spark: SparkSession, tables: str) -> DataFrame:
                        F.count_if(F.col("reason").isNotNull()).alias("rejected"))
 
 
-def arrival_sorted(df: DataFrame) -> DataFrame:
-    """Rows in arrival order (for display and tests)."""
-    return df.orderBy(*ARRIVAL)
-
-
 def console_preview(spark: SparkSession, tables: str) -> DataFrame:
     """Labelled rows for a console preview: each reading with its output label.
 
