@@ -37,7 +37,11 @@ def at_random(df: DataFrame, n: int, seed: int = 0) -> DataFrame:
 def rescale(df: DataFrame, n: int) -> DataFrame:
     """Shrink to ``n`` partitions by merging neighbours (no shuffle), or grow
     to ``n`` by redistributing."""
-    if n < df.rdd.getNumPartitions():
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD handle: redistribute
+        current = n
+    if n < current:
         return _tag(df.coalesce(n))
     return _tag(df.repartition(n))
 

@@ -30,10 +30,12 @@ def spread(df: DataFrame) -> DataFrame:
 
     Large inputs already scan into many splits and pass through unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD handle (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(cores) if scanned < cores else df
 
 
 def load_stream(spark: SparkSession, folder: str, name: str,
