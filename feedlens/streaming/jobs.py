@@ -155,6 +155,38 @@ def wage_window_stream(lines: DataFrame, window: str = "10 seconds",
                     F.unix_millis(F.col("window.end")).alias("end")))
 
 
+def wage_session_stream(lines: DataFrame, gap_ms: int = 60_000,
+                        lateness: str = "0 seconds") -> DataFrame:
+    """Salary sums per country over event-time sessions of a wage stream.
+
+    A gap of exactly ``gap_ms`` keeps a session open, so the session window
+    gap is one millisecond longer; sessions are emitted once the watermark
+    passes their end (append mode).
+    """
+    parsed = decode_wage_lines(lines).filter(F.col("reason").isNull())
+    return (parsed.withColumn("ts", F.timestamp_millis("ct"))
+            .withWatermark("ts", lateness)
+            .groupBy("country", F.session_window("ts", f"{gap_ms + 1} milliseconds"))
+            .agg(F.min("ct").alias("session_start"),
+                 (F.max("ct") + F.lit(gap_ms)).alias("session_end"),
+                 F.sum("salary").alias("salary_sum"), F.count(F.lit(1)).alias("rows"))
+            .select("country", "session_start", "session_end", "salary_sum", "rows"))
+
+
+def arrival_window_stream(records: DataFrame, rules: DataFrame, window: str = "1 minute") -> DataFrame:
+    """Per temperature class and window of processing time: count and top
+    temperature. Rows are stamped with the wall clock as they are processed,
+    so results are reported in update mode."""
+    from feedlens.operators.lookups import classify_by_range
+    readings = decode_readings(distinct_record_stream(records), extra=())
+    classified = classify_by_range(readings, rules).filter(F.col("classify").isNotNull())
+    return (classified.withColumn("arrival", F.current_timestamp())
+            .groupBy("classify", F.window("arrival", window))
+            .agg(F.count(F.lit(1)).alias("count"), F.max("temp").alias("max_temp"))
+            .select("classify", F.unix_millis(F.col("window.start")).alias("window_start"),
+                    F.unix_millis(F.col("window.end")).alias("window_end"), "count", "max_temp"))
+
+
 def run_wage_windows(lines: DataFrame, table: str, rejects: str, checkpoint: str,
                      trigger_ms: int = 500, available_now: bool = False,
                      lateness: str = "0 seconds", output_mode: str = "append") -> list[StreamingQuery]:

@@ -252,3 +252,39 @@ def test_early_window_max_last_reports_equal_batch(spark, work):
            .agg(F.max_by(F.struct("window_end", "max_temp"), "batch").alias("r"))
            .select("age", "window_start", "r.window_end", "r.max_temp"))
     assert normalise(got.collect()) == normalise(traces.tumbling_max(spark, tables(SF)).collect())
+
+
+def test_wage_sessions_stream_equals_batch(spark, work):
+    src = os.path.join(work, "src")
+    chunked("wage_feed", "offset", 3, src)
+    # A made-up far-future line closes every session of the feed.
+    closing = pq.read_table(os.path.join(tables(SF), "wage_feed.parquet")).slice(0, 1).to_pylist()
+    closing[0].update(offset=10**9, line="ZZ,late,20991231235959,1")
+    pq.write_table(pa.Table.from_pylist(closing, schema=pq.read_schema(
+        os.path.join(tables(SF), "wage_feed.parquet"))), os.path.join(src, "zz-closing.parquet"))
+    sessions = jobs.wage_session_stream(stream_of(spark, src, "wage_feed"), lateness="3650 days")
+    out = os.path.join(work, "out")
+    q = (sessions.writeStream.option("checkpointLocation", os.path.join(work, "ck"))
+         .foreachBatch(lambda b, i: b.write.mode("append").parquet(out)).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(out).filter(F.col("country") != "ZZ")
+    assert normalise(got.collect()) == normalise(wages.session_sum(spark, tables(SF)).collect())
+
+
+def test_arrival_windows_count_every_classified_reading(spark, work):
+    from feedlens.plans import classify as classify_plans
+    src = os.path.join(work, "src")
+    chunked("reading_log", "timestamp", 2, src)
+    rules = spark.read.parquet(os.path.join(tables(SF), "temp_rules.parquet"))
+    out = os.path.join(work, "out")
+    q = (jobs.arrival_window_stream(stream_of(spark, src, "reading_log"), rules)
+         .writeStream.outputMode("update").option("checkpointLocation", os.path.join(work, "ck"))
+         .foreachBatch(lambda b, i: b.withColumn("batch", F.lit(i)).write.mode("append").parquet(out))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    last = (spark.read.parquet(out).groupBy("classify", "window_start")
+            .agg(F.max_by("count", "batch").alias("count")))
+    per_class = {r.classify: r.total for r in last.groupBy("classify").agg(F.sum("count").alias("total")).collect()}
+    expected = {r.classify: r.n for r in classify_plans.range_classify(spark, tables(SF))
+                .filter(F.col("classify").isNotNull()).groupBy("classify").agg(F.count("*").alias("n")).collect()}
+    assert per_class == expected
