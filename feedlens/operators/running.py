@@ -89,10 +89,16 @@ def _order_columns(order: list[str], descending: bool = False) -> list[Column]:
     return [F.col(c).desc() if descending else F.col(c) for c in order]
 
 
-# Blocks per shuffle partition: finer blocks keep a burst of equal-width
-# order values from making one block large.
+# Blocks per shuffle partition: finer blocks keep a burst of close order
+# values from making one block large.
 BLOCKS_PER_PARTITION = 16
 
+# Approximate quantiles of the leading order value that anchor the blocks.
+KNOTS = 64
+
+# Relative accuracy of those quantiles is about 1 / QUANTILE_ACCURACY.
+QUANTILE_ACCURACY = 10_000
+
 
 def _leading_value(df: DataFrame, order: list[str], descending: bool) -> Column:
     """The leading order column as a number that ascends with the order."""
@@ -103,47 +109,76 @@ def _leading_value(df: DataFrame, order: list[str], descending: bool) -> Column:
     return -value if descending else value
 
 
+def _knots_of(df: DataFrame, value: Column) -> list[float] | None:
+    """Approximate quantiles 0, 1/KNOTS, ..., 1 of ``value`` (one small result)."""
+    probs = [i / KNOTS for i in range(KNOTS + 1)]
+    knots = df.agg(F.percentile_approx(value, probs, QUANTILE_ACCURACY)).first()[0]
+    return None if not knots or knots[0] is None else [float(k) for k in knots]
+
+
+def _block_of(value: Column, knots: list[float], n: int) -> Column:
+    """Block of ``value``: the quantile interval it falls in, then equal-width
+    sub-blocks inside that interval. Non-decreasing in ``value``."""
+    intervals = len(knots) - 1
+    per = max(1, n // intervals)
+    block = F.lit(intervals * per - 1)                    # at or above the last knot
+    for i in range(intervals - 1, -1, -1):
+        lo, hi = knots[i], knots[i + 1]
+        width = (hi - lo) / per
+        if width > 0:
+            sub = F.least(F.greatest(F.floor((value - F.lit(lo)) / F.lit(width)), F.lit(0)),
+                          F.lit(per - 1))
+        else:
+            sub = F.lit(0)
+        block = F.when(value < F.lit(hi), F.lit(i * per) + sub).otherwise(block)
+    return block.cast("int")
+
+
 def with_blocks(df: DataFrame, order: list[str], blocks: int | None = None,
-                descending: bool = False, bounds: tuple[float, float] | None = None) -> DataFrame:
+                descending: bool = False, bounds: list[float] | None = None) -> DataFrame:
     """Tag each row with the block of the order it falls in.
 
-    Blocks are equal-width ranges of the leading order value between its
-    minimum and maximum (one small aggregate brought to the driver), numbered
-    in order. The block is a pure function of the row, so it is the same
-    however often, and on whichever executor, the input is recomputed.
-
-    ``bounds`` may give a known range of the leading value (as ascending
-    numbers, e.g. from ``order_bounds`` over a cheaper superset of the rows)
-    to skip the aggregate; values outside it fall into the end blocks.
+    Blocks follow approximate quantiles of the leading order value (one small
+    aggregate brought to the driver): each of the ``KNOTS`` quantile intervals
+    is cut into equal-width sub-blocks. An outlying value lands in an end
+    block instead of stretching every block, and dense stretches of the order
+    get as many blocks as sparse ones. The block is a pure function of the
+    row, so it is the same however often, and on whichever executor, the input
+    is recomputed.
+
+    ``bounds`` may give the quantile knots (ascending numbers, e.g. from
+    ``order_bounds`` over a cheaper superset of the rows) to skip the
+    aggregate; values outside them fall into the end blocks.
     """
     n = (blocks or default_blocks(df.sparkSession)) * BLOCKS_PER_PARTITION
     value = _leading_value(df, order, descending)
     if bounds is not None:
-        lo, hi = (-bounds[1], -bounds[0]) if descending else bounds
+        knots = sorted(-k for k in bounds) if descending else list(bounds)
     else:
-        lo, hi = df.agg(F.min(value), F.max(value)).first()
-    if lo is None:
+        knots = _knots_of(df, value)
+    if not knots:
         return df.withColumn(BLOCK, F.lit(0))
-    width = max((hi - lo) / n, 1e-9)
-    raw = F.floor((value - F.lit(lo)) / F.lit(width))
-    block = F.least(F.greatest(raw, F.lit(0)), F.lit(n - 1)).cast("int")
+    if len(knots) == 1:
+        knots = [knots[0], knots[0]]
+    block = _block_of(value, knots, n)
+    # Null order values sort first ascending and last descending.
+    last = (len(knots) - 1) * max(1, n // (len(knots) - 1)) - 1
+    block = F.when(value.isNull(), F.lit(last if descending else 0)).otherwise(block)
     return df.withColumn(BLOCK, block)
 
 
-def order_bounds(df: DataFrame, column: str) -> tuple[float, float] | None:
-    """Range of an order column as ascending numbers, for ``bounds``.
+def order_bounds(df: DataFrame, column: str) -> list[float] | None:
+    """Quantile knots of an order column as ascending numbers, for ``bounds``.
 
-    Over a stored table this reads one column (Parquet statistics can answer
-    it), so it is far cheaper than ranging a derived frame.
+    Over a stored table this reads a single column, far cheaper than the
+    decoded frame the running values are computed on.
     """
-    value = _leading_value(df, [column], False)
-    lo, hi = df.agg(F.min(value), F.max(value)).first()
-    return None if lo is None else (lo, hi)
+    return _knots_of(df, _leading_value(df, [column], False))
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
             inclusive: bool = True, blocks: int | None = None,
-            descending: bool = False, bounds: tuple[float, float] | None = None) -> DataFrame:
+            descending: bool = False, bounds: list[float] | None = None) -> DataFrame:
     """Add one column per running aggregate, per key in ``order``.
 
     ``inclusive`` counts the current row; otherwise only rows before it.
@@ -187,7 +222,7 @@ MARKER = "_is_marker"
 def first_occurrence_count(df: DataFrame, keys: list[str], item: list[str], order: list[str],
                            name: str = "distinct_so_far", extra: list[Running] = (),
                            blocks: int | None = None,
-                           bounds: tuple[float, float] | None = None) -> DataFrame:
+                           bounds: list[float] | None = None) -> DataFrame:
     """Running exact count of distinct ``item`` values per key, in ``order``.
 
     The first occurrence of each (key, item) is found by an aggregation

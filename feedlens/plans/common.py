@@ -29,13 +29,13 @@ def readings(spark: SparkSession, tables: str, extra: tuple[str, ...] = ("timest
     return decode_readings(records(spark, tables), extra, distinct)
 
 
-def arrival_bounds(spark: SparkSession, tables: str) -> tuple[float, float] | None:
-    """Range of arrival times over all records, read from one stored column."""
+def arrival_bounds(spark: SparkSession, tables: str) -> list[float] | None:
+    """Quantile knots of arrival times over all records, read from one stored column."""
     return order_bounds(spark.read.parquet(f"{tables.rstrip('/')}/reading_log.parquet"), "timestamp")
 
 
-def column_bounds(spark: SparkSession, tables: str, table: str, column: str) -> tuple[float, float] | None:
-    """Range of one stored order column."""
+def column_bounds(spark: SparkSession, tables: str, table: str, column: str) -> list[float] | None:
+    """Quantile knots of one stored order column."""
     return order_bounds(spark.read.parquet(f"{tables.rstrip('/')}/{table}.parquet"), column)
 
 

@@ -79,3 +79,14 @@ def test_distinct_so_far_matches_brute_force(spark, seed, blocks):
         for row in g.itertuples():
             seen.add(row.item)
             assert out[row.id] == len(seen)
+
+
+def test_outlier_does_not_collapse_blocks(spark):
+    # Made-up times: one far-future row among evenly spread ones.
+    rows = [(i, i * 1_000) for i in range(2_000)] + [(2_000, 10**15)]
+    df = spark.createDataFrame(rows, "id long, t long")
+    from feedlens.operators.running import with_blocks
+    sizes = [r["count"] for r in with_blocks(df, ["t"], blocks=4).groupBy("_block").count().collect()]
+    assert max(sizes) <= 0.1 * len(rows)
+    out = running(df, [], ["t"], [Running("n", "count", F.lit(True))], blocks=4)
+    assert sorted(r.n for r in out.collect()) == list(range(1, len(rows) + 1))
