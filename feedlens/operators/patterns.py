@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.running import Running, running
+from feedlens.session import checkpoint_dir
 
 # Reading at the device baseline; above it is abnormal, below it a dip.
 BASELINE = 220
@@ -65,11 +66,19 @@ def _positions(df: DataFrame, keys: list[str], order: list[str], bound_ms: int,
     data rows of equal ``ct``; one running count of data rows then gives both
     the positions (at data rows) and the bounds (at probes).
     """
+    checkpoint_dir(df.sparkSession)
+    # The narrow input is read by the block knots and both ordered passes;
+    # written once, it is decoded once.
+    df = df.checkpoint()
     data = df.withColumn("_probe", F.lit(0)).withColumn("_pct", F.col(ct))
     probes = df.withColumn("_probe", F.lit(1)).withColumn("_pct", F.col(ct) + F.lit(bound_ms))
     merged = data.unionByName(probes).withColumn("_kind", F.lit(1) - F.col("_probe"))
     counted = running(merged, keys, ["_pct", "_kind", *order],
                       [Running("_pos", "count", F.col("_probe") == 0)], blocks=blocks)
+    # Positions feed several later joins; writing them once to the shared
+    # checkpoint folder keeps each join from recomputing the ordered passes,
+    # and a lost executor re-reads the written rows instead of the lineage.
+    counted = counted.checkpoint()
     pos = counted.filter(F.col("_probe") == 0).drop("_probe", "_pct", "_kind")
     bound = (counted.filter(F.col("_probe") == 1)
              .select(*keys, *order, F.col("_pos").alias("_within")))
