@@ -3,8 +3,8 @@
 A running aggregate over ``Window.partitionBy(key).orderBy(order)`` puts all
 rows of a key in one task; with a key holding a third of the rows, or no key at
 all, that task holds a third of the data or all of it. Here the order is cut
-into contiguous blocks (equal-width ranges of the leading order value, a pure
-function of each row), and each value is the combination of
+into contiguous blocks (ranges of the leading order value between approximate
+quantiles, a pure function of each row), and each value is the combination of
 
 * the exclusive prefix over earlier blocks, computed from one summary row per
   (key, block) - at most the block count per key, and
