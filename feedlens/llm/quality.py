@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.texts import SpanHashes, map_texts, of_bytes, word_spans
+from feedlens.llm.texts import SpanHashes, each, map_texts, of_bytes, word_spans
 from feedlens.operators.lookups import bounded_broadcast
 from feedlens.session import checkpoint_dir
 
@@ -59,7 +59,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace ``text`` by its counts; see ``text_counts``. Null or blank: zeros."""
     fields = ", ".join(f"{c} bigint" for c in
                        ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"))
-    return map_texts(docs, text, fields, lambda texts: [text_counts(t) for t in texts], as_bytes=True)
+    return map_texts(docs, text, fields, each(text_counts), as_bytes=True)
 
 
 def adaptive_limits(counts: DataFrame, groups: list[str], room: float = 4.0) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.llm import mixing, quality, tokens
+from feedlens.llm import lines, mixing, near, quality, search, tokens
 from feedlens.tables import load
 
 
@@ -31,3 +31,19 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the base rule and their language and source's limits."""
     return quality.quality_verdicts(load(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, among all embeddings."""
+    vectors = search.whole_vectors(load(spark, folder, "embeddings"))
+    return search.top_k(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles."""
+    return near.near_duplicates(load(spark, folder, "documents"), percent=85)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that an earlier document or line has."""
+    return lines.drop_repeated_lines(load(spark, folder, "documents"))

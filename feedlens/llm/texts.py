@@ -31,9 +31,10 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 def map_texts(docs: DataFrame, text: str, fields: str,
-              work: Callable[[list], list[tuple]], as_bytes: bool = False) -> DataFrame:
+              work: Callable[[list], list], as_bytes: bool = False) -> DataFrame:
     """Replace column ``text`` by the columns ``fields`` (a DDL string) that
-    ``work`` computes from the texts of one slice, one tuple for each.
+    ``work`` computes from the texts of one slice; see ``each`` for functions of
+    one text.
 
     ``work`` gets strings, or uint8 arrays with ``as_bytes``; a null text is an
     empty one. The other columns of ``docs`` are carried along; a carried column
@@ -49,16 +50,19 @@ def map_texts(docs: DataFrame, text: str, fields: str,
         for batch in batches:
             for part in slices(batch):
                 column = part.column(part.num_columns - 1)
-                rows = work(list(byte_rows(column)) if as_bytes else column.to_pylist())
-                made = zip(*rows) if rows else [[] for _ in types]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], *(pa.array(list(v), t) for v, t in zip(made, types))],
-                    names=schema.names)
+                made = work(list(byte_rows(column)) if as_bytes else column.to_pylist())
+                made = [v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(made, types)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=schema.names)
 
     chosen = docs.select(*map(quoted, carried), F.coalesce(quoted(text), F.lit("")).alias(text))
     return chosen.mapInArrow(run, schema)
 
 
+def each(describe: Callable[..., tuple]) -> Callable[[list], list]:
+    """Turn a function from one text to a tuple into one from texts to columns."""
+    return lambda texts: list(zip(*map(describe, texts)))
+
+
 def quoted(name: str):
     """The column called ``name``, dots and backticks included."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -6,18 +6,21 @@ import re
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedlens.llm.texts import map_texts, quoted
 
 MARK = "▁"  # stands for a space within pieces
 
 # Distinct chunks that one Python worker remembers; beyond it starts a new table.
-TABLE_CHUNKS = 200_000
+TABLE_CHUNKS = 400_000
 
 
-class ChunkTable(dict):
+class ChunkTable:
     """Ids of each distinct chunk: white-space marks with the characters that
     follow them, up to the next mark.
 
@@ -28,29 +31,49 @@ class ChunkTable(dict):
     def __init__(self, model: bytes):
         import sentencepiece
 
-        super().__init__()
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
-        probe = " a  ﬁ Å\t b "
+        probe = " a  ﬁ Å\t b "
         self.splits = (not any(re.search(f"[^{MARK}]{MARK}", p) for p in pieces)
                        and self.model.decode(self.model.encode(probe)) == probe)
         self.chunks = re.compile(f"{MARK}+[^{MARK}]*").findall
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of whole texts, without an end id."""
+        self.clear()
+
+    def clear(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def add(self, chunks: list[str]) -> None:
+        # The library puts the first mark before a text by itself, but none before an empty one.
+        ids = self.model.encode([c[1:] for c in chunks], num_threads=1)
+        ids = [x or [self.model.piece_to_id(MARK)] for x in ids]
+        self.places.update(zip(chunks, range(len(self.places), len(self.places) + len(chunks))))
+        self.sizes = np.r_[self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))]
+        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(ids), np.int32)]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, each with an end id, and how many each text has."""
+        end = self.model.eos_id()
         if not self.splits:
-            return self.model.encode(texts, num_threads=1)
+            ids = [x + [end] for x in self.model.encode(texts, num_threads=1)]
+            return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
         cut = [self.chunks(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        new = list(set(chain.from_iterable(cut)).difference(self))
-        if len(self) + len(new) > TABLE_CHUNKS:
+        distinct = set(chain.from_iterable(cut))
+        new = distinct.difference(self.places)
+        if len(self.places) + len(new) > TABLE_CHUNKS:
             self.clear()
-            new = list(set(chain.from_iterable(cut)))
-        # The model puts the first mark before a text by itself; a lone one needs asking for.
-        lone = [self.model.piece_to_id(MARK)]
-        self.update(zip(new, self.model.encode([c[1:] for c in new], num_threads=1)))
-        if MARK in self:
-            self[MARK] = lone
-        return [list(chain.from_iterable(map(self.__getitem__, chunks))) for chunks in cut]
+            new = distinct
+        if new:
+            self.add(list(new))
+        n_chunks = np.fromiter(map(len, cut), np.int64, len(cut))
+        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(cut)), np.int64, n_chunks.sum())
+
+        sizes = self.sizes[places]
+        starts = (np.cumsum(self.sizes) - self.sizes)[places]
+        before = np.cumsum(sizes) - sizes
+        ids = self.ids[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
+        ends = np.r_[0, np.cumsum(sizes)][np.cumsum(n_chunks)]
+        return np.insert(ids, ends, end), np.diff(ends, prepend=0) + 1
 
 
 @lru_cache(maxsize=2)
@@ -70,10 +93,9 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", ids: str
     with open(model_file, "rb") as f:
         model = f.read()
 
-    def work(texts: list[str]) -> list[tuple]:
-        table = _table(model)
-        end = table.model.eos_id()
-        return [(found + [end],) for found in table.encode(texts)]
+    def work(texts: list[str]) -> list:
+        found, sizes = _table(model).encode(texts)
+        return [pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), found)]
 
     return map_texts(docs, text, f"`{ids}` array<int>", work)
 
@@ -81,9 +103,6 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", ids: str
 def decode_ids(tokens: DataFrame, model_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """Add ``text``, what the library's decode gives for each row's whole ``ids``
     (null ids: an empty text). A column of that name is replaced."""
-    import pyarrow as pa
-    from pyspark.sql.types import StringType, StructField, StructType
-
     with open(model_file, "rb") as f:
         model = f.read()
     kept = [c for c in tokens.columns if c.lower() != text.lower()]
@@ -91,10 +110,14 @@ def decode_ids(tokens: DataFrame, model_file: str, ids: str = "ids", text: str =
     at = kept.index(ids)
 
     def run(batches):
+        decode = _table(model).model.decode
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [_table(model).model.decode(x) if x else "" for x in part.column(at).to_pylist()]
+                column = part.column(at)
+                ends = np.cumsum(column.value_lengths().fill_null(0)).tolist()
+                flat = column.flatten().to_numpy()
+                texts = [decode(flat[a:b].tolist()) if a < b else "" for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return tokens.select(*map(quoted, kept)).mapInArrow(run, schema)
