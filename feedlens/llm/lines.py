@@ -18,19 +18,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.texts import SpanHashes, each, map_texts, quoted, word_hashes
+from feedlens.operators.lookups import bounded_broadcast
 from feedlens.session import checkpoint_dir
 
 LEAST_WORDS = 8  # shorter lines say too little to be called copies
 
+# Most places of lines that are sent to every task to pick the lines' texts; more are
+# joined through a shuffle.
+BROADCAST_LINES = 500_000
+
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(line, "[ \\t-\\r]+"), lambda w: w != "")
+    return F.array_remove(F.split(line, "[ \\t-\\r]+"), "")
 
 
 def _halves(words: Column) -> Column:
     """Keys of the ends that one edit can leave unchanged. A partner may have a
     word more or less, so both lengths that its halves can have are covered."""
-    n = F.size(words)
+    n = F.greatest(F.size(words), F.lit(1))
     keys = []
     for length in (F.floor((n - 1) / 2), F.floor(n / 2)):
         length = length.cast("int")
@@ -69,11 +74,12 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     under LEAST_WORDS words stay. Rows without an id take no part.
     """
     checkpoint_dir(docs.sparkSession)
-    spelled = (docs.filter(quoted(key).isNotNull())
-               .select(quoted(key).alias("doc_id"), F.posexplode(F.split(quoted(text), "\n")).alias("line", "said"))
-               .withColumn("words", _words(F.col("said"))).filter(F.size("words") >= LEAST_WORDS))
-    places = spelled.select("doc_id", "line", F.xxhash64("words").alias("content"),
-                            _halves(F.col("words")).alias("halves")).checkpoint()
+    spelled = docs.filter(quoted(key).isNotNull()).select(
+        quoted(key).alias("doc_id"), F.posexplode(F.split(quoted(text), "\n")).alias("line", "said"))
+    words = _words(F.col("said"))
+    # Short lines are told apart only after the checkpoint, or every line would be split twice.
+    places = spelled.select("doc_id", "line", F.size(words).alias("size"), F.xxhash64(words).alias("content"),
+                            _halves(words).alias("halves")).checkpoint().filter(F.col("size") >= LEAST_WORDS)
     place = F.struct("doc_id", "line")
     first = places.groupBy("content").agg(F.min(place).alias("first"), F.first("halves").alias("halves"),
                                           F.count("*").alias("times")).checkpoint()
@@ -81,7 +87,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     halves = first.select("content", F.explode("halves").alias("half"))
     met = halves.groupBy("half").agg(F.count("*").alias("lines")).filter("lines > 1")
     possible = halves.join(met, "half").select("content").distinct().join(first, "content").select("first.*")
-    lines = spelled.select("doc_id", "line", "said").join(possible, ["doc_id", "line"]).checkpoint()
+    possible = bounded_broadcast(possible.checkpoint(), BROADCAST_LINES)
+    lines = spelled.join(possible, ["doc_id", "line"]).checkpoint()
     late = _later_partners(lines).select(F.xxhash64(_words(F.col("said"))).alias("content")).distinct()
 
     repeated = first.filter("times > 1").select("content", "first", F.lit(False).alias("all"))

@@ -8,8 +8,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlens.llm import lines, mixing, near, quality, search, tokens
+from feedlens.llm import (
+    labelled_pages, lines, mixing, near, pages, quality, repeats, search, tokens, toxicity,
+)
 from feedlens.tables import load
 
 
@@ -47,3 +50,19 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that an earlier document or line has."""
     return lines.drop_repeated_lines(load(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What all documents keep when passages of 50 bytes that an earlier one has go."""
+    cut = repeats.cut_repeats(load(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, learned from the labelled ones."""
+    return toxicity.toxicity_report(load(spark, folder, "documents"), load(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of all web pages."""
+    return pages.page_report(load(spark, folder, "pages"), pages.train(labelled_pages.pages()))

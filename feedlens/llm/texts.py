@@ -147,10 +147,11 @@ def of_bytes(data: np.ndarray) -> SpanHashes:
     return SpanHashes(_BYTE_VALUES[data])
 
 
-def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of each word in the text."""
+def word_spans(data: np.ndarray, between: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word in the text; ``between`` tells for each byte
+    value whether it separates words."""
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~between[data]
     steps = np.diff(inside)
     return np.flatnonzero(steps == 1), np.flatnonzero(steps == -1)
 
