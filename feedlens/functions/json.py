@@ -120,9 +120,11 @@ def json_to_map(text: Column) -> Column:
     """
     ok = is_json_object(text) & ~has_repeated_field(text)
     parsed = F.from_json(text, "map<string,string>", STRICT_JSON)
-    numbers = _number_texts(text)
-    exact = F.transform_values(parsed, lambda k, v: F.coalesce(F.element_at(numbers, k), v))
-    return F.when(ok, exact)
+    # The maps are put in an array first, so that they are made once for each
+    # record and not again for each of its fields.
+    exact = F.transform(F.array(F.struct(parsed.alias("parsed"), _number_texts(text).alias("numbers"))),
+                        lambda m: F.transform_values(m["parsed"], lambda k, v: F.coalesce(F.element_at(m["numbers"], k), v)))
+    return F.when(ok, F.get(exact, 0))
 
 
 # Characters that the JSON encoder writes as \\u escapes even though they are

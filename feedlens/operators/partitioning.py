@@ -34,16 +34,11 @@ def at_random(df: DataFrame, n: int, seed: int = 0) -> DataFrame:
     return _tag(df.repartition(n, F.rand(seed)))
 
 
-def rescale(df: DataFrame, n: int) -> DataFrame:
-    """Shrink to ``n`` partitions by merging neighbours (no shuffle), or grow
-    to ``n`` by redistributing."""
-    try:
-        current = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD handle: redistribute
-        current = n
-    if n < current:
-        return _tag(df.coalesce(n))
-    return _tag(df.repartition(n))
+def rescale(df: DataFrame, n: int, partitions: int) -> DataFrame:
+    """Shrink from ``partitions`` to ``n`` by merging neighbours (no shuffle), or
+    grow to ``n`` by redistributing."""
+    # coalesce never adds partitions, so only an input with fewer needs moving.
+    return _tag(df.coalesce(n) if n < partitions else df.repartition(n))
 
 
 def gather(df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.running import Running, running
+from feedlens.operators.windows import LAST_MS
 from feedlens.session import checkpoint_dir
 
 # Reading at the device baseline; above it is abnormal, below it a dip.
@@ -64,15 +65,18 @@ def _positions(df: DataFrame, keys: list[str], order: list[str], bound_ms: int,
 
     Probe rows at ``ct + bound_ms`` are merged into the data and sort before
     data rows of equal ``ct``; one running count of data rows then gives both
-    the positions (at data rows) and the bounds (at probes).
+    the positions (at data rows) and the bounds (at probes). A bound beyond the
+    largest bigint lies behind all rows, so its probe sorts last.
     """
     checkpoint_dir(df.sparkSession)
     # The narrow input is read by the block knots and both ordered passes;
     # written once, it is decoded once.
     df = df.checkpoint()
-    data = df.withColumn("_probe", F.lit(0)).withColumn("_pct", F.col(ct))
-    probes = df.withColumn("_probe", F.lit(1)).withColumn("_pct", F.col(ct) + F.lit(bound_ms))
-    merged = data.unionByName(probes).withColumn("_kind", F.lit(1) - F.col("_probe"))
+    data = df.select("*", F.lit(0).alias("_probe"), F.col(ct).alias("_pct"), F.lit(1).alias("_kind"))
+    bound = F.try_add(F.col(ct), F.lit(bound_ms))
+    probes = df.select("*", F.lit(1).alias("_probe"), F.coalesce(bound, F.lit(LAST_MS)).alias("_pct"),
+                       F.when(bound.isNull(), 2).otherwise(0).alias("_kind"))
+    merged = data.unionByName(probes)
     counted = running(merged, keys, ["_pct", "_kind", *order],
                       [Running("_pos", "count", F.col("_probe") == 0)], blocks=blocks)
     # Positions feed several later joins; writing them once to the shared

@@ -73,9 +73,3 @@ def connect(left: DataFrame, right: DataFrame, key: str, left_value: str, right_
     b = right.select(F.col(key), right_default.cast(a.schema[n].dataType).alias(n),
                      F.col(right_value).cast("string").alias(s))
     return a.unionByName(b)
-
-
-def offsets_with_clock(records: DataFrame, clock_ms: Column | None = None) -> DataFrame:
-    """Keep topic, partition and offset, stamped with the wall clock in epoch ms."""
-    clock = F.unix_millis(F.current_timestamp()) if clock_ms is None else clock_ms
-    return records.select("topic", "partition", "offset", clock.alias("ct"))

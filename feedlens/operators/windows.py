@@ -3,7 +3,8 @@
 Times are epoch milliseconds (``ct``). Windows are epoch-aligned and
 half-open ``[begin, end)``; empty windows emit nothing. Batch forms compute
 window bounds arithmetically; the streaming forms in ``feedlens.streaming``
-use ``window``/``withWatermark`` with the same bounds.
+use ``window``/``withWatermark`` with the same bounds. A bound beyond the range of
+a bigint is given as the nearest bigint, so no event time stops a job.
 """
 
 from __future__ import annotations
@@ -16,11 +17,22 @@ from feedlens.operators.running import Running, running
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
+FIRST_MS, LAST_MS = -(1 << 63), (1 << 63) - 1
+
+
+def later(time: Column, ms: int) -> Column:
+    """``time + ms``, or the largest bigint."""
+    return F.coalesce(F.try_add(time, F.lit(ms)), F.lit(LAST_MS))
+
+
+def earlier(time: Column, ms: Column) -> Column:
+    """``time - ms``, or the smallest bigint."""
+    return F.coalesce(F.try_subtract(time, ms), F.lit(FIRST_MS))
 
 
 def window_start(ct: Column, size_ms: int) -> Column:
     """Start of the epoch-aligned tumbling window of ``size_ms`` holding ``ct``."""
-    return ct - F.pmod(ct, F.lit(size_ms))
+    return earlier(ct, F.pmod(ct, F.lit(size_ms)))
 
 
 def tumbling(df: DataFrame, keys: list[str], size_ms: int, aggs: list[Column],
@@ -29,7 +41,7 @@ def tumbling(df: DataFrame, keys: list[str], size_ms: int, aggs: list[Column],
     start = window_start(F.col(ct), size_ms)
     return (df.withColumn(begin, start)
             .groupBy(*keys, begin).agg(*aggs)
-            .withColumn(end, F.col(begin) + F.lit(size_ms)))
+            .withColumn(end, later(F.col(begin), size_ms)))
 
 
 def sliding_count_max_mean(df: DataFrame, keys: list[str], size_ms: int, slide_ms: int,
@@ -47,14 +59,15 @@ def sliding_count_max_mean(df: DataFrame, keys: list[str], size_ms: int, slide_m
                .groupBy(*keys, "_step")
                .agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"),
                     F.max(value).alias("_m")))
-    expanded = partial.withColumn(
-        "window_start", F.explode(F.sequence(F.col("_step") - F.lit((steps - 1) * slide_ms),
-                                             F.col("_step"), F.lit(slide_ms))))
+    # A window that would begin before the smallest bigint is left out.
+    starts = F.transform(F.sequence(F.lit(0), F.lit(steps - 1)),
+                         lambda k: F.try_subtract(F.col("_step"), k.cast("bigint") * F.lit(slide_ms)))
+    expanded = partial.withColumn("window_start", F.explode(F.array_compact(starts)))
     out = (expanded.groupBy(*keys, "window_start")
            .agg(F.sum("_n").alias("count"), F.max("_m").alias(f"max_{value}"),
                 F.sum("_s").alias("_sum")))
     # Integral division truncates toward zero.
-    return (out.withColumn("window_end", F.col("window_start") + F.lit(size_ms))
+    return (out.withColumn("window_end", later(F.col("window_start"), size_ms))
             .withColumn(f"avg_{value}", F.expr("_sum div count"))
             .drop("_sum"))
 
@@ -133,7 +146,7 @@ def count_triggered(df: DataFrame, keys: list[str], size_ms: int, order: list[st
                       Running(f"max_{value}", "max", F.col(value))], blocks=blocks,
                      bounds=bounds)
     return (traced.filter(F.col("count") % n == 0)
-            .withColumn("window_end", F.col("window_start") + F.lit(size_ms))
+            .withColumn("window_end", later(F.col("window_start"), size_ms))
             .select(*keys, "window_start", "window_end", "count", f"max_{value}"))
 
 
@@ -150,7 +163,8 @@ def early_results(df: DataFrame, keys: list[str], size_ms: int, interval_ms: int
     """
     def next_tick(c: Column) -> Column:
         # First tick strictly after c.
-        return c - F.pmod(c - F.lit(offset_ms), F.lit(interval_ms)) + F.lit(interval_ms)
+        since_tick = F.pmod(F.pmod(c, F.lit(interval_ms)) - F.lit(offset_ms), F.lit(interval_ms))
+        return F.coalesce(F.try_add(c, F.lit(interval_ms) - since_tick), F.lit(LAST_MS))
 
     staged = (df.withColumn("window_start", window_start(F.col(ct), size_ms))
               .withColumn("_tick", next_tick(F.col(ct))))
@@ -158,7 +172,7 @@ def early_results(df: DataFrame, keys: list[str], size_ms: int, interval_ms: int
                 .agg(F.max(value).alias("_m")))
     spans = (per_tick.groupBy(*keys, "window_start")
              .agg(F.min("_tick").alias("_first"), F.max("_m").alias("_all")))
-    w_end = F.col("window_start") + F.lit(size_ms)
+    w_end = later(F.col("window_start"), size_ms)
     tick_seq = F.when(F.col("_first") < w_end,
                       F.sequence(F.col("_first"), w_end - F.lit(1), F.lit(interval_ms)))
     # Generated ticks are merged with the per-tick maxima (which sort first at

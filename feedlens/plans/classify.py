@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.operators.decode import parse_lookup_lines
 from feedlens.operators.lookups import classify_by_range, latest_per_key, lookup
 from feedlens.operators.windows import (
-    MINUTE_MS, count_triggered, count_windows, sliding_count_max_mean, tumbling,
+    MINUTE_MS, count_triggered, count_windows, later, sliding_count_max_mean, tumbling, window_start,
 )
 from feedlens.operators.running import Running, running
 from feedlens.plans.common import ARRIVAL, EVENT, READINGS_SQL, arrival_bounds, readings
@@ -87,9 +87,9 @@ def window_members(spark: SparkSession, tables: str) -> DataFrame:
     """
     c = classified(spark, tables, extra=())
     c = c.filter(F.col("classify").isNotNull() & (F.col("classify") != NORMAL_CLASS))
-    c = c.withColumn("begin", F.col("ct") - F.pmod(F.col("ct"), F.lit(TEN_MINUTES_MS)))
+    c = c.withColumn("begin", window_start(F.col("ct"), TEN_MINUTES_MS))
     numbered = running(c, ["classify", "begin"], EVENT, [Running("pos", "count", F.lit(True))])
-    return numbered.select("classify", "begin", (F.col("begin") + TEN_MINUTES_MS).alias("end"),
+    return numbered.select("classify", "begin", later(F.col("begin"), TEN_MINUTES_MS).alias("end"),
                            "pos", "name", "age", "temp", "ct")
 
 

@@ -11,6 +11,7 @@ from feedlens.operators.decode import (
 from feedlens.operators.lookups import latest_per_key, owner_of
 from feedlens.operators.patterns import closed_episodes, episode_trace as _trace
 from feedlens.plans.common import column_bounds
+from feedlens.sources.files import numbered_lines
 from feedlens.tables import load
 
 
@@ -67,6 +68,41 @@ def owners(spark: SparkSession, tables: str) -> DataFrame:
 def device_anomaly_report(spark: SparkSession, tables: str) -> DataFrame:
     """Each closed abnormal episode per device, with the device's owner."""
     seq_bounds = column_bounds(spark, tables, "device_feed", "seq")
-    episodes = closed_episodes(_trace(devices(spark, tables), bounds=seq_bounds))
-    return owner_of(episodes, owners(spark, tables)).select(
+    return _report(_trace(devices(spark, tables), bounds=seq_bounds), owners(spark, tables))
+
+
+def device_report_from_files(spark: SparkSession, feed: str, owner_list: str) -> DataFrame:
+    """The anomaly report from two text files: device readings in the order of
+    their lines, and the owner list."""
+    trace = _trace(valid_devices(numbered_lines(spark, feed)))
+    owner_lines = parse_owner_lines(numbered_lines(spark, owner_list, "line_no"))
+    return _report(trace, latest_per_key(owner_lines, "device_id", ["uid"], "line_no"))
+
+
+def _report(trace: DataFrame, owner: DataFrame) -> DataFrame:
+    return owner_of(closed_episodes(trace), owner).select(
         "uid", "device_id", "start_dt", "stop_dt", "duration", "close_seq")
+
+
+def device_fleet_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Every owned or reporting device: owner, readings, readings lost in between,
+    closed abnormal episodes and the episode still open, if any.
+
+    Lost readings are the numbers between the device's smallest and largest that
+    no reading carries.
+    """
+    seq_bounds = column_bounds(spark, tables, "device_feed", "seq")
+    trace = _trace(devices(spark, tables), bounds=seq_bounds)
+    closed = F.col("stop_dt").isNotNull()
+    fleet = trace.groupBy("device_id").agg(
+        F.count("*").alias("readings"),
+        (F.max("dt").cast("bigint") - F.min("dt") + 1 - F.count_distinct("dt")).alias("missing_readings"),
+        F.count_if(closed).alias("closed_episodes"),
+        F.max(F.when(closed, F.col("count"))).alias("longest_episode"),
+        F.max_by(F.when(~closed, F.struct("count", "start_dt")), "seq").alias("open"))
+    joined = fleet.join(owners(spark, tables), "device_id", "full")
+    zero = [F.coalesce(c, F.lit(0)).alias(c) for c in ("readings", "missing_readings", "closed_episodes")]
+    return joined.select("device_id", "uid", *zero,
+                         F.coalesce("longest_episode", F.lit(0)).cast("int").alias("longest_episode"),
+                         F.coalesce("open.count", F.lit(0)).cast("int").alias("open_count"),
+                         F.when(F.col("open.count") > 0, F.col("open.start_dt")).alias("open_start_dt"))

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.aggregates import latest_offsets
+from feedlens.operators.running import Running, running
 from feedlens.session import checkpoint_dir
 from feedlens.sources.topics import record_log
 from feedlens.streaming.jobs import ingest_readings
 from feedlens.plans.common import records
 
-# Record files the replay admits per micro-batch.
-FILES_PER_BATCH = 1
+# Stored bytes the replay admits per micro-batch.
+BYTES_PER_BATCH = "64m"
 
 
 def resumable_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,7 +32,7 @@ def resumable_ingest(spark: SparkSession, tables: str) -> DataFrame:
     own; the result holds each distinct record of the log exactly once.
     """
     run = os.path.join(checkpoint_dir(spark), f"ingest-{uuid.uuid4().hex}")
-    stream = record_log(spark, tables, streaming=True, max_files_per_trigger=FILES_PER_BATCH)
+    stream = record_log(spark, tables, streaming=True, max_bytes_per_trigger=BYTES_PER_BATCH)
     query = ingest_readings(stream, f"{run}/readings", f"{run}/rejects", f"{run}/checkpoint",
                             available_now=True)
     query.awaitTermination()
@@ -45,3 +46,43 @@ def offset_tracking(spark: SparkSession, tables: str) -> DataFrame:
     return latest.select(
         F.concat("topic", F.col("partition").cast("string")).alias("store_key"),
         "topic", "partition", "offset", F.unix_millis(F.current_timestamp()).alias("ct"))
+
+
+def topic_gap_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Unbroken ranges of offsets in each topic partition, with the records missing
+    before each range, to tell lost records from redelivered ones.
+
+    ``copies`` counts redeliveries; ``missing_before`` is null for a partition's
+    first range, before which records may have expired.
+    """
+    place = ["topic", "partition"]
+    offsets = (records(spark, tables).groupBy(*place, "offset")
+               .agg(F.count("*").alias("rows"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
+    # Offsets of an unbroken range rise in step with their position.
+    numbered = running(offsets, place, ["offset"], [Running("position", "count", F.lit(True))])
+    ranges = (numbered.groupBy(*place, (F.col("offset") - F.col("position")).alias("range"))
+              .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+                   F.count("*").alias("records"), (F.sum("rows") - F.count("*")).alias("copies"),
+                   F.min("first").alias("first_time"), F.max("last").alias("last_time")).drop("range"))
+    before = running(ranges, place, ["first_offset"], [Running("previous", "max", F.col("last_offset"))], inclusive=False)
+    return before.select(*place, "first_offset", "last_offset", "records", "copies",
+                         (F.col("first_offset") - F.col("previous") - 1).alias("missing_before"),
+                         "first_time", "last_time")
+
+
+TOPIC_GAP_AUDIT_SQL = """
+WITH o AS (
+  SELECT topic, "partition", "offset", count(*) AS n, min("timestamp") AS a, max("timestamp") AS b
+  FROM reading_log GROUP BY 1, 2, 3
+), g AS (
+  SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS g FROM o
+), r AS (
+  SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records,
+         CAST(sum(n) - count(*) AS BIGINT) AS copies, min(a) AS first_time, max(b) AS last_time
+  FROM g GROUP BY topic, "partition", g
+)
+SELECT topic, "partition", first_offset, last_offset, records, copies,
+       first_offset - lag(last_offset) OVER (PARTITION BY topic, "partition" ORDER BY first_offset) - 1 AS missing_before,
+       first_time, last_time
+FROM r
+"""

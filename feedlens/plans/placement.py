@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import aggregates as A
 from feedlens.operators import partitioning as D
 from feedlens.plans.common import ARRIVAL, arrival_bounds, readings
+from feedlens.session import default_blocks
 
 ID = ["topic", "partition", "offset"]
 
@@ -25,14 +26,15 @@ def rebalance(spark: SparkSession, tables: str) -> DataFrame:
     return D.round_robin(r, 8, ARRIVAL, bounds=arrival_bounds(spark, tables)).select(*ID, "part")
 
 
-def rebalance_random(spark: SparkSession, tables: str) -> DataFrame:
-    """Readings spread at random over 8 partitions."""
-    return D.at_random(readings(spark, tables, extra=()).select(*ID), 8).select(*ID, "part")
-
-
 def rescale(spark: SparkSession, tables: str, n: int = 2) -> DataFrame:
-    """Readings rescaled to ``n`` partitions (2 by default)."""
-    return D.rescale(readings(spark, tables, extra=()).select(*ID), n).select(*ID, "part")
+    """Readings rescaled to ``n`` partitions (2 by default).
+
+    The readings are spread over the session's shuffle partitions first, so the work
+    of decoding them doesn't shrink with ``n``.
+    """
+    wide = default_blocks(spark)
+    r = readings(spark, tables, extra=()).select(*ID).repartition(wide)
+    return D.rescale(r, n, partitions=wide).select(*ID, "part")
 
 
 def gather(spark: SparkSession, tables: str) -> DataFrame:

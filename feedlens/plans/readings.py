@@ -17,7 +17,7 @@ from feedlens.operators import aggregates as A
 from feedlens.operators.decode import (
     RECORD_ID, decode_record_values, decode_rejects as _rejects, distinct_records,
 )
-from feedlens.operators.routing import connect, tag_outputs, union_all as _union, widen
+from feedlens.operators.routing import tag_outputs, widen, write_tagged
 from feedlens.plans.common import READINGS_SQL, readings, records
 
 READING_COLUMNS = ["topic", "partition", "offset", "name", "age", "temp", "ct"]
@@ -211,12 +211,16 @@ def route_by_key_hash(spark: SparkSession, tables: str) -> DataFrame:
                        route_partition(key, null_value, 8).alias("p8"))
 
 
+def write_side_outputs(spark: SparkSession, tables: str, path: str) -> None:
+    """Write the main and the tagged readings to folders of their own below ``path``."""
+    write_tagged(side_outputs(spark, tables), path, mode="error")
+
+
 def union_all(spark: SparkSession, tables: str) -> DataFrame:
     """Readings of the plain and extended topics merged, duplicates kept."""
-    r = readings(spark, tables, extra=()).select("topic", "name", "age", "temp", "ct")
-    plain = r.filter(F.col("topic") == "temps").drop("topic")
-    extended = r.filter(F.col("topic") == "temps_ext").drop("topic")
-    return _union(plain, extended)
+    # Both topics lie in one log, so one pass over it is the union.
+    r = readings(spark, tables, extra=())
+    return r.filter(F.col("topic").isin("temps", "temps_ext")).select("name", "age", "temp", "ct")
 
 
 UNION_ALL_SQL = READINGS_SQL + """
@@ -229,25 +233,31 @@ SELECT name, age, temp, ct FROM readings WHERE topic = 'temps_ext'
 def connect_streams(spark: SparkSession, tables: str) -> DataFrame:
     """Plain readings as (name, temp, 'nothing') and extended ones as
     (name, -1, langage), merged without matching."""
-    r = readings(spark, tables, extra=("langage",))
-    plain = r.filter(F.col("topic") == "temps")
-    extended = r.filter(F.col("topic") == "temps_ext")
-    return connect(plain, extended, key="name", left_value="temp", right_value="langage")
+    # Both topics lie in one log, so each record takes its side's shape in one pass.
+    r = readings(spark, tables, extra=("langage",)).filter(F.col("topic").isin("temps", "temps_ext"))
+    plain = F.col("topic") == "temps"
+    return r.select("name", F.when(plain, F.col("temp")).otherwise(-1).alias("n"),
+                    F.when(plain, "nothing").otherwise(F.col("langage")).alias("s"))
 
 
 def observed_count(spark: SparkSession, tables: str) -> DataFrame:
-    """Records, valid readings and rejects, counted in one pass."""
+    """Records, valid readings and rejects, counted in one pass.
+
+    The same counts are published as the observed metrics ``observed_count``,
+    which query listeners get when the job ends.
+    """
     recs = records(spark, tables)
     decoded = distinct_records(decode_record_values(recs).select(*RECORD_ID, "reason"))
-    return decoded.agg(F.count(F.lit(1)).alias("records"),
-                       F.count_if(F.col("reason").isNull()).alias("valid"),
-                       F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+    counters = {"records": F.count(F.lit(1)), "valid": F.count_if(F.col("reason").isNull()),
+                "rejected": F.count_if(F.col("reason").isNotNull())}
+    counted = decoded.observe("observed_count", *[c.alias(k) for k, c in counters.items()])
+    return counted.agg(*[c.alias(k) for k, c in counters.items()])
 
 
 def console_preview(spark: SparkSession, tables: str) -> DataFrame:
     """Labelled rows for a console preview: each reading with its output label.
 
-    ``feedlens.sinks.console`` prints such rows while a job runs.
+    ``feedlens.sinks.outputs`` prints such rows while a job runs.
     """
     r = readings(spark, tables, extra=()).select(*READING_COLUMNS)
     return r.select(F.lit("readings").alias("label"), *READING_COLUMNS)

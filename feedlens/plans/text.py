@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import split_tokens
 from feedlens.operators.aggregates import word_counts
+from feedlens.sinks.outputs import write_csv
 from feedlens.tables import load
 
 # Rows generated per task when a word's running counts are spelled out.
@@ -76,9 +77,9 @@ SELECT word, unnest(generate_series(1, n)) AS count FROM c
 """
 
 
-def write_counts_csv(pairs: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write (word, count) pairs as headerless CSV files to a folder."""
-    pairs.write.mode(mode).option("header", "false").csv(path)
+def write_word_counts(spark: SparkSession, tables: str, path: str) -> None:
+    """Write every updated (word, count) pair as headerless CSV to a new folder."""
+    write_csv(word_count_to_csv(spark, tables), path, mode="error")
 
 
 def scan_text(spark: SparkSession, tables: str) -> DataFrame:

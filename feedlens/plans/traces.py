@@ -15,7 +15,7 @@ from feedlens.functions import json as J
 from feedlens.functions.hashing import record_key, route_partition
 from feedlens.operators.routing import ABNORMAL_TEMP, age_band, event_hour
 from feedlens.operators.running import MARKER, Running, first_occurrence_count, running
-from feedlens.operators.windows import HOUR_MS, early_results as _early, tumbling
+from feedlens.operators.windows import HOUR_MS, early_results as _early, tumbling, watermark_before
 from feedlens.operators import patterns as P
 from feedlens.plans.common import ARRIVAL, EVENT, READINGS_SQL, arrival_bounds, readings
 
@@ -184,6 +184,37 @@ SELECT age, window_start, window_start + 3600000, window_start + 3600000, max_te
 """
 
 
+def lateness_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """How many readings arrive how many minutes behind the watermark, and how
+    many would be dropped if so many minutes of lateness were allowed.
+
+    The watermark is the largest event time among earlier arrivals.
+    """
+    r = watermark_before(readings(spark, tables).select(*ARRIVAL, "ct"), ARRIVAL,
+                         bounds=arrival_bounds(spark, tables))
+    wide = [F.col(c).cast("decimal(38,0)").alias(c) for c in ("watermark", "ct")]
+    minutes = F.expr("greatest(coalesce(watermark - ct, 0), 0) + 59999").alias("late")
+    counts = (r.select(*wide).select(minutes).select(F.expr("late div 60000").alias("late_minutes"))
+              .groupBy("late_minutes").agg(F.count("*").alias("readings")))
+    out = running(counts, [], ["late_minutes"], [Running("dropped", "sum", F.col("readings"))],
+                  inclusive=False, descending=True)
+    return out.select("late_minutes", "readings", F.coalesce("dropped", F.lit(0)).alias("dropped"))
+
+
+LATENESS_PROFILE_SQL = READINGS_SQL + """
+, w AS (
+  SELECT ct, max(ct) OVER (ORDER BY "timestamp", topic, "partition", "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark FROM readings
+), m AS (
+  SELECT (greatest(coalesce(watermark::HUGEINT - ct, 0), 0) + 59999) // 60000 AS late_minutes FROM w
+), c AS (SELECT late_minutes, count(*) AS readings FROM m GROUP BY 1)
+SELECT CAST(late_minutes AS BIGINT) AS late_minutes, readings,
+       CAST(coalesce(sum(readings) OVER (ORDER BY late_minutes DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+            AS BIGINT) AS dropped
+FROM c
+"""
+
+
 def match_consecutive(spark: SparkSession, tables: str) -> DataFrame:
     """Runs of two or more adjacent readings whose name starts with a, b or c,
     followed by any next reading, all within three minutes, in event order."""

@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 class KeyValueClient(Protocol):
     """What a store client offers the writers."""
 
-    def upsert(self, items: list[tuple[str, str]], version: int, part: int) -> None: ...
+    def upsert(self, items: list[tuple[str, str, list]], version: int, part: int) -> None:
+        """Write (key, value, order) items. A value gives way to one of the same
+        or a higher order; of equal orders the later version wins."""
 
     def add_members(self, hash_name: str, fields: list[str], version: int, part: int) -> None: ...
 
@@ -48,8 +50,8 @@ class DirectoryStore:
                 fh.write(json.dumps(line, ensure_ascii=False) + "\n")
         os.replace(tmp, os.path.join(self.root, name))
 
-    def upsert(self, items: list[tuple[str, str]], version: int, part: int) -> None:
-        self._write(f"kv-v{version:012d}-p{part:06d}.jsonl", ({"k": k, "v": v} for k, v in items))
+    def upsert(self, items: list[tuple[str, str, list]], version: int, part: int) -> None:
+        self._write(f"kv-v{version:012d}-p{part:06d}.jsonl", ({"k": k, "v": v, "o": o} for k, v, o in items))
 
     def add_members(self, hash_name: str, fields: list[str], version: int, part: int) -> None:
         self._write(f"hash-v{version:012d}-p{part:06d}.jsonl",
@@ -68,11 +70,13 @@ class DirectoryStore:
                         yield json.loads(line)
 
     def read(self) -> dict[str, str]:
-        """Current content: key -> value, later versions winning."""
-        out: dict[str, str] = {}
+        """Current content: key -> value, the highest order winning, then the
+        later version."""
+        out: dict[str, tuple[list, str]] = {}
         for row in self._lines("kv-"):
-            out[row["k"]] = row["v"]
-        return out
+            if row["k"] not in out or row["o"] >= out[row["k"]][0]:
+                out[row["k"]] = row["o"], row["v"]
+        return {k: v for k, (_, v) in out.items()}
 
     def members(self, hash_name: str) -> set[str]:
         """Current fields of one hash."""
@@ -85,16 +89,18 @@ def directory_store(root: str) -> Callable[[], DirectoryStore]:
 
 
 def upsert_values(df: DataFrame, key: str, value: str, factory: Callable[[], KeyValueClient],
-                  version: int = 0) -> None:
-    """Upsert ``(key, value)`` rows in bulk, one client per partition.
+                  version: int = 0, order: list[str] | None = None) -> None:
+    """Upsert ``(key, value)`` rows in bulk, one client per partition. The columns
+    ``order`` say which value of a key is to win, whenever they are written.
 
     Within the frame a key must occur once (reduce first, e.g. with
     ``max_by``), so the order of writes inside a version does not matter.
     """
-    pairs = df.select(F.col(key).cast("string").alias("k"), F.col(value).cast("string").alias("v"))
+    pairs = df.select(F.col(key).cast("string").alias("k"), F.col(value).cast("string").alias("v"),
+                      *[F.col(c).alias(f"o{i}") for i, c in enumerate(order or [])])
 
     def write(rows):
-        items = [(r.k, r.v) for r in rows]
+        items = [(r[0], r[1], list(r[2:])) for r in rows]
         if items:
             client = factory()
             try:
@@ -123,13 +129,16 @@ def add_to_hash(df: DataFrame, hash_name: str, field: str, factory: Callable[[],
 
 
 def index_documents(df: DataFrame, doc_id: str, factory: Callable[[], KeyValueClient],
-                    version: int = 0, fields: list[str] | None = None) -> None:
+                    version: int = 0, fields: list[str] | None = None,
+                    order: list[str] | None = None) -> None:
     """Bulk upsert documents into a search index under ``doc_id``.
 
     The document body is the JSON of ``fields`` (all other columns by
-    default); an existing document with the same id is replaced.
+    default); an existing document with the same id is replaced, unless ``order``
+    says that it is the later one (see ``upsert_values``).
     """
     fields = fields or [c for c in df.columns if c != doc_id]
     docs = df.select(F.col(doc_id).alias("_id"),
-                     F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("_doc"))
-    upsert_values(docs, "_id", "_doc", factory, version)
+                     F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("_doc"),
+                     *(order or []))
+    upsert_values(docs, "_id", "_doc", factory, version, order)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,19 +30,39 @@ from feedlens.streaming.state import (
     closed_episode_stream, count_triggered_stream, count_window_stream,
 )
 
-# How long a redelivered copy may trail its original, by broker time.
-REDELIVERY_DELAY = "36 hours"
 ARRIVAL = ["timestamp", "topic", "partition", "offset"]
 
 
-def distinct_record_stream(records: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Drop redelivered copies across micro-batches.
+def distinct_record_stream(records: DataFrame) -> DataFrame:
+    """Drop redelivered copies across micro-batches, however late they come.
 
-    State per record identity is kept until the broker-time watermark passes
-    it by ``delay``; a copy arriving later than that is behind the watermark
-    and dropped as late, which is right for a copy.
+    A record is known by topic, partition and offset alone, so files may arrive in
+    any order. The state store keeps one identity for each record; jobs that
+    write batches themselves use ``new_records``, which keeps no such state.
     """
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
+    return records.dropDuplicates(RECORD_ID)
+
+
+def new_records(batch: DataFrame, identities: str, batch_id: int) -> DataFrame:
+    """The distinct records of a micro-batch that no earlier one has brought.
+
+    Identities of all batches are kept in the folder ``identities``. A batch is
+    compared only with those in the offset ranges that it touches, one range for
+    each topic partition, which the stored files' statistics narrow down.
+    """
+    distinct = batch.dropDuplicates(RECORD_ID)
+    earlier = _earlier_batches(batch.sparkSession, identities, batch_id)
+    if earlier is not None:
+        ranges = distinct.groupBy("topic", "partition").agg(
+            F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+        touched = F.lit(False)
+        for r in ranges:
+            touched |= ((F.col("topic") == r.topic) & (F.col("partition") == r.partition)
+                        & F.col("offset").between(r.low, r.high))
+        distinct = distinct.join(earlier.filter(touched).select(*RECORD_ID), RECORD_ID, "left_anti")
+    distinct = distinct.select(*batch.columns).persist()
+    write_batch(distinct.select(*RECORD_ID), identities, batch_id)
+    return distinct
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, fn=None, output_mode: str = "append",
@@ -69,22 +88,23 @@ def ingest_readings(records: DataFrame, table: str, rejects: str, checkpoint: st
     Progress is checkpointed every ``trigger_ms`` (5 s by default). Each
     micro-batch is written to its own ``batch=<id>`` folder, replaced on
     replay, so the table read back holds every distinct record exactly once.
-    The distinct, valid and rejected record counts of each micro-batch are
-    published as observed metrics named ``ingest_counts`` in the query
-    progress, gathered while the batch is processed.
+    The counts of records read, valid and rejected, redelivered copies included,
+    are published for each micro-batch as observed metrics named
+    ``ingest_counts`` in the query progress.
     """
-    distinct = distinct_record_stream(records)
-    decoded = decode_record_values(distinct).observe(
+    decoded = decode_record_values(records).observe(
         INGEST_METRICS, F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("reason").isNull()).alias("valid"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(read: DataFrame, batch_id: int) -> None:
+        read.persist()
+        batch = new_records(read, f"{checkpoint.rstrip('/')}/identities", batch_id)
         write_batch(batch.filter(F.col("reason").isNull()).select(*READING_COLUMNS), table, batch_id)
         write_batch(batch.filter(F.col("reason").isNotNull()).select(
             *RECORD_ID, "reason", F.col("value").cast("string").alias("value")), rejects, batch_id)
         batch.unpersist()
+        read.unpersist()
 
     return _start(decoded, "ingest_readings", checkpoint, write,
                   trigger_ms=trigger_ms, available_now=available_now)
@@ -113,8 +133,9 @@ def track_offsets(records: DataFrame, factory: Callable, checkpoint: str,
 
 def register_visitors(records: DataFrame, factory: Callable, checkpoint: str,
                       hash_name: str = "PersonName", available_now: bool = False) -> StreamingQuery:
-    """Add every decoded visitor name to one hash of a key-value store."""
-    readings = decode_readings(distinct_record_stream(records), extra=())
+    """Add every decoded visitor name to one hash of a key-value store. A copy of
+    a record adds a name that is there already, so copies aren't looked for."""
+    readings = decode_readings(records, extra=(), distinct=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         add_to_hash(batch, hash_name, "name", factory, version=batch_id)
@@ -124,15 +145,22 @@ def register_visitors(records: DataFrame, factory: Callable, checkpoint: str,
 
 def index_readings(records: DataFrame, factory: Callable, checkpoint: str,
                    available_now: bool = False) -> StreamingQuery:
-    """Index each reading under name + event time; later readings overwrite."""
-    readings = decode_readings(distinct_record_stream(records))
+    """Index each reading under name + event time.
+
+    A document carries its reading's place in arrival order and gives way only to a
+    later one, in whichever micro-batch either comes.
+    """
+    readings = decode_readings(records, distinct=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         docs = (batch.withColumn("doc_id", F.concat("name", F.col("ct").cast("string")))
                 .groupBy("doc_id")
-                .agg(F.max_by(F.struct("name", "age", "temp", "ct"), F.struct(*ARRIVAL)).alias("d"))
-                .select("doc_id", "d.*"))
-        index_documents(docs, "doc_id", factory, version=batch_id)
+                .agg(F.max_by(F.struct("name", "age", "temp", "ct"), F.struct(*ARRIVAL)).alias("d"),
+                     F.max(F.struct(*ARRIVAL)).alias("at"))
+                .select("doc_id", "d.*", F.unix_micros("at.timestamp").alias("micros"), "at.topic",
+                        "at.partition", "at.offset"))
+        index_documents(docs, "doc_id", factory, version=batch_id, fields=["name", "age", "temp", "ct"],
+                        order=["micros", "topic", "partition", "offset"])
 
     return _start(readings, "index_readings", checkpoint, write, available_now=available_now)
 
@@ -155,17 +183,32 @@ def wage_window_stream(lines: DataFrame, window: str = "10 seconds",
                     F.unix_millis(F.col("window.end")).alias("end")))
 
 
+def _with_watermark(df: DataFrame, lateness: str | None) -> DataFrame:
+    """Event time as ``ts``; with a ``lateness``, rows further behind are dropped
+    and finished windows leave the state."""
+    df = df.withColumn("ts", F.timestamp_millis("ct"))
+    return df.withWatermark("ts", lateness) if lateness else df
+
+
+def _distinct_readings(records: DataFrame, lateness: str | None) -> DataFrame:
+    """Readings with their event time. Copies share it, so with a watermark the
+    identities of closed windows leave the state as well."""
+    readings = _with_watermark(decode_readings(records, extra=(), distinct=False), lateness)
+    return readings.dropDuplicatesWithinWatermark(RECORD_ID) if lateness else readings.dropDuplicates(RECORD_ID)
+
+
 def wage_session_stream(lines: DataFrame, gap_ms: int = 60_000,
-                        lateness: str = "0 seconds") -> DataFrame:
+                        lateness: str | None = None) -> DataFrame:
     """Salary sums per country over event-time sessions of a wage stream.
 
     A gap of exactly ``gap_ms`` keeps a session open, so the session window
-    gap is one millisecond longer; sessions are emitted once the watermark
-    passes their end (append mode).
+    gap is one millisecond longer. By default every row counts however late, and
+    the stream needs complete output mode. With a ``lateness``, a session is
+    emitted once, when the watermark passes its end (append mode), and later
+    rows are dropped.
     """
     parsed = decode_wage_lines(lines).filter(F.col("reason").isNull())
-    return (parsed.withColumn("ts", F.timestamp_millis("ct"))
-            .withWatermark("ts", lateness)
+    return (_with_watermark(parsed, lateness)
             .groupBy("country", F.session_window("ts", f"{gap_ms + 1} milliseconds"))
             .agg(F.min("ct").alias("session_start"),
                  (F.max("ct") + F.lit(gap_ms)).alias("session_end"),
@@ -211,22 +254,19 @@ def run_wage_windows(lines: DataFrame, table: str, rejects: str, checkpoint: str
     ]
 
 
-def classify_window_stream(records: DataFrame, rules: DataFrame, lateness: str = "36 hours",
+def classify_window_stream(records: DataFrame, rules: DataFrame, lateness: str | None = None,
                            size: str = "10 minutes", slide: str = "1 minute") -> DataFrame:
     """Per temperature class and sliding event-time window: count, top and
     truncated mean temperature, over a record stream.
 
     The rules are read once, flattened into disjoint intervals and replicated
     to every task (a stream-static broadcast join); readings without a class
-    are left out. One event-time watermark, trailing by ``lateness``, serves
-    both the removal of redelivered copies (which share their event time) and
-    the closing of windows.
+    are left out. Every reading counts however late (update mode), unless a
+    ``lateness`` bounds the state: then an event-time watermark closes windows and
+    drops what comes after.
     """
     from feedlens.operators.lookups import classify_by_range
-    readings = (decode_readings(records, extra=(), distinct=False)
-                .withColumn("ts", F.timestamp_millis("ct"))
-                .withWatermark("ts", lateness)
-                .dropDuplicatesWithinWatermark(RECORD_ID))
+    readings = _distinct_readings(records, lateness)
     classified = classify_by_range(readings, rules).filter(F.col("classify").isNotNull())
     return (classified
             .groupBy("classify", F.window("ts", size, slide))
@@ -257,18 +297,16 @@ def class_triggered_windows(records: DataFrame, rules: DataFrame, n: int = 10,
 
 def early_window_max(records: DataFrame, checkpoint: str, sink: Callable,
                      interval: str = "10 seconds", window: str = "1 hour",
-                     lateness: str = "36 hours") -> StreamingQuery:
+                     lateness: str | None = None) -> StreamingQuery:
     """Top temperature per age and event-time window, reported early.
 
     Every ``interval`` of wall-clock time the query emits the windows whose
-    maximum changed (update mode); once the event-time watermark passes a
-    window's end its state is dropped and its last report is final. ``sink``
-    receives each micro-batch and its id.
+    maximum changed (update mode). Every reading counts however late, unless a
+    ``lateness`` is given: then a window's state is dropped once the event-time
+    watermark passes its end, and its last report is final. ``sink`` receives
+    each micro-batch and its id.
     """
-    readings = (decode_readings(records, extra=(), distinct=False)
-                .withColumn("ts", F.timestamp_millis("ct"))
-                .withWatermark("ts", lateness)
-                .dropDuplicatesWithinWatermark(RECORD_ID))
+    readings = _distinct_readings(records, lateness)
     tops = (readings.groupBy("age", F.window("ts", window)).agg(F.max("temp").alias("max_temp"))
             .select("age", F.unix_millis(F.col("window.start")).alias("window_start"),
                     F.unix_millis(F.col("window.end")).alias("window_end"), "max_temp"))
@@ -295,19 +333,17 @@ def run_device_report(feed: DataFrame, owners: DataFrame, table: str, checkpoint
 
 
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by micro-batches before ``batch_id``, or None before any."""
-    try:
-        return spark.read.parquet(path).filter(F.col("batch") < batch_id)
-    except AnalysisException:
-        return None
+    """Rows written by micro-batches before ``batch_id``; None for the first one.
+
+    Each batch writes its folder, so for a later batch a missing one is an error.
+    """
+    return spark.read.parquet(path).filter(F.col("batch") < batch_id) if batch_id else None
 
 
 def _previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The state snapshot written by the micro-batch before ``batch_id``."""
-    try:
-        return spark.read.parquet(f"{path}/batch={batch_id - 1}")
-    except AnalysisException:
-        return None
+    """The state snapshot written by the micro-batch before ``batch_id``; None for
+    the first one. If it is missing, totals can't go on from it, and reading fails."""
+    return spark.read.parquet(f"{path}/batch={batch_id - 1}") if batch_id else None
 
 
 def _carry_running(spark: SparkSession, rows: DataFrame, keys: list[str], aggs: list[Running],
@@ -329,9 +365,7 @@ def _carry_running(spark: SparkSession, rows: DataFrame, keys: list[str], aggs:
                         else F.greatest(before, F.col(a.name)) if a.kind == "max"
                         else F.least(before, F.col(a.name)))
             traced = traced.withColumn(a.name, combined).drop(f"_prev_{a.name}")
-    last = (traced.groupBy(*keys).agg(F.max_by(F.struct(*[a.name for a in aggs]),
-                                                F.struct(*order)).alias("l"))
-            .select(*keys, *[F.col(f"l.{a.name}").alias(a.name) for a in aggs]))
+    last = _totals(traced, keys, [a.name for a in aggs], order)
     if prev is not None:
         carried = prev.select(*keys, *[F.col(f"_prev_{a.name}").alias(a.name) for a in aggs])
         last = last.unionByName(carried.join(last.select(*keys), keys, "left_anti"))
@@ -339,6 +373,12 @@ def _carry_running(spark: SparkSession, rows: DataFrame, keys: list[str], aggs:
     return traced
 
 
+def _totals(traced: DataFrame, keys: list[str], aggs: list[str], order: list[str]) -> DataFrame:
+    """The last running values of each key."""
+    last = F.max_by(F.struct(*aggs), F.struct(*order))
+    return traced.groupBy(*keys).agg(last.alias("l")).select(*keys, *[F.col(f"l.{a}").alias(a) for a in aggs])
+
+
 def run_screening(records: DataFrame, state: str, checkpoint: str, rejects: str,
                   visitors: Callable, traffic_index: Callable, abnormal_index: Callable,
                   threshold: int = ABNORMAL_TEMP, hash_name: str = "PersonName",
@@ -349,49 +389,82 @@ def run_screening(records: DataFrame, state: str, checkpoint: str, rejects: str,
     the visitor set, and index running traffic documents per age band
     (visits, distinct visitors, top temperature; id = band + visits) and
     abnormal documents per event hour (count and top temperature of readings
-    above ``threshold``; id = hour + count). Running totals and the set of
-    (band, name) pairs already seen carry over between batches in ``state``.
+    above ``threshold``; id = hour + count).
+
+    Documents follow arrival order. While batches come in that order, running
+    totals and the (band, name) pairs already seen carry over in ``state``. A batch
+    with a reading from before an earlier batch's last one changes what follows
+    that reading, so its documents are made anew from the stored readings.
     """
     spark = records.sparkSession
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(read: DataFrame, batch_id: int) -> None:
+        read.persist()
+        batch = new_records(read, f"{state}/identities", batch_id)
         write_batch(decode_rejects(batch), rejects, batch_id)
-        readings = decode_readings(batch).persist()
+        readings = decode_readings(batch, distinct=False).select(*ARRIVAL, "name", "age", "temp", "ct").persist()
         add_to_hash(readings, hash_name, "name", visitors, version=batch_id)
 
+        stored = _earlier_batches(spark, f"{state}/readings", batch_id)
+        write_batch(readings.sortWithinPartitions("timestamp"), f"{state}/readings", batch_id)
+        first = readings.agg(F.min("timestamp")).first()[0]
+        late = stored is not None and first is not None and not stored.filter(F.col("timestamp") >= first).isEmpty()
+        if late:
+            restate(stored.drop("batch").unionByName(readings), first, batch_id)
+        else:
+            carry_on(readings, batch_id)
+        readings.unpersist()
+        batch.unpersist()
+        read.unpersist()
+
+    def index(traffic: DataFrame, abnormal: DataFrame, batch_id: int) -> None:
+        docs = traffic.select(F.concat("age_range", F.col("pv").cast("string")).alias("doc_id"),
+                              "age_range", "pv", "uv", "max_temp")
+        index_documents(docs, "doc_id", traffic_index, version=batch_id)
+        index_documents(abnormal.select(F.concat("hour", F.col("sum").cast("string")).alias("doc_id"),
+                                        "hour", "sum", "max_temp"),
+                        "doc_id", abnormal_index, version=batch_id)
+
+    traffic_values = [Running("pv", "sum", (F.lit(1) - F.col(MARKER)).cast("bigint")),
+                      Running("uv", "sum", F.col(MARKER).cast("bigint")),
+                      Running("max_temp", "max", F.col("temp"))]
+    abnormal_values = [Running("sum", "count", F.lit(True)), Running("max_temp", "max", F.col("temp"))]
+
+    def with_firsts(readings: DataFrame, seen: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """Readings by age band with a marker at each visitor's first one there,
+        and those first ones."""
         banded = readings.withColumn("age_range", age_band(F.col("age")))
         firsts = (banded.groupBy("age_range", "name").agg(F.min(F.struct(*ARRIVAL)).alias("f"))
                   .select("age_range", "name", *[F.col(f"f.{c}").alias(c) for c in ARRIVAL]))
-        seen = _earlier_batches(spark, f"{state}/seen", batch_id)
         if seen is not None:
             firsts = firsts.join(seen.select("age_range", "name"), ["age_range", "name"], "left_anti")
-        write_batch(firsts.select("age_range", "name"), f"{state}/seen", batch_id)
         markers = firsts.select(*ARRIVAL, "age_range", F.lit(None).cast("string").alias("name"),
                                 F.lit(None).cast("int").alias("temp"), F.lit(1).alias(MARKER))
         data = banded.select(*ARRIVAL, "age_range", "name", "temp", F.lit(0).alias(MARKER))
-        merged = data.unionByName(markers).withColumn("_rank", -F.col(MARKER))
-        traffic = _carry_running(spark, merged, ["age_range"],
-                                 [Running("pv", "sum", (F.lit(1) - F.col(MARKER)).cast("bigint")),
-                                  Running("uv", "sum", F.col(MARKER).cast("bigint")),
-                                  Running("max_temp", "max", F.col("temp"))],
-                                 f"{state}/traffic", batch_id, [*ARRIVAL, "_rank"])
-        docs = (traffic.filter(F.col(MARKER) == 0)
-                .select(F.concat("age_range", F.col("pv").cast("string")).alias("doc_id"),
-                        "age_range", "pv", "uv", "max_temp"))
-        index_documents(docs, "doc_id", traffic_index, version=batch_id)
+        return data.unionByName(markers).withColumn("_rank", -F.col(MARKER)), firsts
 
-        hot = (readings.filter(F.col("temp") > threshold)
-               .withColumn("hour", format_epoch_ms(F.col("ct"), HOUR)))
-        abnormal = _carry_running(spark, hot, ["hour"],
-                                  [Running("sum", "count", F.lit(True)),
-                                   Running("max_temp", "max", F.col("temp"))],
-                                  f"{state}/abnormal", batch_id, ARRIVAL)
-        index_documents(abnormal.select(F.concat("hour", F.col("sum").cast("string")).alias("doc_id"),
-                                        "hour", "sum", "max_temp"),
-                        "doc_id", abnormal_index, version=batch_id)
-        readings.unpersist()
-        batch.unpersist()
+    def hot(readings: DataFrame) -> DataFrame:
+        return readings.filter(F.col("temp") > threshold).withColumn("hour", format_epoch_ms(F.col("ct"), HOUR))
 
-    return _start(distinct_record_stream(records), "screening", checkpoint, write,
-                  available_now=available_now)
+    def carry_on(readings: DataFrame, batch_id: int) -> None:
+        merged, firsts = with_firsts(readings, _earlier_batches(spark, f"{state}/seen", batch_id))
+        write_batch(firsts.select("age_range", "name"), f"{state}/seen", batch_id)
+        traffic = _carry_running(spark, merged, ["age_range"], traffic_values, f"{state}/traffic", batch_id,
+                                 [*ARRIVAL, "_rank"])
+        abnormal = _carry_running(spark, hot(readings), ["hour"], abnormal_values, f"{state}/abnormal", batch_id, ARRIVAL)
+        index(traffic.filter(F.col(MARKER) == 0), abnormal, batch_id)
+
+    def restate(readings: DataFrame, since, batch_id: int) -> None:
+        seen = _earlier_batches(spark, f"{state}/seen", batch_id)
+        merged, firsts = with_firsts(readings, None)
+        new = firsts.select("age_range", "name").join(seen, ["age_range", "name"], "left_anti")
+        write_batch(new, f"{state}/seen", batch_id)
+        traffic = running(merged, ["age_range"], [*ARRIVAL, "_rank"], traffic_values)
+        abnormal = running(hot(readings), ["hour"], ARRIVAL, abnormal_values)
+        write_batch(_totals(traffic, ["age_range"], ["pv", "uv", "max_temp"], [*ARRIVAL, "_rank"]),
+                    f"{state}/traffic", batch_id)
+        write_batch(_totals(abnormal, ["hour"], ["sum", "max_temp"], ARRIVAL), f"{state}/abnormal", batch_id)
+        changed = F.col("timestamp") >= F.lit(since)
+        index(traffic.filter((F.col(MARKER) == 0) & changed), abnormal.filter(changed), batch_id)
+
+    return _start(records, "screening", checkpoint, write, available_now=available_now)

@@ -6,6 +6,7 @@ always an argument, so the same jobs run over any copy of the tables.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 # Tables the jobs read: raw message records, text feeds and dimension files.
@@ -25,21 +26,22 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Redistribute an input that scans into fewer tasks than the cluster has
-    cores (a small or unsplittable file), so per-row parsing runs in parallel.
+    """Redistribute an input that would leave most cores idle (a small or
+    unsplittable file), so per-row parsing runs in parallel.
 
-    Large inputs already scan into many splits and pass through unchanged.
+    Other inputs pass through: moving them costs more than the idle cores. So do
+    all inputs of sessions that don't tell their partitions (Spark Connect).
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         scanned = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD handle (Spark Connect) keep the scan as is
+    except PySparkNotImplementedError:
         return df
-    return df.repartition(cores) if scanned < cores else df
+    return df.repartition(cores) if 2 * scanned <= cores else df
 
 
 def load_stream(spark: SparkSession, folder: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_bytes_per_trigger: str | None = None) -> DataFrame:
     """Read one stored table as a stream of its files (replay of a feed).
 
     A table stored as a folder of files streams that folder; a table stored
@@ -49,8 +51,8 @@ def load_stream(spark: SparkSession, folder: str, name: str,
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

@@ -34,7 +34,7 @@ def test_dimension_lookups_are_broadcast(spark):
     folder = tables("sf0.001")
     assert "BroadcastHashJoin" in plan(staff.employee_department_enrich(spark, folder))
     assert "BroadcastHashJoin" in plan(classify.file_lookup_enrich(spark, folder))
-    assert "BroadcastNestedLoopJoin" in plan(classify.range_classify(spark, folder))
+    assert "NestedLoopJoin" not in plan(classify.range_classify(spark, folder))
 
 
 def test_scan_reads_only_needed_columns(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedlens.plans import classify, devices, readings, staff, text, traces, wages
+from feedlens.plans import classify, devices, ingest, readings, staff, text, traces, wages
 from tests.conftest import duck, normalise, tables
 
 CASES = [
@@ -33,6 +33,8 @@ CASES = [
     (traces.screening_dashboard, traces.SCREENING_DASHBOARD_SQL),
     (traces.reading_document_index, traces.READING_DOCUMENT_INDEX_SQL),
     (traces.tumbling_max, traces.TUMBLING_MAX_SQL),
+    (traces.lateness_profile, traces.LATENESS_PROFILE_SQL),
+    (ingest.topic_gap_audit, ingest.TOPIC_GAP_AUDIT_SQL),
     (traces.match_consecutive, traces.MATCH_CONSECUTIVE_SQL),
     (traces.match_repeated, traces.MATCH_REPEATED_SQL),
     (wages.decode_wage_lines, wages.DECODE_WAGE_LINES_SQL),
