@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.operators.running import Running, running
+from feedlens.operators.running import Running, order_bounds, running
+from feedlens.session import checkpoint_dir
 
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
@@ -80,19 +81,22 @@ def sessions(df: DataFrame, keys: list[str], gap_ms: int, value: str, ct: str =
 
     One row per session: ``session_start`` (first ``ct``), ``session_end``
     (last ``ct`` plus the gap), the sum of ``value`` and the row count. Rows
-    are first combined per (key, ct); session starts are then found with
-    running aggregates per key, so a dominant key is spread over many tasks.
+    are first combined per (key, ct) and stored once in the checkpoint folder;
+    session starts are then found with running aggregates per key, so a dominant
+    key is spread over many tasks.
     """
-    points = df.groupBy(*keys, ct).agg(F.sum(value).alias("_s"), F.count(F.lit(1)).alias("_n"))
+    checkpoint_dir(df.sparkSession)
+    points = df.groupBy(*keys, ct).agg(F.sum(value).alias("_s"), F.count(F.lit(1)).alias("_n")).checkpoint()
+    bounds = order_bounds(points, ct)
     prev = running(points, keys, [ct], [Running("_prev", "max", F.col(ct))],
-                   inclusive=False, blocks=blocks)
+                   inclusive=False, blocks=blocks, bounds=bounds)
     starts = prev.withColumn(
-        "_start", F.coalesce(F.col(ct) - F.col("_prev") > gap_ms, F.lit(True)))
+        "_start", F.col("_prev").isNull() | (F.col(ct) > later(F.col("_prev"), gap_ms)))
     numbered = running(starts, keys, [ct], [Running("_sid", "count", F.col("_start"))],
-                       blocks=blocks)
+                       blocks=blocks, bounds=bounds)
     return (numbered.groupBy(*keys, "_sid")
             .agg(F.min(ct).alias("session_start"),
-                 (F.max(ct) + F.lit(gap_ms)).alias("session_end"),
+                 later(F.max(ct), gap_ms).alias("session_end"),
                  F.sum("_s").alias(f"{value}_sum"), F.sum("_n").alias("rows"))
             .drop("_sid"))
 

@@ -8,7 +8,6 @@ rows the consumer-position job upserts into its key-value store.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,9 @@ from pyspark.sql import functions as F
 from feedlens.operators.aggregates import latest_offsets
 from feedlens.operators.running import Running, running
 from feedlens.session import checkpoint_dir
+from feedlens.sinks.stores import TableStore
 from feedlens.sources.topics import record_log
-from feedlens.streaming.jobs import ingest_readings
+from feedlens.streaming.jobs import ingest_readings, run_screening
 from feedlens.plans.common import records
 
 # Stored bytes the replay admits per micro-batch.
@@ -31,7 +31,7 @@ def resumable_ingest(spark: SparkSession, tables: str) -> DataFrame:
     The run writes below the session's checkpoint folder, in a folder of its
     own; the result holds each distinct record of the log exactly once.
     """
-    run = os.path.join(checkpoint_dir(spark), f"ingest-{uuid.uuid4().hex}")
+    run = f"{checkpoint_dir(spark).rstrip('/')}/ingest-{uuid.uuid4().hex}"
     stream = record_log(spark, tables, streaming=True, max_bytes_per_trigger=BYTES_PER_BATCH)
     query = ingest_readings(stream, f"{run}/readings", f"{run}/rejects", f"{run}/checkpoint",
                             available_now=True)
@@ -39,6 +39,18 @@ def resumable_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{run}/readings").drop("batch")
 
 
+def screening_abnormal_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The abnormal index as the screening job leaves it after all stored records:
+    one document per event hour and running count of its abnormal readings."""
+    run = f"{checkpoint_dir(spark).rstrip('/')}/screening-{uuid.uuid4().hex}"
+    stores = [TableStore(f"{run}/{name}") for name in ("visitors", "traffic", "abnormal")]
+    stream = record_log(spark, tables, streaming=True, max_bytes_per_trigger=BYTES_PER_BATCH)
+    run_screening(stream, f"{run}/state", f"{run}/checkpoint", f"{run}/rejects", *stores,
+                  available_now=True).awaitTermination()
+    document = F.from_json("v", "hour string, sum bigint, max_temp int")
+    return stores[-1].values(spark).select(F.col("k").alias("doc_id"), document.alias("d")).select("doc_id", "d.*")
+
+
 def offset_tracking(spark: SparkSession, tables: str) -> DataFrame:
     """Per topic partition: the store key (topic followed by partition), the
     last offset read and the wall-clock time of the write."""

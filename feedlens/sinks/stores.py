@@ -5,7 +5,8 @@ partition, in bulk. Every write is an upsert under a deterministic key, so
 re-running a batch (after a task or executor failure, or a streaming replay)
 leaves the store as it was.
 
-``DirectoryStore`` is a file-backed client: each bulk write becomes one
+``TableStore`` keeps a store as Parquet on a shared file system and suits clusters.
+``DirectoryStore`` is a file-backed client for a single machine: each bulk write becomes one
 JSON-lines file named by its write version and partition, written under a
 temporary name and renamed into place, so a retried write replaces its own
 file. Readers merge the files in version order, later versions winning.
@@ -20,9 +21,11 @@ from collections.abc import Callable, Iterable
 from typing import Protocol
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.sinks.outputs import write_batch
+
 
 class KeyValueClient(Protocol):
     """What a store client offers the writers."""
@@ -88,7 +91,27 @@ def directory_store(root: str) -> Callable[[], DirectoryStore]:
     return lambda: DirectoryStore(root)
 
 
-def upsert_values(df: DataFrame, key: str, value: str, factory: Callable[[], KeyValueClient],
+class TableStore:
+    """A store kept as Parquet folders, one for each write version, on a file
+    system that all executors share. Spark itself writes and reads it."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def values(self, spark: SparkSession) -> DataFrame:
+        """Current content, ``k`` and ``v``: the highest order wins, then the
+        later version."""
+        rows = spark.read.parquet(f"{self.path}/values")
+        order = sorted((c for c in rows.columns if c.startswith("o")), key=lambda c: int(c[1:]))
+        return rows.groupBy("k").agg(F.max_by("v", F.struct(*order, "batch")).alias("v"))
+
+    def members(self, spark: SparkSession, hash_name: str) -> DataFrame:
+        """Current fields ``f`` of one hash."""
+        rows = spark.read.parquet(f"{self.path}/members")
+        return rows.filter(F.col("h") == hash_name).select("f").distinct()
+
+
+def upsert_values(df: DataFrame, key: str, value: str, factory: Callable[[], KeyValueClient] | TableStore,
                   version: int = 0, order: list[str] | None = None) -> None:
     """Upsert ``(key, value)`` rows in bulk, one client per partition. The columns
     ``order`` say which value of a key is to win, whenever they are written.
@@ -99,6 +122,10 @@ def upsert_values(df: DataFrame, key: str, value: str, factory: Callable[[], Key
     pairs = df.select(F.col(key).cast("string").alias("k"), F.col(value).cast("string").alias("v"),
                       *[F.col(c).alias(f"o{i}") for i, c in enumerate(order or [])])
 
+    if isinstance(factory, TableStore):
+        write_batch(pairs, f"{factory.path}/values", version)
+        return
+
     def write(rows):
         items = [(r[0], r[1], list(r[2:])) for r in rows]
         if items:
@@ -111,11 +138,15 @@ def upsert_values(df: DataFrame, key: str, value: str, factory: Callable[[], Key
     pairs.foreachPartition(write)
 
 
-def add_to_hash(df: DataFrame, hash_name: str, field: str, factory: Callable[[], KeyValueClient],
+def add_to_hash(df: DataFrame, hash_name: str, field: str, factory: Callable[[], KeyValueClient] | TableStore,
                 version: int = 0) -> None:
     """Add each distinct ``field`` value as a member of one hash (a set)."""
     fields = df.select(F.col(field).cast("string").alias("f")).distinct()
 
+    if isinstance(factory, TableStore):
+        write_batch(fields.withColumn("h", F.lit(hash_name)), f"{factory.path}/members", version)
+        return
+
     def write(rows):
         items = [r.f for r in rows]
         if items:
@@ -128,7 +159,7 @@ def add_to_hash(df: DataFrame, hash_name: str, field: str, factory: Callable[[],
     fields.foreachPartition(write)
 
 
-def index_documents(df: DataFrame, doc_id: str, factory: Callable[[], KeyValueClient],
+def index_documents(df: DataFrame, doc_id: str, factory: Callable[[], KeyValueClient] | TableStore,
                     version: int = 0, fields: list[str] | None = None,
                     order: list[str] | None = None) -> None:
     """Bulk upsert documents into a search index under ``doc_id``.

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators.lookups import classify_by_range, rule_intervals
+from feedlens.operators.partitioning import at_random
 from feedlens.plans import devices, placement, readings, text
 from tests.conftest import normalise, tables
 
@@ -38,6 +39,11 @@ def test_rescaled_parts(spark, n):
     assert len(rows) == readings.decode_readings(spark, tables(FOLDER)).count()
 
 
+def test_random_parts_are_even(spark):
+    sizes = Counter(r.part for r in at_random(spark.range(8000), 8).collect())
+    assert len(sizes) == 8 and max(sizes.values()) < 1.2 * min(sizes.values())
+
+
 def test_custom_and_single_parts(spark):
     assert all(r.part == r.temp % 4 for r in placement.partition_custom(spark, tables(FOLDER)).collect())
     assert {r.part for r in placement.gather(spark, tables(FOLDER)).collect()} == {0}

@@ -34,6 +34,8 @@ CASES = [
     (traces.reading_document_index, traces.READING_DOCUMENT_INDEX_SQL),
     (traces.tumbling_max, traces.TUMBLING_MAX_SQL),
     (traces.lateness_profile, traces.LATENESS_PROFILE_SQL),
+    (ingest.resumable_ingest, readings.DECODE_READINGS_SQL),
+    (ingest.screening_abnormal_stream, traces.ABNORMAL_DOCUMENTS_SQL),
     (ingest.topic_gap_audit, ingest.TOPIC_GAP_AUDIT_SQL),
     (traces.match_consecutive, traces.MATCH_CONSECUTIVE_SQL),
     (traces.match_repeated, traces.MATCH_REPEATED_SQL),

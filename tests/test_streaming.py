@@ -98,6 +98,20 @@ def test_wage_windows_stream_equals_batch(spark, work):
     assert normalise(got.collect()) == normalise(expected.collect())
 
 
+def test_wage_job_writes_windows_and_rejects(spark, work):
+    src, table, rejects = (os.path.join(work, n) for n in ("src", "windows", "rejects"))
+    chunked("wage_feed", "offset", 3, src)
+    for query in jobs.run_wage_windows(stream_of(spark, src, "wage_feed"), table, rejects, os.path.join(work, "ck"),
+                                       available_now=True, lateness="3650 days", output_mode="update"):
+        run(query)
+    last = (spark.read.parquet(table).groupBy("country", "begin")
+            .agg(F.max_by(F.struct("max_salary", "total_count", "end"), "batch").alias("r"))
+            .select("country", "r.max_salary", "r.total_count", "begin", "r.end"))
+    assert normalise(last.collect()) == normalise(wages.tumbling_max_count(spark, tables(SF)).collect())
+    bad = spark.read.parquet(rejects).drop("batch")
+    assert normalise(bad.collect()) == normalise(wages.wage_rejects(spark, tables(SF)).collect())
+
+
 def test_device_episodes_stream_equals_batch(spark, work):
     staging = os.path.join(work, "staging")
     src = os.path.join(work, "src")
