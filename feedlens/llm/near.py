@@ -90,7 +90,7 @@ def link_classes(classes: DataFrame, texts: DataFrame, percent: int) -> DataFram
     members = members.drop("members").join(weights, "node").withColumn("root", F.col("node")).checkpoint()
     sets = whole_sets(texts, weights).checkpoint()
 
-    links, star = None, 0
+    roots, star = None, 0
     while True:
         if star == 0:
             rank = F.struct((-F.col("weight")).alias("a"), F.col("node").alias("b"))
@@ -99,7 +99,9 @@ def link_classes(classes: DataFrame, texts: DataFrame, percent: int) -> DataFram
         centres = members.groupBy("bucket").agg(
             F.min_by(F.struct("node", "root"), rank).alias("centre"),
             F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-        pairs = (members.join(centres, "bucket").filter("root != centre.root")
+        # A bucket within one component has nothing left to find.
+        members = members.join(centres.drop("low", "high"), "bucket").checkpoint()
+        pairs = (members.filter("root != centre.root")
                  .select(F.least("node", "centre.node").alias("u"), F.greatest("node", "centre.node").alias("v"))
                  .distinct())
         new = confirm(pairs, sets, percent).checkpoint()
@@ -107,12 +109,13 @@ def link_classes(classes: DataFrame, texts: DataFrame, percent: int) -> DataFram
         if new.isEmpty():
             if star >= LEAST_STARS:
                 break
+            members = members.drop("centre")
             continue
-        links = new if links is None else links.union(new)
+        links = new if roots is None else roots.toDF("u", "v").union(new)
         roots = components(links)
-        members = (members.drop("root").join(roots.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left")
-                   .withColumn("root", F.coalesce("root", "node")).drop("n").checkpoint())
-    if links is None:
+        members = (members.drop("root", "centre").join(roots.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left")
+                   .withColumn("root", F.coalesce("root", "node")).drop("n"))
+    if roots is None:
         return classes.select("node", F.col("node").alias("root")).limit(0)
     return roots
 

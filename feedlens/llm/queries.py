@@ -42,6 +42,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return search.top_k(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
 
 
+# DuckDB reference: every query against every other vector.
+NEAREST_VECTORS_SQL = """
+WITH v AS (
+  SELECT vec_id, list_transform(embedding, lambda x: floor(64 * CAST(x AS DOUBLE))) AS v FROM embeddings
+  WHERE len(embedding) > 0 AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), s AS (
+  SELECT q.vec_id AS query_id, c.vec_id, CAST(list_dot_product(q.v, c.v) AS BIGINT) AS score
+  FROM v q JOIN v c ON q.vec_id % 20 = 0 AND c.vec_id <> q.vec_id
+), r AS (
+  SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
+         vec_id, score
+  FROM s
+)
+SELECT * FROM r WHERE rank <= 20
+"""
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return near.near_duplicates(load(spark, folder, "documents"), percent=85)

@@ -1,25 +1,27 @@
 """Remove passages that an earlier document holds, byte by byte.
 
 A byte goes if it lies in a string of WIDTH bytes that also starts in a document
-with a smaller id. Strings are compared as suffixes cut to a fixed length.
-
-*Sparse suffixes.* Neighbouring strings mostly share the least hash among the
-GRAM-byte pieces inside them, their anchor. They form a run, and the text under
-the run is one suffix: about one for every 14 bytes. Only runs whose anchor occurs
-in several documents go on. A run that an earlier document holds in full is a
-long match. At the ends of passages runs agree in part only; there, and only
-there, every string is a suffix of its own.
-
-*A logarithmic family of indexes.* Documents arrive in batches, in the order of
-their ids. Each batch gets a suffix array: its distinct suffixes in order, with
-the first document of each. The batch is merge-scanned against the levels that
-hold all earlier batches, and what is new becomes another level. Levels of equal
-size merge into one twice as large, so few levels have to be scanned, and a
-suffix is rewritten only as often as its level doubles.
+with a smaller id.
+
+*Runs.* Neighbouring strings mostly share the least hash among the GRAM-byte
+pieces inside them, their anchor. They form a run: about one for every 18 bytes.
+Only runs whose anchor occurs in several documents can match. A run that an
+earlier document holds in full is told by its hash. At the ends of passages runs
+agree in part only, and there every string has to be looked up.
+
+*A logarithmic family of suffix arrays* does that. The texts of such runs are dealt
+out by anchor, so equal strings meet in one task, in the order of their documents.
+Each new batch gets a suffix array: its strings, cut to WIDTH bytes and sorted by
+hash, with the first document of each. The array is merge-scanned against the
+levels that hold all earlier batches, and what is new becomes another level.
+Levels of about equal size merge into one twice as large, so few have to be
+scanned, and a string is moved only as often as its level doubles.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,13 +31,55 @@ from feedlens.llm.texts import byte_rows, each, map_texts, of_bytes, quoted, sli
 from feedlens.operators.lookups import bounded_broadcast
 from feedlens.session import checkpoint_dir
 
-WIDTH, GRAM = 50, 24
-BATCHES = 4
+WIDTH, GRAM = 50, 16
 
 # Most documents whose spans, or lists of runs, are sent to every task; more are
 # joined through a shuffle.
 BROADCAST_DOCS = 500_000
 
+# Bits in a sketch: 32 MB. It thins out what is shuffled and never decides: a key
+# that it lets through by mistake finds no partner later.
+SKETCH_BITS = 1 << 28
+CHUNK_WORDS = 512  # words of 64 bits in a row of the sketch
+
+# An anchor with more runs than this isn't dealt to one task. Its strings are
+# compared through an aggregation, which combines equal ones in every task first.
+HOT_RUNS = 5000
+
+
+def sketch(keys: DataFrame, key: str) -> DataFrame:
+    """A bit for each key, in at most SKETCH_BITS / 64 / CHUNK_WORDS rows of words."""
+    index = F.expr(f"shiftright(`{key}` & {SKETCH_BITS - 1}, 6)")
+    words = keys.groupBy(index.alias("index")).agg(F.expr(f"bit_or(shiftleft(1L, CAST(`{key}` & 63 AS INT)))").alias("bits"))
+    chunks = words.groupBy(F.expr(f"index div {CHUNK_WORDS}").alias("chunk")).agg(
+        F.collect_list(F.struct((F.col("index") % CHUNK_WORDS).alias("at"), "bits")).alias("set"))
+
+    def spread(batches):
+        for batch in batches:
+            size = batch.num_rows
+            dense, at = np.zeros((size, CHUNK_WORDS), np.int64), batch.column(1).flatten()
+            row = np.repeat(np.arange(size), batch.column(1).value_lengths().to_numpy())
+            dense[row, at.field("at").to_numpy()] = at.field("bits").to_numpy()
+            words = pa.ListArray.from_arrays(np.arange(0, dense.size + 1, CHUNK_WORDS, dtype=np.int32), dense.ravel())
+            yield pa.RecordBatch.from_arrays([batch.column(0), words], names=["chunk", "words"])
+
+    return chunks.mapInArrow(spread, "chunk bigint, words array<bigint>")
+
+
+def in_sketch(rows: DataFrame, key: str, bits: DataFrame) -> DataFrame:
+    """The rows whose key has its bit set: all that were sketched, and few others
+    while the sketch isn't full."""
+    word = f"shiftright(`{key}` & {SKETCH_BITS - 1}, 6)"
+    is_set = F.expr(f"shiftright(words[CAST({word} % {CHUNK_WORDS} AS INT)], CAST(`{key}` & 63 AS INT)) & 1 = 1")
+    return rows.join(F.broadcast(bits), (F.expr(f"{word} div {CHUNK_WORDS}") == F.col("chunk")) & is_set).drop("chunk", "words")
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared checkpoint folder, compressed, and read them back."""
+    path = f"{checkpoint_dir(rows.sparkSession).rstrip('/')}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
 def runs_of(data: np.ndarray) -> tuple[np.ndarray, ...]:
     """Start, number of strings, anchor and content hash of each run of the text."""
@@ -55,78 +99,110 @@ def runs_of(data: np.ndarray) -> tuple[np.ndarray, ...]:
             least[starts].view(np.int64), content.view(np.int64))
 
 
-def sparse_suffixes(docs: DataFrame) -> DataFrame:
-    """The runs whose anchor occurs in several documents: doc_id, start, strings,
-    anchor and content."""
+def shared_runs(docs: DataFrame) -> DataFrame:
+    """The runs whose anchor occurs in several documents, and few others: doc_id,
+    start, strings, anchor and content."""
     anchors = map_texts(docs, "text", "anchors array<bigint>", each(lambda t: (np.unique(runs_of(t)[2]),)), as_bytes=True)
     common = (anchors.select(F.explode("anchors").alias("anchor"))
-              .groupBy("anchor").agg(F.count("*").alias("docs")).filter("docs > 1").select("anchor"))
+              .groupBy("anchor").agg(F.count("*").alias("docs")).filter("docs > 1"))
     runs = map_texts(docs, "text", "start array<int>, strings array<int>, anchor array<bigint>, content array<bigint>",
                      each(runs_of), as_bytes=True)
     runs = runs.select("doc_id", F.inline(F.arrays_zip("start", "strings", "anchor", "content")))
-    return runs.join(common, "anchor")
+    return in_sketch(runs, "anchor", sketch(common, "anchor"))
+
 
+def held_in_full(rows: DataFrame) -> DataFrame:
+    """Those rows (doc_id, start, strings, content) whose content a document with a
+    smaller id has as well."""
+    repeated = (rows.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                .filter("first < last").drop("last").checkpoint())
+    near = in_sketch(rows, "content", sketch(repeated, "content"))
+    return near.join(repeated, "content").filter("first < doc_id").select("doc_id", "start", "strings")
 
-def all_strings(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every string of the given runs as a suffix of its own."""
-    wanted = runs.groupBy(F.col("doc_id").alias("of")).agg(
-        F.collect_list("start").alias("starts"), F.collect_list("strings").alias("counts"))
-    chosen = docs.join(bounded_broadcast(wanted, BROADCAST_DOCS), F.col("doc_id") == F.col("of"))
+
+def texts_of(docs: DataFrame, runs: DataFrame, single: bool) -> DataFrame:
+    """The text under each run, with its anchor; or, with ``single``, the content
+    hash of every string in the runs."""
+    wanted = runs.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start", "strings", "anchor")).alias("runs"))
+    chosen = docs.join(bounded_broadcast(wanted.checkpoint(), BROADCAST_DOCS), F.col("doc_id") == F.col("of"))
+    names = ["doc_id", "start", "strings", "content"] if single else ["doc_id", "start", "anchor", "run"]
 
     def cut(batches):
         for batch in batches:
             for part in slices(batch):
-                ids, starts, counts = (part.column(i).to_pylist() for i in range(3))
-                for doc, first, count, text in zip(ids, starts, counts, byte_rows(part.column(3))):
-                    count = np.array(count)
-                    at = np.repeat(np.array(first) - (np.cumsum(count) - count), count) + np.arange(count.sum())
-                    content = of_bytes(text).of(at, at + WIDTH)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), doc)), pa.array(at.astype(np.int32)),
-                         pa.array(np.ones(len(at), np.int32)), pa.array(content.view(np.int64))],
-                        names=["doc_id", "start", "strings", "content"])
+                for doc, runs, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), byte_rows(part.column(2))):
+                    start, count, anchor = (np.array([r[k] for r in runs]) for k in ("start", "strings", "anchor"))
+                    if single:
+                        at = np.repeat(start - (np.cumsum(count) - count), count) + np.arange(count.sum())
+                        made = [at.astype(np.int32), np.ones(len(at), np.int32), of_bytes(text).of(at, at + WIDTH).view(np.int64)]
+                    else:
+                        made = [start.astype(np.int32), anchor,
+                                [text[a:a + n - 1 + WIDTH].tobytes() for a, n in zip(start, count)]]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(made[0]), doc)), *map(pa.array, made)], names=names)
 
-    return chosen.select("doc_id", "starts", "counts", "text").mapInArrow(
-        cut, "doc_id bigint, start int, strings int, content bigint")
+    return chosen.select("doc_id", "runs", "text").mapInArrow(
+        cut, "doc_id bigint, start int, strings int, content bigint" if single else
+        "doc_id bigint, start int, anchor bigint, run binary")
 
 
 class IndexFamily:
-    """Levels of suffix arrays, each about twice as large as the next."""
+    """Levels of sorted arrays of strings, each about twice as large as the next."""
 
     def __init__(self):
-        self.levels: list[tuple[int, DataFrame]] = []
-
-    def add(self, batch: DataFrame) -> DataFrame:
-        """Index a batch; its ids must be above all earlier ones. Returns its
-        suffixes that a document with a smaller id holds."""
-        array = batch.groupBy("content").agg(F.min("doc_id").alias("first"))
-        for i, (_, level) in enumerate(self.levels):
-            array = array.join(level.withColumn(f"in_{i}", F.lit(True)), "content", "left")
-        known = F.coalesce(*[F.col(f"in_{i}") for i in range(len(self.levels))], F.lit(False))
-        array = array.select("content", "first", known.alias("known")).sortWithinPartitions("content").checkpoint()
-        found = batch.join(array, "content").filter(F.col("known") | (F.col("first") < F.col("doc_id")))
-
-        new = array.filter(~F.col("known")).select("content")
-        self.levels.append((new.count(), new))
-        while len(self.levels) > 1 and 2 * self.levels[-1][0] > self.levels[-2][0]:
-            (small, b), (large, a) = self.levels.pop(), self.levels.pop()
-            self.levels.append((small + large, a.union(b).repartition("content").sortWithinPartitions("content").checkpoint()))
-        return found.select("doc_id", "start", "strings")
-
-
-def held_earlier(suffixes: DataFrame, bounds: list[int]) -> DataFrame:
-    """Those suffixes (doc_id, start, strings, content) that also start in a
-    document with a smaller id; ``bounds`` are the ids at which batches begin."""
-    family, found = IndexFamily(), None
-    for low, high in zip([None, *bounds], [*bounds, None]):
-        batch = suffixes
-        if low is not None:
-            batch = batch.filter(F.col("doc_id") >= low)
-        if high is not None:
-            batch = batch.filter(F.col("doc_id") < high)
-        hits = family.add(batch)
-        found = hits if found is None else found.union(hits)
-    return found
+        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, strings: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """Index a batch of string hashes, whose documents ascend from batch to batch
+        and within it. Tells which of them an earlier document holds."""
+        array, place, back = np.unique(strings, return_index=True, return_inverse=True)
+        first, known = docs[place], np.zeros(len(array), bool)
+        for level, holders in self.levels:
+            at = np.minimum(np.searchsorted(level, array), len(level) - 1)
+            found = level[at] == array
+            first, known = np.where(found, holders[at], first), known | found
+        if not known.all():
+            self.levels.append((array[~known], first[~known]))
+        while len(self.levels) > 1 and 2 * len(self.levels[-1][0]) > len(self.levels[-2][0]):
+            (b, b_first), (a, a_first) = self.levels.pop(), self.levels.pop()
+            merged = np.concatenate([a, b])
+            order = np.argsort(merged, kind="stable")
+            self.levels.append((merged[order], np.concatenate([a_first, b_first])[order]))
+        return first[back] < docs
+
+
+def _match_runs(batches):
+    """Parts of runs that an earlier document holds; runs come in document order."""
+    family = IndexFamily()
+    for batch in batches:
+        for part in slices(batch):
+            docs, starts = part.column(0).to_numpy(), part.column(1).to_numpy()
+            texts = list(byte_rows(part.column(part.num_columns - 1)))
+            sizes = np.array([len(t) for t in texts])
+            counts = sizes - WIDTH + 1
+            run = np.repeat(np.arange(len(texts)), counts)
+            within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            at = (np.cumsum(sizes) - sizes)[run] + within
+            held = family.add(of_bytes(np.concatenate(texts)).of(at, at + WIDTH), docs[run])
+            # Strings in a row make one part.
+            follows = np.r_[False, held[:-1]] & (within > 0)
+            opens = np.flatnonzero(held & ~follows)
+            count = np.diff(np.r_[np.cumsum(held)[opens] - 1, held.sum()])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs[run[opens]]), pa.array((starts[run[opens]] + within[opens]).astype(np.int32)),
+                 pa.array(count.astype(np.int32))], names=["doc_id", "start", "strings"])
+
+
+def held_in_part(docs: DataFrame, runs: DataFrame, whole: DataFrame) -> DataFrame:
+    """Parts of runs, not held in full, that a document with a smaller id has."""
+    anchors = runs.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high"),
+                                         F.count("*").alias("runs")).filter("low < high").select("anchor", "runs").checkpoint()
+    ends = in_sketch(runs, "anchor", sketch(anchors, "anchor")).join(whole, ["doc_id", "start"], "left_anti")
+    hot = bounded_broadcast(anchors.filter(F.col("runs") > HOT_RUNS).select("anchor"))
+    ends = ends.select("doc_id", "start", "strings", "anchor").checkpoint()
+    dealt = (texts_of(docs, ends.join(hot, "anchor", "left_anti"), single=False)
+             .repartition("anchor").sortWithinPartitions("doc_id"))
+    found = dealt.select("doc_id", "start", "run").mapInArrow(_match_runs, "doc_id bigint, start int, strings int")
+    return found.union(held_in_full(texts_of(docs, ends.join(hot, "anchor", "left_semi"), single=True)))
 
 
 def _merged(starts: list[int], counts: list[int]) -> tuple[list[int], list[int]]:
@@ -143,17 +219,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     document of ``docs`` (doc_id and text) that has any."""
     checkpoint_dir(docs.sparkSession)
     docs = docs.filter("doc_id IS NOT NULL")
-    runs = sparse_suffixes(docs).checkpoint()
-    bounds = runs.select("doc_id").stat.approxQuantile("doc_id", [i / BATCHES for i in range(1, BATCHES)], 0.02)
-    bounds = sorted({int(b) for b in bounds})
-    whole = held_earlier(runs.select("doc_id", "start", "strings", "content"), bounds)
-
-    # Of equal runs the first document's stands for all; it may match others in part.
-    distinct = runs.groupBy("anchor", "content").agg(F.min("doc_id").alias("doc_id"))
-    varied = distinct.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    ends = runs.join(distinct.join(varied, "anchor"), ["anchor", "content", "doc_id"], "left_semi")
-    single = all_strings(docs, ends).checkpoint()
-    found = whole.union(held_earlier(single, bounds))
+    runs = stored(shared_runs(docs))
+    whole = held_in_full(runs).checkpoint()
+    found = whole.union(held_in_part(docs, runs, whole))
 
     def merge(batches):
         for batch in batches:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from feedlens.llm.repeats import WIDTH, cut_repeats
+import numpy as np
+
+from feedlens.llm.repeats import WIDTH, IndexFamily, cut_repeats
 from tests.conftest import tables
 from tests.llm.conftest import prose
 
@@ -46,6 +48,26 @@ def test_shared_passages_of_all_lengths(spark):
     assert found[1000][1] == found[1000][0] > 0
 
 
+def test_anchors_with_many_runs(spark, monkeypatch):
+    monkeypatch.setattr("feedlens.llm.repeats.HOT_RUNS", 3)
+    shared = prose(1, 60)
+    check(spark.createDataFrame([(i, prose(50 + i, 5) + shared[i % 7:] + prose(90 + i, 5)) for i in range(40)],
+                                "doc_id bigint, text string"))
+
+
+def test_levels_merge_as_they_grow():
+    family, r, seen = IndexFamily(), np.random.default_rng(1), {}
+    for doc in range(0, 400, 2):
+        docs = np.repeat([doc, doc + 1], 10)
+        strings = r.integers(0, 1500, 20).astype(np.uint64)
+        held = family.add(strings, docs)
+        for s, d in zip(strings.tolist(), docs.tolist()):
+            seen.setdefault(s, d)
+        assert held.tolist() == [seen[s] < d for s, d in zip(strings.tolist(), docs.tolist())]
+    sizes = [len(level) for level, _ in family.levels]
+    assert sum(sizes) == len(seen) and all(a >= 2 * b for a, b in zip(sizes, sizes[1:]))
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     check(odd_docs)
     assert cut_repeats(no_docs).count() == 0

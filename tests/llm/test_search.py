@@ -7,7 +7,8 @@ from math import floor
 import numpy as np
 import pytest
 
-from feedlens.llm import search
+from feedlens.llm import queries, search
+from tests.conftest import duck, normalise, tables
 
 
 @pytest.mark.parametrize("width,n", [(3, 40), (16, 300), (1, 5)])
@@ -32,3 +33,9 @@ def test_equals_brute_force(spark, monkeypatch, width, n):
 def test_no_vectors(spark):
     none = search.whole_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>"))
     assert search.top_k(none, none).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stored_vectors_equal_reference_sql(spark, folder):
+    found = queries.nearest_vectors(spark, tables(folder)).collect()
+    assert normalise(found) == normalise(duck(tables(folder)).execute(queries.NEAREST_VECTORS_SQL).fetchall())
