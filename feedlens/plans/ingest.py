@@ -22,7 +22,7 @@ from feedlens.streaming.jobs import ingest_readings, run_screening
 from feedlens.plans.common import records
 
 # Stored bytes the replay admits per micro-batch.
-BYTES_PER_BATCH = "64m"
+BYTES_PER_BATCH = 64 << 20
 
 
 def resumable_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,7 +90,8 @@ WITH o AS (
   SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS g FROM o
 ), r AS (
   SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records,
-         CAST(sum(n) - count(*) AS BIGINT) AS copies, min(a) AS first_time, max(b) AS last_time
+         CAST(sum(n) - count(*) AS BIGINT) AS copies, make_timestamp(epoch_us(min(a))) AS first_time,
+         make_timestamp(epoch_us(max(b))) AS last_time
   FROM g GROUP BY topic, "partition", g
 )
 SELECT topic, "partition", first_offset, last_offset, records, copies,

@@ -35,7 +35,7 @@ def subscribe(spark: SparkSession, bootstrap_servers: str, topics: list[str],
 
 
 def record_log(spark: SparkSession, folder: str, name: str = "reading_log",
-               streaming: bool = False, max_bytes_per_trigger: str | None = None) -> DataFrame:
+               streaming: bool = False, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stored records with the broker's column layout, as a batch or a replayable stream."""
     if streaming:
         return load_stream(spark, folder, name, max_bytes_per_trigger).select(*RECORD_COLUMNS)

@@ -41,7 +41,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def load_stream(spark: SparkSession, folder: str, name: str,
-                max_bytes_per_trigger: str | None = None) -> DataFrame:
+                max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Read one stored table as a stream of its files (replay of a feed).
 
     A table stored as a folder of files streams that folder; a table stored
