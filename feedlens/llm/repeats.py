@@ -33,9 +33,9 @@ from feedlens.session import checkpoint_dir
 
 WIDTH, GRAM = 50, 16
 
-# Most documents whose spans, or lists of runs, are sent to every task; more are
-# joined through a shuffle.
-BROADCAST_DOCS = 500_000
+# Most documents whose spans are sent to every task, and most starts of runs (4 bytes
+# each, a document counting as 8 of them); more are joined through a shuffle.
+BROADCAST_DOCS, BROADCAST_STARTS = 500_000, 10_000_000
 
 # Bits in a sketch: 32 MB. It thins out what is shuffled and never decides: a key
 # that it lets through by mistake finds no partner later.
@@ -123,15 +123,19 @@ def held_in_full(rows: DataFrame) -> DataFrame:
 def texts_of(docs: DataFrame, runs: DataFrame, single: bool) -> DataFrame:
     """The text under each run, with its anchor; or, with ``single``, the content
     hash of every string in the runs."""
-    wanted = runs.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start", "strings", "anchor")).alias("runs"))
-    chosen = docs.join(bounded_broadcast(wanted.checkpoint(), BROADCAST_DOCS), F.col("doc_id") == F.col("of"))
+    wanted = runs.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("start").alias("starts")).checkpoint()
+    if (wanted.agg(F.sum(F.size("starts") + 8)).first()[0] or 0) <= BROADCAST_STARTS:
+        wanted = F.broadcast(wanted)
+    chosen = docs.join(wanted, F.col("doc_id") == F.col("of"))
     names = ["doc_id", "start", "strings", "content"] if single else ["doc_id", "start", "anchor", "run"]
 
     def cut(batches):
         for batch in batches:
             for part in slices(batch):
-                for doc, runs, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), byte_rows(part.column(2))):
-                    start, count, anchor = (np.array([r[k] for r in runs]) for k in ("start", "strings", "anchor"))
+                for doc, wanted, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), byte_rows(part.column(2))):
+                    start, count, anchor, _ = runs_of(text)
+                    chosen = np.isin(start, wanted)
+                    start, count, anchor = start[chosen], count[chosen], anchor[chosen]
                     if single:
                         at = np.repeat(start - (np.cumsum(count) - count), count) + np.arange(count.sum())
                         made = [at.astype(np.int32), np.ones(len(at), np.int32), of_bytes(text).of(at, at + WIDTH).view(np.int64)]
@@ -140,7 +144,7 @@ def texts_of(docs: DataFrame, runs: DataFrame, single: bool) -> DataFrame:
                                 [text[a:a + n - 1 + WIDTH].tobytes() for a, n in zip(start, count)]]
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(made[0]), doc)), *map(pa.array, made)], names=names)
 
-    return chosen.select("doc_id", "runs", "text").mapInArrow(
+    return chosen.select("doc_id", "starts", "text").mapInArrow(
         cut, "doc_id bigint, start int, strings int, content bigint" if single else
         "doc_id bigint, start int, anchor bigint, run binary")
 
