@@ -7,8 +7,11 @@ Bands of bins are buckets. In a bucket, candidates form a star: every member is
 paired with one centre, so a bucket of n members gives n - 1 pairs.
 
 A star can miss a link between two members that are both unlike its centre. So
-the buckets whose members are still in several components get another star with
-another centre, until a star changes nothing.
+after a few stars, the members of buckets that are still in several components are
+grouped again, by the first shingle that two of them can share, rare shingles
+first. Texts on one template then meet only where they share more than the template.
+In these groups every pair is compared, unless its sizes rule it out or other links
+join it already.
 """
 
 from __future__ import annotations
@@ -23,7 +26,11 @@ from feedlens.operators.lookups import bounded_broadcast
 from feedlens.session import checkpoint_dir
 
 BINS, BAND = 128, 5  # 25 bands: a pair at similarity 0.8 shares none with odds of 5 in 100,000
-LEAST_STARS = 3
+STARS = 3
+
+# Shingles in more documents than this are put last when documents are grouped by
+# shingle. Most such shingles whose counts are sent to every task.
+RARE, BROADCAST_SHINGLES = 8, 1_000_000
 
 # Most documents whose ids are sent to every task to pick their texts; more are
 # joined through a shuffle.
@@ -90,8 +97,8 @@ def link_classes(classes: DataFrame, texts: DataFrame, percent: int) -> DataFram
     members = members.drop("members").join(weights, "node").withColumn("root", F.col("node")).checkpoint()
     sets = whole_sets(texts, weights).checkpoint()
 
-    roots, star = None, 0
-    while True:
+    links = None
+    for star in range(STARS):
         if star == 0:
             rank = F.struct((-F.col("weight")).alias("a"), F.col("node").alias("b"))
         else:
@@ -101,23 +108,76 @@ def link_classes(classes: DataFrame, texts: DataFrame, percent: int) -> DataFram
             F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
         # A bucket within one component has nothing left to find.
         members = members.join(centres.drop("low", "high"), "bucket").checkpoint()
-        pairs = (members.filter("root != centre.root")
-                 .select(F.least("node", "centre.node").alias("u"), F.greatest("node", "centre.node").alias("v"))
-                 .distinct())
-        new = confirm(pairs, sets, percent).checkpoint()
-        star += 1
-        if new.isEmpty():
-            if star >= LEAST_STARS:
-                break
-            members = members.drop("centre")
-            continue
-        links = new if roots is None else roots.toDF("u", "v").union(new)
-        roots = components(links)
-        members = (members.drop("root", "centre").join(roots.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left")
-                   .withColumn("root", F.coalesce("root", "node")).drop("n"))
-    if roots is None:
+        new = confirm(_pairs(members), sets, percent).checkpoint()
+        members = members.drop("centre")
+        if not new.isEmpty():
+            links = _joined(links, new)
+            members = _rooted(members, links)
+    several = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    left = members.join(several, "bucket", "left_semi").select("node", "root").distinct().checkpoint()
+    links = _link_rest(left, sets, links, percent)
+    if links is None:
         return classes.select("node", F.col("node").alias("root")).limit(0)
-    return roots
+    return links
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """Each member with its ``centre``, unless links join them already."""
+    return (members.filter("root != centre.root")
+            .select(F.least("node", "centre.node").alias("u"), F.greatest("node", "centre.node").alias("v"))
+            .distinct())
+
+
+def _joined(roots: DataFrame | None, new: DataFrame) -> DataFrame:
+    return components(new if roots is None else roots.toDF("u", "v").union(new))
+
+
+def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
+    return (members.drop("root").join(roots.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left")
+            .withColumn("root", F.coalesce("root", "node")).drop("n"))
+
+
+def _by_first_shared(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each document under every shingle that can be the first it shares with a
+    similar one; ``rest`` counts its shingles from there on."""
+    every = sets.join(nodes, "node").select("node", "root", F.size("shingles").alias("size"),
+                                            F.explode("shingles").alias("shingle"))
+    common = every.groupBy("shingle").agg(F.count("*").alias("times")).filter(F.col("times") > RARE)
+    common = bounded_broadcast(common.checkpoint(), BROADCAST_SHINGLES)
+    ordered = every.join(common, "shingle", "left").groupBy("node", "root", "size").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("times", F.lit(0)), "shingle"))).alias("ordered"))
+    # Similar sets differ in few shingles, so the first shared one comes early.
+    early = F.slice("ordered", F.lit(1), F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1)
+    return (ordered.select("node", "root", "size", F.posexplode(early).alias("before", "at"))
+            .select("node", "root", "size", F.col("at.shingle").alias("shingle"), (F.col("size") - F.col("before")).alias("rest")))
+
+
+def _link_rest(nodes: DataFrame, sets: DataFrame, roots: DataFrame | None, percent: int) -> DataFrame | None:
+    """``roots`` with all links among ``nodes`` added.
+
+    Each round compares the smallest sets of a group with all its members and then
+    takes them out, four times as many as the round before.
+    """
+    if nodes.isEmpty():
+        return roots
+    members, parts = _by_first_shared(nodes, sets, percent), 1
+    while True:
+        groups = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                                F.min("size").alias("least")).filter("low < high")
+        enough = (100 + percent) * F.col("rest") >= percent * (F.col("size") + F.col("least"))
+        members = members.join(groups, "shingle").filter(enough).drop("low", "high", "least").checkpoint()
+        if members.isEmpty():
+            return roots
+        centres = members.groupBy("shingle", F.pmod(F.xxhash64("node"), F.lit(parts)).alias("part")).agg(
+            F.min_by(F.struct("node", "root", "size", "rest"), F.struct("size", "node")).alias("centre")
+        ).drop("part").checkpoint()
+        alike = ((100 + percent) * F.least("rest", "centre.rest") >= percent * (F.col("size") + F.col("centre.size")))
+        new = confirm(_pairs(members.join(centres, "shingle").filter(alike)), sets, percent).checkpoint()
+        members = members.join(centres.select("shingle", F.col("centre.node").alias("node")), ["shingle", "node"], "left_anti")
+        if not new.isEmpty():
+            roots = _joined(roots, new)
+            members = _rooted(members, roots)
+        parts *= 4
 
 
 def whole_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -47,6 +47,17 @@ def test_chains_and_stars(spark):
     check(spark.createDataFrame(rows, "doc_id bigint, text string"), 90)
 
 
+def test_links_among_texts_on_one_template(spark):
+    # Any two texts are 83 % alike through the template; pairs share a passage besides.
+    template, rows = prose(5, 204), []
+    for i in range(500):
+        shared = prose(1000 + i // 2, 4) if i < 100 else prose(3000 + i, 4)
+        rows.append((i, f"{template} {shared} {prose(5000 + i, 16)}"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    pairs = {(r.component_id, r.doc_id) for r in near_duplicates(docs, 85).collect() if not r.kept}
+    assert pairs == {(i, i + 1) for i in range(0, 100, 2)}
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     check(odd_docs, 85)
     assert near_duplicates(no_docs).count() == 0
