@@ -1,7 +1,8 @@
 """Remove lines that repeat an earlier line of any document up to one word.
 
 Two lines are within the bound when one word inserted, deleted or replaced makes
-them equal; white space doesn't count. The search is a join of deletion
+them equal; white space doesn't count. In long lines of few words, as in scripts
+without spaces, each character counts as a word. The search is a join of deletion
 neighbourhoods: a line's variants are the line without one of its words. Two
 lines of equal length within the bound share a variant with the word missing at
 the same place; if one has a word more, one of its variants is the other line.
@@ -21,7 +22,9 @@ from feedlens.llm.texts import SpanHashes, each, map_texts, quoted, word_hashes
 from feedlens.operators.lookups import bounded_broadcast
 from feedlens.session import checkpoint_dir
 
-LEAST_WORDS = 8  # shorter lines say too little to be called copies
+# Lines with fewer words and fewer characters say too little to be called copies.
+LEAST_WORDS, LEAST_CHARS = 8, 20
+_MANY_WORDS = rf"^[ \t-\r]*+(?:[^ \t-\r]++[ \t-\r]++){{{LEAST_WORDS - 1}}}[^ \t-\r]"
 
 # Most places of lines that are sent to every task to pick the lines' texts; more are
 # joined through a shuffle.
@@ -32,6 +35,12 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(line, "[ \\t-\\r]+"), "")
 
 
+def _spaced(line: Column) -> Column:
+    """The line, its characters set apart if it has few words but many characters."""
+    few = ~line.rlike(_MANY_WORDS) & (F.length(F.regexp_replace(line, "[ \\t-\\r]+", "")) >= LEAST_CHARS)
+    return F.when(few, F.regexp_replace(line, "([^ \\t-\\r])", "$1 ")).otherwise(line)
+
+
 def _halves(words: Column) -> Column:
     """Keys of the ends that one edit can leave unchanged. A partner may have a
     word more or less, so both lengths that its halves can have are covered."""
@@ -71,11 +80,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Earlier means a smaller id, or the same id and a smaller line number. Partners
     are judged on the input: a line goes even if its partner goes as well. Lines
-    under LEAST_WORDS words stay. Rows without an id take no part.
+    under both LEAST_WORDS and LEAST_CHARS stay. Rows without an id take no part.
     """
     checkpoint_dir(docs.sparkSession)
     spelled = docs.filter(quoted(key).isNotNull()).select(
-        quoted(key).alias("doc_id"), F.posexplode(F.split(quoted(text), "\n")).alias("line", "said"))
+        quoted(key).alias("doc_id"), F.posexplode(F.split(quoted(text), "\n")).alias("line", "said")).withColumn("said", _spaced(F.col("said")))
     words = _words(F.col("said"))
     # Short lines are told apart only after the checkpoint, or every line would be split twice.
     places = spelled.select("doc_id", "line", F.size(words).alias("size"), F.xxhash64(words).alias("content"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import given
 from hypothesis import strategies as st
 
-from feedlens.llm.lines import LEAST_WORDS, drop_repeated_lines, repeated_lines, within_one_word
+from feedlens.llm.lines import LEAST_CHARS, LEAST_WORDS, drop_repeated_lines, repeated_lines, within_one_word
 from tests.llm.conftest import prose
 
 
@@ -31,6 +31,8 @@ def brute_force(docs: dict[int, str]) -> set[tuple[int, int]]:
     for doc in sorted(docs):
         for i, line in enumerate((docs[doc] or "").split("\n")):
             words = [w for w in line.replace("\t", " ").split(" ") if w]
+            if len(words) < LEAST_WORDS and len("".join(words)) >= LEAST_CHARS:
+                words = list("".join(words))
             if len(words) >= LEAST_WORDS:
                 if any(within_one_word(words, e) for e in earlier):
                     found.add((doc, i))
@@ -54,6 +56,15 @@ def test_one_word_edits(spark):
         assert r.text == "\n".join(x for i, x in enumerate(lines) if (r.doc_id, i) not in expected)
 
 
+def test_long_lines_of_few_words(spark):
+    # Made-up lines; the second differs in one character, the third in many.
+    line = "春天的早晨我們沿著河邊慢慢走到市場去買新鮮的水果😀和麵包"
+    rows = [(1, line), (2, line.replace("早", "夜")), (3, line[::-1]), (4, "水果和麵包\n" + line), (5, "水果和麵包"),
+            (6, "Subscribe to our newsletter"), (7, " Subscribe to  our newsletter")]
+    found = {tuple(r) for r in repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == brute_force(dict(rows)) == {(2, 0), (4, 1), (7, 0)}
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     texts = {r.doc_id: r.text for r in odd_docs.collect()}
     assert {tuple(r) for r in repeated_lines(odd_docs).collect()} == brute_force(texts)
