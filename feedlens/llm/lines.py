@@ -14,6 +14,8 @@ another line too.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ _MANY_WORDS = rf"^[ \t-\r]*+(?:[^ \t-\r]++[ \t-\r]++){{{LEAST_WORDS - 1}}}[^ \t-
 # joined through a shuffle.
 BROADCAST_LINES = 500_000
 
+_WORD = re.compile(r"[^ \t-\r]+")  # other kinds of space are parts of words, as in _words
+
 
 def _words(line: Column) -> Column:
     return F.array_remove(F.split(line, "[ \\t-\\r]+"), "")
@@ -131,7 +135,7 @@ def _later_partners(lines: DataFrame) -> DataFrame:
 
 def _verified(frames):
     for pairs in frames:
-        near = [within_one_word(a.split(), b.split()) for a, b in zip(pairs["said"], pairs["partner"])]
+        near = [within_one_word(_WORD.findall(a), _WORD.findall(b)) for a, b in zip(pairs["said"], pairs["partner"])]
         yield pairs.loc[near, ["said"]]
 
 

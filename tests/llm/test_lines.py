@@ -65,6 +65,12 @@ def test_long_lines_of_few_words(spark):
     assert found == brute_force(dict(rows)) == {(2, 0), (4, 1), (7, 0)}
 
 
+def test_other_spaces_are_parts_of_words(spark):
+    rows = [(i, f"The town had {n} people when the new bridge opened") for i, n in enumerate(["10\u00a0000", "25\u00a0500"])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert [tuple(r) for r in repeated_lines(docs).collect()] == [(1, 0)]
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     texts = {r.doc_id: r.text for r in odd_docs.collect()}
     assert {tuple(r) for r in repeated_lines(odd_docs).collect()} == brute_force(texts)
