@@ -35,7 +35,8 @@ _LISTS = frozenset("ul ol dl table select article section div".split())
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<unseen>{'|'.join(UNSEEN)})\b[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
+    r"""|<svg(?=[\s/])(?:=\s*(?:"[^"]*"|'[^']*'|[^\s>]+)|/(?!>)|[^>=/])*+/>"""  # closes itself
+    rf"|<(?P<unseen>{'|'.join(UNSEEN)})(?=[\s/>])[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*+)>"""
     r"|<[!?/][^>]*(?:>|\Z)|<[a-z][^>]*\Z", re.I | re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|data-main|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)

@@ -38,6 +38,8 @@ def test_marginals_equal_enumeration():
     ("<div class=menu><a href=x>Home</a></div><div class=content><p>One.<p>Two.</div><div id=comments><p>First!</div>", "One.\nTwo."),
     ("<main><h1>T</h1><script>if (a < b) '</p>'</script><!-- <p>no --><p>Yes.</main><aside>z</aside><footer>f", "T\nYes."),
     ("<article><h1>T</h1><p>x</p><section class='comments'><h2>Comments</h2><p>no</p></section></article>", "T\nx"),
+    ('<article><p>One <svg class="i"/> two</p><p>Three <svg><text>no</text></svg></p></article>', "One two\nThree"),
+    ("<article><p>One</p><template-card><p>Two</p></template-card><p>Three</p></article>", "One\nTwo\nThree"),
 ])
 def test_small_pages(model, html, text):
     assert model.main_text(html) == text
