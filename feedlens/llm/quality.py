@@ -22,8 +22,9 @@ MEASURES = {
 }
 
 # Least distance of a limit from the quartile it starts at. Without it, groups
-# whose documents are all alike would reject on the smallest difference.
-LEAST_ROOM = {"word_length": 4.0, "symbol_share": 0.06, "dup_line_share": 0.5, "repeat_share": 0.2}
+# whose documents are all alike would reject on the smallest difference. That of
+# repeat_share is below the base rule's fifth, or its limit would never decide.
+LEAST_ROOM = {"word_length": 4.0, "symbol_share": 0.06, "dup_line_share": 0.5, "repeat_share": 0.15}
 
 # Largest table of (language, source) limits that is sent to every task.
 BROADCAST_GROUPS = 100_000
@@ -81,18 +82,31 @@ def adaptive_limits(counts: DataFrame, groups: list[str], room: float = 4.0) ->
     return sketches.select(*groups, *[b for m in MEASURES for b in bounds(m)])
 
 
+def stricter_limits(counts: DataFrame, room: float = 4.0) -> DataFrame:
+    """Limits of each language and source, none wider than those of the whole language.
+
+    Where much of a source is junk, its own quartiles are those of junk.
+    """
+    own = adaptive_limits(counts, ["lang", "source"], room).alias("own")
+    whole = adaptive_limits(counts, ["lang"], room).alias("whole")
+    bounds = [pick(f"own.{m}_{end}", f"whole.{m}_{end}").alias(f"{m}_{end}")
+              for m in MEASURES for pick, end in ((F.greatest, "min"), (F.least, "max"))]
+    return (own.join(F.broadcast(whole), F.col("own.lang").eqNullSafe(F.col("whole.lang")))
+            .select("own.lang", "own.source", *bounds))
+
+
 def quality_verdicts(docs: DataFrame, room: float = 4.0) -> DataFrame:
     """Counts, base rule and verdict for every document.
 
     Columns: doc_id, lang, source, the counts, ``base_failed`` (fewer than 10 words,
     or over a fifth of the words in repeated five-word windows) and ``kept``: the
     base rule holds and every measure is within the limits of the document's
-    language and source. Null languages and sources are groups of their own. Rows
+    language and source and of its language. Null languages and sources are groups of their own. Rows
     with equal ids are judged one by one.
     """
     checkpoint_dir(docs.sparkSession)
     counts = measure(docs.select("doc_id", "lang", "source", "text")).checkpoint()
-    limits = adaptive_limits(counts, ["lang", "source"], room)
+    limits = stricter_limits(counts, room)
     limits = bounded_broadcast(limits.withColumnsRenamed({"lang": "for_lang", "source": "for_source"}), BROADCAST_GROUPS)
     joined = counts.join(limits, F.col("lang").eqNullSafe(F.col("for_lang"))
                          & F.col("source").eqNullSafe(F.col("for_source")), "left")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.quality import quality_verdicts, text_counts
 from tests.conftest import tables
+from tests.llm.conftest import prose
 
 
 def counts(text: str) -> tuple[int, ...]:
@@ -36,6 +37,16 @@ def test_clean_documents_stay_and_junk_goes(spark):
     assert kept[1] > 0.99 and kept[0] < 0.3
 
 
+def test_junk_goes_where_it_is_common(spark):
+    # Made-up texts: half of source b is full of symbols, and one text of source a repeats a passage.
+    rows = [(i, prose(i, 60), "en", "a") for i in range(80)]
+    rows += [(100 + i, prose(i + 100, 60).replace(" ", " ## $$ " if i % 2 else " "), "en", "b") for i in range(20)]
+    rows.append((200, " ".join([prose(200, 8), prose(201, 80), prose(200, 8)]), "en", "a"))
+    verdicts = quality_verdicts(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
+    gone = {r.doc_id for r in verdicts.filter("NOT kept AND NOT base_failed").collect()}
+    assert gone == {200, *range(101, 120, 2)}
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     rows = {r.doc_id: r for r in quality_verdicts(odd_docs).collect()}
     assert len(rows) == 12 and not any(r.kept is None for r in rows.values())
