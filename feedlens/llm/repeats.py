@@ -9,10 +9,10 @@ Only runs whose anchor occurs in several documents can match. A run that an
 earlier document holds in full is told by its hash. At the ends of passages runs
 agree in part only, and there every string has to be looked up.
 
-*A logarithmic family of suffix arrays* does that. The texts of such runs are dealt
+*A logarithmic family of hash tables* does that. The texts of such runs are dealt
 out by anchor, so equal strings meet in one task, in the order of their documents.
-Each new batch gets a suffix array: its strings, cut to WIDTH bytes and sorted by
-hash, with the first document of each. The array is merge-scanned against the
+Each new batch gets a table: the hashes of its strings of WIDTH bytes, sorted, with
+the first document of each. They are looked up in the
 levels that hold all earlier batches, and what is new becomes another level.
 Levels of about equal size merge into one twice as large, so few have to be
 scanned, and a string is moved only as often as its level doubles.
