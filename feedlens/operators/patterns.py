@@ -18,6 +18,13 @@ from feedlens.session import checkpoint_dir
 # Reading at the device baseline; above it is abnormal, below it a dip.
 BASELINE = 220
 
+# Number before a reading's; nothing comes before the smallest int, so that stays.
+FIRST_DT = -(1 << 31)
+
+
+def number_before(dt: Column) -> Column:
+    return F.greatest(dt, F.lit(FIRST_DT + 1)) - F.lit(1)
+
 
 def episode_trace(rows: DataFrame, key: str = "device_id", order: str = "seq",
                   dt: str = "dt", reading: str = "reading", baseline: int = BASELINE,
@@ -27,8 +34,8 @@ def episode_trace(rows: DataFrame, key: str = "device_id", order: str = "seq",
     A reading above ``baseline`` adds 1 to the count (starting an episode at
     its ``dt`` when the count was 0); a reading equal to ``baseline`` with a
     positive count closes the episode, showing its count, ``start_dt`` and
-    ``stop_dt = dt - 1``, then the count returns to 0; anything else leaves the
-    state as it is. Adds ``count``, ``start_dt`` and ``stop_dt``.
+    ``stop_dt = dt - 1`` (the smallest int if ``dt`` is that), then the count returns to
+    0; anything else leaves the state as it is. Adds ``count``, ``start_dt`` and ``stop_dt``.
 
     Segments between baseline readings are numbered by a running count, and the
     state inside a segment is a running count and first high ``dt``.
@@ -46,7 +53,7 @@ def episode_trace(rows: DataFrame, key: str = "device_id", order: str = "seq",
     return (state
             .withColumn("count", count)
             .withColumn("start_dt", F.when(count > 0, F.col("_start")))
-            .withColumn("stop_dt", F.when(closing, F.col(dt) - 1))
+            .withColumn("stop_dt", F.when(closing, number_before(F.col(dt))))
             .drop("_seg", "_cnt", "_start"))
 
 

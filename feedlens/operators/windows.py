@@ -36,6 +36,15 @@ def window_start(ct: Column, size_ms: int) -> Column:
     return earlier(ct, F.pmod(ct, F.lit(size_ms)))
 
 
+def window_starts(ct: Column, size_ms: int, slide_ms: int) -> Column:
+    """Starts of all sliding windows holding ``ct``. A window that would begin before
+    the smallest bigint is left out."""
+    step = window_start(ct, slide_ms)
+    starts = F.transform(F.sequence(F.lit(0), F.lit(size_ms // slide_ms - 1)),
+                         lambda k: F.try_subtract(step, k.cast("bigint") * F.lit(slide_ms)))
+    return F.array_compact(starts)
+
+
 def tumbling(df: DataFrame, keys: list[str], size_ms: int, aggs: list[Column],
              ct: str = "ct", begin: str = "begin", end: str = "end") -> DataFrame:
     """Aggregate per key and tumbling window; bounds as epoch ms."""
@@ -55,15 +64,11 @@ def sliding_count_max_mean(df: DataFrame, keys: list[str], size_ms: int, slide_m
     """
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
-    steps = size_ms // slide_ms
     partial = (df.withColumn("_step", window_start(F.col(ct), slide_ms))
                .groupBy(*keys, "_step")
                .agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"),
                     F.max(value).alias("_m")))
-    # A window that would begin before the smallest bigint is left out.
-    starts = F.transform(F.sequence(F.lit(0), F.lit(steps - 1)),
-                         lambda k: F.try_subtract(F.col("_step"), k.cast("bigint") * F.lit(slide_ms)))
-    expanded = partial.withColumn("window_start", F.explode(F.array_compact(starts)))
+    expanded = partial.withColumn("window_start", F.explode(window_starts(F.col("_step"), size_ms, slide_ms)))
     out = (expanded.groupBy(*keys, "window_start")
            .agg(F.sum("_n").alias("count"), F.max("_m").alias(f"max_{value}"),
                 F.sum("_s").alias("_sum")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +24,7 @@ from feedlens.operators.decode import (
 from feedlens.operators.lookups import bounded_broadcast, latest_per_key
 from feedlens.operators.routing import ABNORMAL_TEMP, age_band
 from feedlens.operators.running import MARKER, Running, running
+from feedlens.operators.windows import HOUR_MS, MINUTE_MS, later, window_starts
 from feedlens.sinks.outputs import write_batch
 from feedlens.sinks.stores import add_to_hash, index_documents, upsert_values
 from feedlens.streaming.state import (
@@ -183,13 +184,34 @@ def wage_window_stream(lines: DataFrame, window: str = "10 seconds",
                     F.unix_millis(F.col("window.end")).alias("end")))
 
 
+# Event times, in ms, that a timestamp holds with room for a window around it.
+TIMESTAMP_MS = 9_200_000_000_000_000
+
+
 def _with_watermark(df: DataFrame, lateness: str | None) -> DataFrame:
     """Event time as ``ts``; with a ``lateness``, rows further behind are dropped
-    and finished windows leave the state."""
-    df = df.withColumn("ts", F.timestamp_millis("ct"))
+    and finished windows leave the state. A time that no timestamp holds becomes the
+    nearest one, so such a row doesn't stop the stream."""
+    within = F.greatest(F.least(F.col("ct"), F.lit(TIMESTAMP_MS)), F.lit(-TIMESTAMP_MS))
+    df = df.withColumn("ts", F.timestamp_millis(within))
     return df.withWatermark("ts", lateness) if lateness else df
 
 
+def _by_window(df: DataFrame, key: str, size_ms: int, slide_ms: int, lateness: str | None,
+               *aggs: Column) -> DataFrame:
+    """Aggregate per key and event-time window of a stream from ``_with_watermark``.
+
+    Spark's own windows leave the state with the watermark. Without one, bounds are
+    computed from ``ct`` itself, which covers every event time.
+    """
+    if lateness:
+        window = F.window("ts", f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
+        return (df.groupBy(key, window).agg(*aggs)
+                .withColumns({"window_start": F.unix_millis("window.start"), "window_end": F.unix_millis("window.end")}))
+    starts = df.withColumn("window_start", F.explode(window_starts(F.col("ct"), size_ms, slide_ms)))
+    return starts.groupBy(key, "window_start").agg(*aggs).withColumn("window_end", later(F.col("window_start"), size_ms))
+
+
 def _distinct_readings(records: DataFrame, lateness: str | None) -> DataFrame:
     """Readings with their event time. Copies share it, so with a watermark the
     identities of closed windows leave the state as well."""
@@ -255,7 +277,7 @@ def run_wage_windows(lines: DataFrame, table: str, rejects: str, checkpoint: str
 
 
 def classify_window_stream(records: DataFrame, rules: DataFrame, lateness: str | None = None,
-                           size: str = "10 minutes", slide: str = "1 minute") -> DataFrame:
+                           size_ms: int = 10 * MINUTE_MS, slide_ms: int = MINUTE_MS) -> DataFrame:
     """Per temperature class and sliding event-time window: count, top and
     truncated mean temperature, over a record stream.
 
@@ -268,12 +290,9 @@ def classify_window_stream(records: DataFrame, rules: DataFrame, lateness: str |
     from feedlens.operators.lookups import classify_by_range
     readings = _distinct_readings(records, lateness)
     classified = classify_by_range(readings, rules).filter(F.col("classify").isNotNull())
-    return (classified
-            .groupBy("classify", F.window("ts", size, slide))
-            .agg(F.count(F.lit(1)).alias("count"), F.max("temp").alias("max_temp"),
-                 F.sum("temp").alias("_sum"))
-            .select("classify", F.unix_millis(F.col("window.start")).alias("window_start"),
-                    F.unix_millis(F.col("window.end")).alias("window_end"), "count", "max_temp",
+    return (_by_window(classified, "classify", size_ms, slide_ms, lateness, F.count(F.lit(1)).alias("count"),
+                       F.max("temp").alias("max_temp"), F.sum("temp").alias("_sum"))
+            .select("classify", "window_start", "window_end", "count", "max_temp",
                     F.expr("_sum div count").alias("avg_temp")))
 
 
@@ -296,7 +315,7 @@ def class_triggered_windows(records: DataFrame, rules: DataFrame, n: int = 10,
 
 
 def early_window_max(records: DataFrame, checkpoint: str, sink: Callable,
-                     interval: str = "10 seconds", window: str = "1 hour",
+                     interval: str = "10 seconds", window_ms: int = HOUR_MS,
                      lateness: str | None = None) -> StreamingQuery:
     """Top temperature per age and event-time window, reported early.
 
@@ -307,9 +326,8 @@ def early_window_max(records: DataFrame, checkpoint: str, sink: Callable,
     each micro-batch and its id.
     """
     readings = _distinct_readings(records, lateness)
-    tops = (readings.groupBy("age", F.window("ts", window)).agg(F.max("temp").alias("max_temp"))
-            .select("age", F.unix_millis(F.col("window.start")).alias("window_start"),
-                    F.unix_millis(F.col("window.end")).alias("window_end"), "max_temp"))
+    tops = (_by_window(readings, "age", window_ms, window_ms, lateness, F.max("temp").alias("max_temp"))
+            .select("age", "window_start", "window_end", "max_temp"))
     return (tops.writeStream.queryName("early_window_max").outputMode("update")
             .option("checkpointLocation", checkpoint).foreachBatch(sink)
             .trigger(processingTime=interval).start())

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from feedlens.operators.patterns import BASELINE
+from feedlens.operators.patterns import BASELINE, FIRST_DT
+from feedlens.operators.windows import LAST_MS, window_start
 
 EPISODE_SCHEMA = ("device_id string, start_dt int, stop_dt int, duration int, close_seq long")
 EPISODE_STATE = "count int, start_dt int"
@@ -39,7 +40,7 @@ def _advance_episodes(device: str, rows: pd.DataFrame, count: int, start: int |
     out = pd.DataFrame({
         "device_id": device,
         "start_dt": first[closing].astype(np.int32),
-        "stop_dt": (dt[closing] - 1).astype(np.int32),
+        "stop_dt": (np.maximum(dt[closing], FIRST_DT + 1) - 1).astype(np.int32),
         "duration": cnt[closing].astype(np.int32),
         "close_seq": rows["seq"].to_numpy()[closing].astype(np.int64),
     })
@@ -144,7 +145,7 @@ def _advance_triggered(key: tuple, rows: pd.DataFrame, count: int, top: int | No
     hit = counts % n == 0
     out = pd.DataFrame({
         "classify": key[0], "window_start": np.int64(key[1]),
-        "window_end": np.int64(key[1] + size_ms),
+        "window_end": np.int64(min(int(key[1]) + size_ms, LAST_MS)),
         "count": counts[hit].astype(np.int64), "max_temp": running_max[hit].astype(np.int32),
     })
     return out, int(counts[-1]), int(running_max[-1])
@@ -170,7 +171,7 @@ def count_triggered_stream(classified: DataFrame, n: int = 10, size_ms: int = 60
     The count and maximum of each (class, window) are kept as state, so later
     micro-batches continue where earlier ones stopped.
     """
-    staged = classified.withColumn("window_start", F.col("ct") - F.pmod(F.col("ct"), F.lit(size_ms)))
+    staged = classified.withColumn("window_start", window_start(F.col("ct"), size_ms))
     return staged.groupBy("classify", "window_start").applyInPandasWithState(
         triggered_processor(n, size_ms), TRIGGERED_SCHEMA, TRIGGERED_STATE, "append",
         GroupStateTimeout.NoTimeout)

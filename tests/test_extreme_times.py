@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from feedlens.operators.patterns import episode_trace
 from feedlens.plans import classify, traces
-from tests.conftest import tables
+from feedlens.sources.topics import record_log
+from feedlens.streaming import jobs
+from feedlens.streaming.state import _advance_episodes
+from tests.conftest import normalise, tables
 
 FIRST, LAST = -(1 << 63), (1 << 63) - 1
 
@@ -23,7 +29,7 @@ def folder(tmp_path_factory):
     rows = [{"topic": "temps", "partition": 0, "offset": i, "key": None, "timestamp": i * 1_000_000,
              "value": b'{"name":"ab","age":61,"temp":39,"ct":"%d"}' % ct} for i, ct in enumerate(times)]
     pq.write_table(pa.Table.from_pylist(rows, schema=schema), path / "reading_log.parquet")
-    os.link(os.path.join(tables("sf0.001"), "temp_rules.parquet"), path / "temp_rules.parquet")
+    shutil.copyfile(os.path.join(tables("sf0.001"), "temp_rules.parquet"), path / "temp_rules.parquet")
     return str(path), times
 
 
@@ -43,3 +49,37 @@ def test_matches_are_right(spark, folder):
     assert {(r.start_offset, r.n_rows) for r in traces.match_repeated(spark, path).collect()} == repeated
     consecutive = {(i, m) for i in range(n) for m in range(2, n - i) if times[i + m] - times[i] < 180_000}
     assert {(r.start_offset, r.n_a) for r in traces.match_consecutive(spark, path).collect()} == consecutive
+
+
+def test_closing_number_may_be_the_smallest(spark):
+    """The number before a closing reading's doesn't fit int when that is the smallest."""
+    rows = [(1, "d", 7, 230), (2, "d", -(1 << 31), 220)]
+    trace = episode_trace(spark.createDataFrame(rows, "seq bigint, device_id string, dt int, reading int"))
+    assert [(r.start_dt, r.stop_dt) for r in trace.orderBy("seq").collect()] == [(7, None), (7, -(1 << 31))]
+    closed, count, _ = _advance_episodes("d", pd.DataFrame(rows, columns=["seq", "d", "dt", "reading"]).astype(
+        {"dt": "int32"}), 0, None, 220)
+    assert closed["stop_dt"].tolist() == [-(1 << 31)] and count == 0
+
+
+def test_streams_go_on(spark, folder, tmp_path):
+    """Each window stream takes the readings in and agrees with its batch query."""
+    path, _ = folder
+    rules = classify.rules(spark, path)
+    streams = {
+        "sliding": (lambda s: jobs.classify_window_stream(s, rules), classify.classify_and_window),
+        "triggered": (lambda s: jobs.class_triggered_windows(s, rules), classify.count_triggered_results),
+    }
+    for name, (job, query) in streams.items():
+        log = record_log(spark, path, streaming=True)
+        out = str(tmp_path / name)
+        mode = "update" if name == "sliding" else "append"
+        (job(log).writeStream.outputMode(mode).option("checkpointLocation", f"{out}-progress").trigger(availableNow=True)
+         .foreachBatch(lambda b, i: b.write.mode("append").parquet(out)).start().awaitTermination())
+        assert normalise(spark.read.parquet(out).collect()) == normalise(query(spark, path).collect())
+    for lateness in (None, "1 hour"):
+        tops = []
+        q = jobs.early_window_max(record_log(spark, path, streaming=True), str(tmp_path / f"tops-{lateness}"),
+                                  lambda b, i: tops.extend(b.collect()), interval="1 second", lateness=lateness)
+        q.processAllAvailable()
+        q.stop()
+        assert tops and (lateness or normalise(tops) == normalise(traces.tumbling_max(spark, path).collect()))
