@@ -98,7 +98,7 @@ def stricter_limits(counts: DataFrame, room: float = 4.0) -> DataFrame:
 def quality_verdicts(docs: DataFrame, room: float = 4.0) -> DataFrame:
     """Counts, base rule and verdict for every document.
 
-    Columns: doc_id, lang, source, the counts, ``base_failed`` (fewer than 10 words,
+    Columns: doc_id, the counts, lang and source last, ``base_failed`` (fewer than 10 words,
     or over a fifth of the words in repeated five-word windows) and ``kept``: the
     base rule holds and every measure is within the limits of the document's
     language and source and of its language. Null languages and sources are groups of their own. Rows
@@ -116,6 +116,7 @@ def quality_verdicts(docs: DataFrame, room: float = 4.0) -> DataFrame:
     good = within[0]
     for w in within[1:]:
         good = good & w
-    return joined.select("doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+    return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", failed.alias("base_failed"),
-                         F.when(failed, False).otherwise(F.coalesce(good, F.lit(False))).alias("kept"))
+                         F.when(failed, False).otherwise(F.coalesce(good, F.lit(False))).alias("kept"),
+                         "lang", "source")
