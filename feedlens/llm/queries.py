@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import (
-    labelled_pages, lines, mixing, near, pages, quality, repeats, search, tokens, toxicity,
+    archives, divergence, labelled_pages, lines, manifest, mixing, near, pages, quality, repeats, search, tokens,
+    toxicity,
 )
 from feedlens.tables import load
 
@@ -83,3 +84,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of all web pages."""
     return pages.page_report(load(spark, folder, "pages"), pages.train(labelled_pages.pages()))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source are from those of its language's other sources."""
+    return divergence.divergence_audit(load(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What all web pages are like after a way through seekable WARC archives."""
+    return archives.archive_report(load(spark, folder, "pages"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents checked against their manifest, a fifth of them after a change."""
+    return manifest.tamper_report(load(spark, folder, "documents"))
