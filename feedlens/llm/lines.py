@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,8 @@ from feedlens.llm.texts import SpanHashes, each, map_texts, quoted, word_hashes
 from feedlens.operators.lookups import bounded_broadcast
 from feedlens.session import checkpoint_dir
 
-# Lines with fewer words and fewer characters say too little to be called copies.
+# Lines with fewer words and fewer characters say too little to be called copies
+# when they differ; equal ones are copies at any length.
 LEAST_WORDS, LEAST_CHARS = 8, 20
 _MANY_WORDS = rf"^[ \t-\r]*+(?:[^ \t-\r]++[ \t-\r]++){{{LEAST_WORDS - 1}}}[^ \t-\r]"
 
@@ -84,20 +86,21 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Earlier means a smaller id, or the same id and a smaller line number. Partners
     are judged on the input: a line goes even if its partner goes as well. Lines
-    under both LEAST_WORDS and LEAST_CHARS stay. Rows without an id take no part.
+    under both LEAST_WORDS and LEAST_CHARS have only equal ones as partners, and blank
+    lines have none. Rows without an id take no part.
     """
     checkpoint_dir(docs.sparkSession)
     spelled = docs.filter(quoted(key).isNotNull()).select(
         quoted(key).alias("doc_id"), F.posexplode(F.split(quoted(text), "\n")).alias("line", "said")).withColumn("said", _spaced(F.col("said")))
     words = _words(F.col("said"))
-    # Short lines are told apart only after the checkpoint, or every line would be split twice.
+    # Blank lines are told apart only after the checkpoint, or every line would be split twice.
     places = spelled.select("doc_id", "line", F.size(words).alias("size"), F.xxhash64(words).alias("content"),
-                            _halves(words).alias("halves")).checkpoint().filter(F.col("size") >= LEAST_WORDS)
+                            _halves(words).alias("halves")).checkpoint().filter("size > 0")
     place = F.struct("doc_id", "line")
     first = places.groupBy("content").agg(F.min(place).alias("first"), F.first("halves").alias("halves"),
-                                          F.count("*").alias("times")).checkpoint()
+                                          F.first("size").alias("size"), F.count("*").alias("times")).checkpoint()
 
-    halves = first.select("content", F.explode("halves").alias("half"))
+    halves = first.filter(F.col("size") >= LEAST_WORDS).select("content", F.explode("halves").alias("half"))
     met = halves.groupBy("half").agg(F.count("*").alias("lines")).filter("lines > 1")
     possible = halves.join(met, "half").select("content").distinct().join(first, "content").select("first.*")
     possible = bounded_broadcast(possible.checkpoint(), BROADCAST_LINES)
@@ -107,6 +110,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     repeated = first.filter("times > 1").select("content", "first", F.lit(False).alias("all"))
     gone = repeated.join(late, "content", "left_anti").union(
         first.join(late, "content").select("content", "first", F.lit(True).alias("all")))
+    gone = bounded_broadcast(gone.checkpoint(), BROADCAST_LINES)
     return (places.select("doc_id", "line", "content").join(gone, "content")
             .filter(F.col("all") | (place != F.col("first"))).select("doc_id", "line"))
 
@@ -130,13 +134,14 @@ def _later_partners(lines: DataFrame) -> DataFrame:
     said = lines.select(place, "said")
     pairs = (found.join(said, "place")
              .join(said.select(F.col("place").alias("earliest"), F.col("said").alias("partner")), "earliest"))
-    return pairs.select("said", "partner").mapInPandas(_verified, "said string")
+    return pairs.select("said", "partner").mapInArrow(_verified, "said string")
 
 
-def _verified(frames):
-    for pairs in frames:
-        near = [within_one_word(_WORD.findall(a), _WORD.findall(b)) for a, b in zip(pairs["said"], pairs["partner"])]
-        yield pairs.loc[near, ["said"]]
+def _verified(batches):
+    for batch in batches:
+        said, partners = (c.to_pylist() for c in batch.columns)
+        near = [a for a, b in zip(said, partners) if within_one_word(_WORD.findall(a), _WORD.findall(b))]
+        yield pa.RecordBatch.from_arrays([pa.array(near, pa.string())], names=["said"])
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -149,11 +154,21 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
         F.collect_set("line").alias("gone"))
     kept = [c for c in docs.columns if c.lower() not in ("n_lines", "n_removed")]
     rows = docs.select(F.struct(*map(quoted, kept)).alias("row"), quoted(key).alias("id"))
-    joined = rows.join(gone, F.col("id") == F.col("gone_id"), "left")
-    lines = F.split(F.col("row")[text], "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
-    new = F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
-    return joined.select(*[new.alias(c) if c == text else F.col("row")[c].alias(c) for c in kept],
-                         F.greatest(F.size(lines), F.lit(0)).alias("n_lines"),
-                         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
+    joined = rows.join(gone, F.col("id") == F.col("gone_id"), "left").select("row.*", F.col("gone").alias("n_removed"))
+    schema = docs.select(*map(quoted, kept)).schema.add("n_lines", "integer").add("n_removed", "integer")
+    at = kept.index(text)
+
+    def cut(batches):
+        for batch in batches:
+            *columns, gone = batch.columns
+            texts = columns[at].to_pylist()
+            n_lines = [0 if t is None else t.count("\n") + 1 for t in texts]
+            for i, lines in enumerate(gone.to_pylist()):
+                if lines:
+                    lines = set(lines)
+                    texts[i] = "\n".join(x for n, x in enumerate(texts[i].split("\n")) if n not in lines)
+            columns[at] = pa.array(texts, columns[at].type)
+            counts = gone.value_lengths().fill_null(0).cast(pa.int32())
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(n_lines, pa.int32()), counts], names=schema.names)
+
+    return joined.mapInArrow(cut, schema)

@@ -33,10 +33,10 @@ def brute_force(docs: dict[int, str]) -> set[tuple[int, int]]:
             words = [w for w in line.replace("\t", " ").split(" ") if w]
             if len(words) < LEAST_WORDS and len("".join(words)) >= LEAST_CHARS:
                 words = list("".join(words))
-            if len(words) >= LEAST_WORDS:
-                if any(within_one_word(words, e) for e in earlier):
-                    found.add((doc, i))
-                earlier.append(words)
+            long = len(words) >= LEAST_WORDS
+            if words and any(words == e or long and len(e) >= LEAST_WORDS and within_one_word(words, e) for e in earlier):
+                found.add((doc, i))
+            earlier.append(words)
     return found
 
 
@@ -62,7 +62,16 @@ def test_long_lines_of_few_words(spark):
     rows = [(1, line), (2, line.replace("早", "夜")), (3, line[::-1]), (4, "水果和麵包\n" + line), (5, "水果和麵包"),
             (6, "Subscribe to our newsletter"), (7, " Subscribe to  our newsletter")]
     found = {tuple(r) for r in repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
-    assert found == brute_force(dict(rows)) == {(2, 0), (4, 1), (7, 0)}
+    assert found == brute_force(dict(rows)) == {(2, 0), (4, 1), (5, 0), (7, 0)}
+
+
+def test_text_of_many_lines(spark):
+    """A text of 100,000 lines takes as long as many short ones with as many lines."""
+    numbers = "\n".join(map(str, range(100_000)))
+    docs = spark.createDataFrame([(1, "7\n99999"), (2, numbers)], "doc_id bigint, text string")
+    left = drop_repeated_lines(docs).filter("doc_id = 2").first()
+    assert left.n_lines == 100_000 and left.n_removed == 2
+    assert left.text.split("\n") == [x for x in numbers.split("\n") if x not in ("7", "99999")]
 
 
 def test_other_spaces_are_parts_of_words(spark):
