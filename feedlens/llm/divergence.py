@@ -129,7 +129,7 @@ def _price_rows(batches):
         def side(i: int, s: str) -> tuple:
             held = column[f"terms_{s}"][i].values
             ids, p = held.flatten() if held is not None else (pa.array([], pa.int64()),) * 2
-            return ids.to_numpy(), p.to_numpy(), column[f"missing_{s}"][i].as_py()
+            return ids.to_numpy(), p.to_numpy().astype(np.int64), column[f"missing_{s}"][i].as_py()
 
         sums = [price_slice(side(i, "a"), side(i, "b"), column["n_terms"][i].as_py()) for i in range(batch.num_rows)]
         there, back = zip(*sums) if sums else ((), ())
@@ -141,7 +141,7 @@ def _price_rows(batches):
 def _pair_distances(kept: DataFrame, terms: DataFrame, groups: DataFrame) -> DataFrame:
     """``lang, source, item, value`` for each source and each other one of its language."""
     part = F.shiftright("id", SLICE_BITS).alias("slice")
-    lists = kept.groupBy("lang", "source", part).agg(F.sort_array(F.collect_list(F.struct("id", "p"))).alias("terms"))
+    lists = kept.groupBy("lang", "source", part).agg(F.sort_array(F.collect_list(F.struct("id", F.col("p").cast("int")))).alias("terms"))
     slices = terms.groupBy("lang", part).agg(F.count("*").alias("n_terms"))
     # Each source has a row in every slice, if need be without terms.
     sides = slices.join(groups.select("lang", "source", "missing"), "lang").join(lists, ["lang", "source", "slice"], "left")
@@ -176,7 +176,7 @@ def divergence_audit(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, to
               .withColumn("missing", _probability("0", "total")).checkpoint())
     kept = (kept.join(bounded_broadcast(groups), ["lang", "source"])
             .withColumns({"p": _probability("count", "total"), "q": _probability("in_lang", "lang_total")})
-            .select("lang", "source", "term", "id", "p", "q"))
+            .select("lang", "source", "term", "id", "p", "q").checkpoint())
 
     def ranked(values: DataFrame, part: str) -> DataFrame:
         rank = F.expr("row_number() OVER (PARTITION BY lang, source ORDER BY value DESC, item)")
