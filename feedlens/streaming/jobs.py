@@ -111,6 +111,19 @@ def ingest_readings(records: DataFrame, table: str, rejects: str, checkpoint: st
                   trigger_ms=trigger_ms, available_now=available_now)
 
 
+def quarantine_records(records: DataFrame, rejects: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Write undecodable records once each, with the first reason, for jobs whose own
+    output has no place for them."""
+    bad = decode_record_values(records).filter(F.col("reason").isNotNull())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = new_records(batch, f"{checkpoint.rstrip('/')}/identities", batch_id)
+        write_batch(new.select(*RECORD_ID, "reason", F.col("value").cast("string").alias("value")), rejects, batch_id)
+        new.unpersist()
+
+    return _start(bad, "quarantine", checkpoint, write, available_now=available_now)
+
+
 def track_offsets(records: DataFrame, factory: Callable, checkpoint: str,
                   separator: str = "", available_now: bool = False) -> StreamingQuery:
     """Keep the last offset read per topic partition in a key-value store.
