@@ -19,7 +19,8 @@ from feedlens.session import checkpoint_dir
 from feedlens.sinks.stores import TableStore
 from feedlens.sources.topics import record_log
 from feedlens.streaming.jobs import ingest_readings, run_screening
-from feedlens.plans.common import records
+from feedlens.operators.decode import RECORD_ID, decode_record_values
+from feedlens.plans.common import READINGS_SQL, records
 
 # Stored bytes the replay admits per micro-batch.
 BYTES_PER_BATCH = 64 << 20
@@ -99,3 +100,52 @@ SELECT topic, "partition", first_offset, last_offset, records, copies,
        first_time, last_time
 FROM r
 """
+
+
+REASONS = ["null_value", "not_object", "bad_name", "bad_number"]
+
+
+def feed_health_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per topic and hour of arrival: records, redelivered copies, producer resends,
+    usable readings and rejects by reason, to watch the feed by.
+
+    A resend has the key and value of an earlier record of its topic. Records are reduced
+    to digests first, so a payload is never moved; the first record of each digest isn't a
+    resend, which leaves the others without listing them.
+    """
+    checkpoint_dir(spark)
+    micros = F.unix_micros("timestamp")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    key = F.coalesce(F.concat(F.lit("+"), F.hex("key")), F.lit("-"))
+    content = F.sha2(F.concat(key.cast("binary"), F.lit(",").cast("binary"), F.col("value")), 256)
+    found = (decode_record_values(records(spark, tables))
+             .groupBy(*RECORD_ID, "timestamp", F.coalesce("reason", F.lit("valid")).alias("reason"), content.alias("content"))
+             .agg((F.count("*") - 1).alias("copies")).checkpoint())
+    firsts = (found.filter("content IS NOT NULL").groupBy("topic", "content")
+              .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"))
+              .select("topic", F.col("first.timestamp").alias("timestamp"), F.lit(1).alias("first")))
+    return (found.withColumn("first", F.lit(0)).unionByName(firsts, allowMissingColumns=True)
+            .groupBy("topic", hour.alias("hour"))
+            .agg(F.count("offset").alias("records"), F.sum("copies").alias("copies"),
+                 (F.count("content") - F.sum("first")).alias("resends"),
+                 *[F.count_if(F.col("reason") == r).alias(r) for r in ("valid", *REASONS)]))
+
+
+FEED_HEALTH_REPORT_SQL = READINGS_SQL + """
+, judged AS (
+  SELECT topic, date_trunc('hour', "timestamp") AS hour,
+    CASE WHEN "value" IS NULL THEN 'null_value' WHEN o IS NULL THEN 'not_object'
+         WHEN coalesce(length(s_name), 0) = 0 THEN 'bad_name'
+         WHEN i_age IS NULL OR i_temp IS NULL OR i_ct IS NULL THEN 'bad_number' ELSE 'valid' END AS reason,
+    "value" IS NOT NULL AND row_number() OVER (
+      PARTITION BY topic, "key", "value" ORDER BY "timestamp", "partition", "offset") > 1 AS resent
+  FROM fields
+), rows AS (
+  SELECT topic, date_trunc('hour', "timestamp") AS hour, count(*) AS n FROM reading_log GROUP BY ALL
+)
+SELECT topic, make_timestamp(epoch_us(hour)) AS hour, count(*) AS records, any_value(n) - count(*) AS copies,
+  count_if(resent)::BIGINT AS resends, count_if(reason = 'valid')::BIGINT AS valid,
+  count_if(reason = 'null_value')::BIGINT AS null_value, count_if(reason = 'not_object')::BIGINT AS not_object,
+  count_if(reason = 'bad_name')::BIGINT AS bad_name, count_if(reason = 'bad_number')::BIGINT AS bad_number
+FROM judged JOIN rows USING (topic, hour) GROUP BY topic, hour
+"""

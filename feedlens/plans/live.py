@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.plans.common import records
 from feedlens.session import checkpoint_dir
 from feedlens.sources.replay import replay
-from feedlens.streaming import alerts, firings
+from feedlens.streaming import alarms, alerts, board, firings
 from feedlens.streaming.jobs import quarantine_records
 from feedlens.tables import load
 
@@ -41,3 +41,27 @@ def fever_alert_stream(spark: SparkSession, tables: str) -> DataFrame:
         quarantine_records(log, f"{run}/rejects", f"{run}/quarantine", available_now=True)])
     return alerts.alerts(spark.read.parquet(f"{run}/parts")).select(
         "name", "first_ct", "last_ct", "raised_ct", "readings", "max_temp")
+
+
+def live_traffic_board(spark: SparkSession, tables: str) -> DataFrame:
+    """Visits, visitors and top temperature of each age band and hour at every tick of the
+    clock, then the hour's final figures and later corrections."""
+    run = _folder(spark, "board")
+    replay(records(spark, tables), "timestamp", f"{run}/feed", lambda log: [board.run_traffic_board(
+        log, f"{run}/state", f"{run}/rejects", f"{run}/checkpoint", available_now=True)])
+    return board.board(*(spark.read.parquet(f"{run}/state/{name}") for name in ("counts", "visitors")))
+
+
+# Owner line n is taken as known from device line 100 * n on, as neither feed has times.
+DEVICE_LINES_PER_OWNER_LINE = 100
+
+
+def device_alarm_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Every alarm of every device, closed or open, with the owner when it began."""
+    run = _folder(spark, "alarms")
+    replay(load(spark, tables, "device_owners"), "line_no", f"{run}/owner-lines", lambda lines: [alarms.track_owners(
+        lines, f"{run}/owners", f"{run}/owner-checkpoint", available_now=True)], pieces=2)
+    replay(load(spark, tables, "device_feed"), "seq", f"{run}/feed", lambda feed: [alarms.run_device_alarms(
+        feed, f"{run}/alarms", f"{run}/state", f"{run}/rejects", f"{run}/checkpoint", available_now=True)])
+    return alarms.owned_alarms(spark.read.parquet(f"{run}/alarms"), spark.read.parquet(f"{run}/owners"),
+                               DEVICE_LINES_PER_OWNER_LINE)

@@ -47,22 +47,27 @@ def distinct_record_stream(records: DataFrame) -> DataFrame:
 def new_records(batch: DataFrame, identities: str, batch_id: int) -> DataFrame:
     """The distinct records of a micro-batch that no earlier one has brought.
 
-    Identities of all batches are kept in the folder ``identities``. A batch is
-    compared only with those in the offset ranges that it touches, one range for
-    each topic partition, which the stored files' statistics narrow down.
+    The folder ``identities`` has a bit for each offset, in bitmaps of 32,768 offsets of
+    a topic partition. They are nearly all ones, so they are stored in a fraction of
+    their size. A batch is compared only with bitmaps in its own range of offsets.
     """
-    distinct = batch.dropDuplicates(RECORD_ID)
+    place = ["topic", "partition", "bucket"]
+    bucket = F.bitmap_bucket_number("offset").alias("bucket")
+    distinct = batch.dropDuplicates(RECORD_ID).select("*", bucket)
     earlier = _earlier_batches(batch.sparkSession, identities, batch_id)
     if earlier is not None:
-        ranges = distinct.groupBy("topic", "partition").agg(
-            F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
-        touched = F.lit(False)
-        for r in ranges:
-            touched |= ((F.col("topic") == r.topic) & (F.col("partition") == r.partition)
-                        & F.col("offset").between(r.low, r.high))
-        distinct = distinct.join(earlier.filter(touched).select(*RECORD_ID), RECORD_ID, "left_anti")
+        low, high = distinct.agg(F.min("bucket"), F.max("bucket")).first()
+        seen = (earlier.filter(F.col("bucket").between(F.lit(low), F.lit(high)))
+                .groupBy(*place).agg(F.bitmap_or_agg("bits").alias("seen")))
+        at = F.bitmap_bit_position("offset")
+        byte = F.conv(F.hex(F.substring("seen", F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        known = F.expr("shiftright(byte, int(bitmap_bit_position(offset) % 8)) % 2 = 1")
+        distinct = (distinct.join(seen, place, "left").withColumn("byte", byte)
+                    .filter(~F.coalesce(known, F.lit(False))))
     distinct = distinct.select(*batch.columns).persist()
-    write_batch(distinct.select(*RECORD_ID), identities, batch_id)
+    bits = distinct.groupBy("topic", "partition", bucket).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("bits"))
+    write_batch(bits.sortWithinPartitions("bucket"), identities, batch_id)
     return distinct
 
 

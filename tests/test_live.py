@@ -4,9 +4,12 @@ feed gives."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from feedlens.plans import live, readings, wages
-from tests.conftest import normalise, tables
+from feedlens.operators.decode import parse_owner_lines
+from feedlens.plans import common, devices, ingest, live, readings, wages
+from feedlens.tables import load
+from tests.conftest import duck, normalise, tables
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -71,3 +74,60 @@ def test_fever_alerts(spark, folder):
     expected = fever_alerts(readings.decode_readings(spark, tables(folder)).collect())
     assert normalise(live.fever_alert_stream(spark, tables(folder)).collect()) == normalise(expected)
     assert expected or folder != "sf0.01"
+
+
+def board(rows: list) -> list[tuple]:
+    """The board's writings, tick by tick."""
+    hours, found = {}, []
+    for r in rows:
+        hours.setdefault(("01" if r.age < 60 else "02", max(r.ct - r.ct % 3_600_000, -(1 << 63))), []).append(r)
+    arrivals = [r.ms for r in rows]
+    stop = min(t for t in range(max(arrivals) + 1, max(arrivals) + 10_001) if t % 10_000 == 2_000)
+    for (band, start), held in hours.items():
+        end = start + 3_600_000
+        times = [(t, "early") for t in range(start + 2_000, end, 10_000)] if min(arrivals) - 3_600_000 < start < stop else []
+        times.append((end, "final"))
+        times += [(t, "late") for t in sorted({r.ms // 10_000 * 10_000 + (2_000 if r.ms % 10_000 < 2_000 else 12_000)
+                                               for r in held if r.ms >= end})]
+        for at, kind in times:
+            shown = [r for r in held if r.ms < at]
+            if shown and at <= stop:
+                found.append((band, start, at, kind, len(shown), len({r.name for r in shown}), max(r.temp for r in shown)))
+    return found
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_traffic_board(spark, folder):
+    rows = common.readings(spark, tables(folder)).withColumn("ms", F.unix_millis("timestamp")).collect()
+    assert normalise(live.live_traffic_board(spark, tables(folder)).collect()) == normalise(board(rows))
+
+
+def device_alarms(rows: list, owner_lines: list) -> list[tuple]:
+    found, now = [], {}
+    for r in sorted(rows, key=lambda r: r.seq):
+        alarm = now.get(r.device_id)
+        if r.reading > 220:
+            if alarm is None:
+                owners = [o for o in owner_lines if o.device_id == r.device_id and 100 * o.line_no <= r.seq]
+                uid = max(owners, key=lambda o: o.line_no).uid if owners else None
+                alarm = now[r.device_id] = [r.device_id, r.seq, r.dt, None, None, 0, r.reading, uid]
+                found.append(alarm)
+            alarm[5] += 1
+            alarm[6] = max(alarm[6], r.reading)
+        elif r.reading == 220 and alarm:
+            alarm[3:5] = r.seq, r.dt - 1
+            del now[r.device_id]
+    return found
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_device_alarms(spark, folder):
+    owner_lines = parse_owner_lines(load(spark, tables(folder), "device_owners")).collect()
+    expected = device_alarms(devices.devices(spark, tables(folder)).collect(), owner_lines)
+    assert normalise(live.device_alarm_stream(spark, tables(folder)).collect()) == normalise(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_feed_health(spark, folder):
+    got = ingest.feed_health_report(spark, tables(folder)).withColumn("hour", F.col("hour").cast("timestamp_ntz")).collect()
+    assert normalise(got) == normalise(duck(tables(folder)).sql(ingest.FEED_HEALTH_REPORT_SQL).fetchall())
