@@ -9,6 +9,10 @@ from feedlens.llm.texts import quoted
 from feedlens.operators.lookups import bounded_broadcast
 from feedlens.session import checkpoint_dir
 
+# Largest mean that one draw is made for. A larger one is a sum of draws, so its table of
+# probabilities stays short.
+MOST_AT_ONCE = 64.0
+
 # Largest table of sources that is sent to every task; with more sources the
 # rates are joined through a shuffle.
 BROADCAST_SOURCES = 20_000
@@ -60,7 +64,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None,
 
     The number of copies inverts the Poisson distribution whose mean is the
     source's rate (``repetition_rates``) at a uniform draw hashed from ``seed``,
-    the key and, where that is null, the text. So a rerun, or a task repeated
+    the key and, where that is null, the text. A rate over MOST_AT_ONCE is cut into equal
+    parts with a draw each. So a rerun, or a task repeated
     after a lost executor, makes the same copies. The rows come back in an order
     drawn from the same hashes over the whole output.
 
@@ -69,13 +74,19 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None,
     text count as one character; an empty table gives an empty table.
     """
     rates = repetition_rates(docs, weights, exponent, source, text)
-    rates = bounded_broadcast(rates.select(F.col("source").alias("to"), poisson_steps(F.col("rate")).alias("steps")),
-                              BROADCAST_SOURCES)
+    parts = F.greatest(F.ceil(F.col("rate") / MOST_AT_ONCE), F.lit(1)).cast("int")
+    rates = bounded_broadcast(rates.select(F.col("source").alias("to"), parts.alias("parts"),
+                                           poisson_steps(F.col("rate") / parts).alias("steps")), BROADCAST_SOURCES)
     kept = [quoted(c) for c in docs.columns if c.lower() != copy.lower()]
     identity = F.xxhash64(F.lit(seed), quoted(key), F.when(quoted(key).isNull(), quoted(text)))
     rows = docs.select(F.struct(*kept).alias("row"), quoted(source).alias("from"), identity.alias("identity"))
-    draw = F.shiftrightunsigned("identity", 11) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("steps", lambda p: p <= draw))
+
+    def drawn(identity: Column) -> Column:
+        draw = F.shiftrightunsigned(identity, 11) / F.lit(float(1 << 53))
+        return F.size(F.filter("steps", lambda p: p <= draw))
+
+    several = F.aggregate(F.sequence(F.lit(1), F.col("parts")), F.lit(0), lambda n, i: n + drawn(F.xxhash64("identity", i)))
+    copies = F.when(F.col("parts") == 1, drawn(F.col("identity"))).otherwise(several)
     placed = (rows.join(rates, F.col("from").eqNullSafe(F.col("to")))
               .withColumn("copies", F.when(F.col("steps").isNull(), 0).otherwise(copies))
               .filter("copies > 0")

@@ -28,6 +28,17 @@ def test_steps_are_the_cumulative_distribution(spark):
     assert abs(steps[-1] - 1) < 1e-12
 
 
+def test_small_source_beside_a_large_one(spark):
+    """A mean of tens of thousands has the spread of a Poisson distribution, too."""
+    docs = spark.range(24).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 20, "x").otherwise(F.repeat(F.lit("y"), F.lit(250_000))).alias("text"),
+                                  F.when(F.col("id") < 20, "small").otherwise("large").alias("source"))
+    rate = {r.source: r.rate for r in repetition_rates(docs, {"small": 1, "large": 1}).collect()}["small"]
+    counts = [r["count"] for r in mix_sources(docs, {"small": 1, "large": 1}).filter("source = 'small'").groupBy("doc_id").count().collect()]
+    assert rate > 10_000 and len(counts) == 20
+    assert abs(sum(counts) / 20 - rate) < 5 * (rate / 20) ** 0.5
+    assert 0.3 < sum((c - rate) ** 2 for c in counts) / 20 / rate < 2.5
+
+
 def test_draws_repeat_and_order_is_mixed(spark):
     docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.lit("s").alias("source"))
     first, second = ([tuple(r) for r in mix_sources(docs).collect()] for _ in range(2))
