@@ -67,13 +67,3 @@ def parse_compact_utc(text: Column) -> Column:
     ts = F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
                               seconds.cast("decimal(8,6)"), F.lit("UTC"))
     return F.when(digits & (seconds <= 59), F.unix_millis(ts))
-
-
-def epoch_ms(ts: Column) -> Column:
-    """Epoch milliseconds of a timestamp column."""
-    return F.unix_millis(ts.cast("timestamp"))
-
-
-def to_timestamp_ms(ct: Column) -> Column:
-    """Timestamp of epoch milliseconds, for event-time windows and watermarks."""
-    return F.timestamp_millis(ct)

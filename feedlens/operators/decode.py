@@ -109,11 +109,6 @@ def decode_rejects(records: DataFrame) -> DataFrame:
     return distinct_records(rejected)
 
 
-def split_decoded(records: DataFrame, extra: tuple[str, ...] = ("timestamp",)) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of one decode: (valid readings, rejects)."""
-    return decode_readings(records, extra), decode_rejects(records)
-
-
 # ---------------------------------------------------------------------------
 # Text lines
 

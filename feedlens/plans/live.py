@@ -10,9 +10,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from feedlens.operators.decode import READING_COLUMNS, decode_readings
 from feedlens.plans.common import records
 from feedlens.session import checkpoint_dir
+from feedlens.sinks.outputs import print_rows, write_batch
 from feedlens.sources.replay import replay
 from feedlens.streaming import alarms, alerts, board, firings
 from feedlens.streaming.jobs import quarantine_records
@@ -43,6 +47,28 @@ def fever_alert_stream(spark: SparkSession, tables: str) -> DataFrame:
         "name", "first_ct", "last_ct", "raised_ct", "readings", "max_temp")
 
 
+# Rows of each micro-batch that a preview prints.
+PREVIEW_ROWS = 5
+
+
+def console_preview(spark: SparkSession, tables: str) -> DataFrame:
+    """Decode the record log and print the first readings of every micro-batch, labelled,
+    to standard output while the job runs; return all labelled readings."""
+    run = _folder(spark, "preview")
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print_rows(batch.drop("label"), "readings", PREVIEW_ROWS)
+        write_batch(batch, f"{run}/rows", batch_id)
+
+    def start(log: DataFrame) -> list[StreamingQuery]:
+        rows = decode_readings(log, extra=(), distinct=False).select(F.lit("readings").alias("label"), *READING_COLUMNS)
+        return [rows.writeStream.option("checkpointLocation", f"{run}/checkpoint").foreachBatch(show)
+                .trigger(availableNow=True).start()]
+
+    replay(records(spark, tables), "timestamp", f"{run}/feed", start)
+    return spark.read.parquet(f"{run}/rows").drop("batch").distinct()
+
+
 def live_traffic_board(spark: SparkSession, tables: str) -> DataFrame:
     """Visits, visitors and top temperature of each age band and hour at every tick of the
     clock, then the hour's final figures and later corrections."""

@@ -254,15 +254,6 @@ def observed_count(spark: SparkSession, tables: str) -> DataFrame:
     return counted.agg(*[c.alias(k) for k, c in counters.items()])
 
 
-def console_preview(spark: SparkSession, tables: str) -> DataFrame:
-    """Labelled rows for a console preview: each reading with its output label.
-
-    ``feedlens.sinks.outputs`` prints such rows while a job runs.
-    """
-    r = readings(spark, tables, extra=()).select(*READING_COLUMNS)
-    return r.select(F.lit("readings").alias("label"), *READING_COLUMNS)
-
-
 def scan_collection(spark: SparkSession, tables: str, max_rows: int = 10_000) -> DataFrame:
     """The rule table rebuilt from records held by the driver program.
 

@@ -26,16 +26,6 @@ def print_rows(df: DataFrame, label: str, n: int = 20) -> None:
         print(f"{label}> {row.asDict()}")
 
 
-def console_stream(df: DataFrame, label: str, checkpoint: str, output_mode: str = "append",
-                   trigger_seconds: int | None = None):
-    """Print each micro-batch of a stream, labelled with the query name."""
-    writer = (df.writeStream.format("console").queryName(label).outputMode(output_mode)
-              .option("truncate", "false").option("checkpointLocation", checkpoint))
-    if trigger_seconds:
-        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
-
-
 def publish(df: DataFrame, bootstrap_servers: str, topic: str, key: str = "key", value: str = "value",
             partition: str | None = "partition") -> None:
     """Publish keyed messages to a topic (Spark's Kafka sink).

@@ -131,3 +131,10 @@ def test_device_alarms(spark, folder):
 def test_feed_health(spark, folder):
     got = ingest.feed_health_report(spark, tables(folder)).withColumn("hour", F.col("hour").cast("timestamp_ntz")).collect()
     assert normalise(got) == normalise(duck(tables(folder)).sql(ingest.FEED_HEALTH_REPORT_SQL).fetchall())
+
+
+def test_preview_prints_rows_of_every_batch(spark, capsys):
+    rows = live.console_preview(spark, tables("sf0.001"))
+    assert rows.drop("label").exceptAll(readings.decode_readings(spark, tables("sf0.001"))).isEmpty()
+    printed = [x for x in capsys.readouterr().out.splitlines() if x.startswith("readings> ")]
+    assert len(printed) == 3 * live.PREVIEW_ROWS and "'temp'" in printed[0]
