@@ -1,6 +1,5 @@
 """Structured Streaming jobs: checkpointed ingest, consumer positions, the
-visitor set, the reading index, wage windows, device episodes and the
-screening dashboard.
+visitor set, the reading index, wage windows and the screening dashboard.
 
 Each job reads a replayable source (a message topic, or stored record files
 with the same layout), keeps its progress and state in a checkpoint folder,
@@ -19,17 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlens.functions.time import HOUR, format_epoch_ms
 from feedlens.operators.decode import (
     READING_COLUMNS, RECORD_ID, decode_readings, decode_record_values, decode_rejects,
-    decode_wage_lines, parse_owner_lines, valid_devices,
+    decode_wage_lines,
 )
-from feedlens.operators.lookups import bounded_broadcast, latest_per_key
 from feedlens.operators.routing import ABNORMAL_TEMP, age_band
 from feedlens.operators.running import MARKER, Running, running
 from feedlens.operators.windows import HOUR_MS, MINUTE_MS, later, window_starts
 from feedlens.sinks.outputs import write_batch
 from feedlens.sinks.stores import add_to_hash, index_documents, upsert_values
-from feedlens.streaming.state import (
-    closed_episode_stream, count_triggered_stream, count_window_stream,
-)
 
 ARRIVAL = ["timestamp", "topic", "partition", "offset"]
 
@@ -314,24 +309,6 @@ def classify_window_stream(records: DataFrame, rules: DataFrame, lateness: str |
                     F.expr("_sum div count").alias("avg_temp")))
 
 
-def class_count_windows(records: DataFrame, rules: DataFrame, n: int = 10) -> DataFrame:
-    """Per temperature class, one result for every ``n`` classified readings in
-    arrival order, over a record stream (rules replicated to every task)."""
-    from feedlens.operators.lookups import classify_by_range
-    readings = decode_readings(distinct_record_stream(records))
-    classified = classify_by_range(readings, rules).filter(F.col("classify").isNotNull())
-    return count_window_stream(classified.select("classify", "ct", *ARRIVAL), n)
-
-
-def class_triggered_windows(records: DataFrame, rules: DataFrame, n: int = 10,
-                            size_ms: int = 600_000) -> DataFrame:
-    """Count-triggered results per class and ten-minute window over a record stream."""
-    from feedlens.operators.lookups import classify_by_range
-    readings = decode_readings(distinct_record_stream(records))
-    classified = classify_by_range(readings, rules).filter(F.col("classify").isNotNull())
-    return count_triggered_stream(classified.select("classify", "ct", "temp", *ARRIVAL), n, size_ms)
-
-
 def early_window_max(records: DataFrame, checkpoint: str, sink: Callable,
                      interval: str = "10 seconds", window_ms: int = HOUR_MS,
                      lateness: str | None = None) -> StreamingQuery:
@@ -351,23 +328,6 @@ def early_window_max(records: DataFrame, checkpoint: str, sink: Callable,
             .trigger(processingTime=interval).start())
 
 
-def run_device_report(feed: DataFrame, owners: DataFrame, table: str, checkpoint: str,
-                      available_now: bool = False) -> StreamingQuery:
-    """Device job: closed abnormal episodes with the device owner.
-
-    ``feed`` is a stream of ``seq, line`` device lines; ``owners`` the owner
-    list lines (``line_no, line``), taken as a snapshot and replicated to
-    every task after a size check.
-    """
-    episodes = closed_episode_stream(valid_devices(feed))
-    owner = latest_per_key(parse_owner_lines(owners), "device_id", ["uid"], "line_no")
-    owner = bounded_broadcast(owner.select(F.col("device_id").alias("_d"), "uid"))
-    report = (episodes.join(owner, F.col("device_id") == F.col("_d"), "left")
-              .select("uid", "device_id", "start_dt", "stop_dt", "duration", "close_seq"))
-    return _start(report, "device_report", checkpoint, lambda b, i: write_batch(b, table, i),
-                  available_now=available_now)
-
-
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows written by micro-batches before ``batch_id``; None for the first one.
 
@@ -382,6 +342,35 @@ def _previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFra
     return spark.read.parquet(f"{path}/batch={batch_id - 1}") if batch_id else None
 
 
+def _continued(traced: DataFrame, before: DataFrame | None, key: str | list[str], aggs: list[Running]) -> DataFrame:
+    """Running values that go on from the totals ``before``."""
+    if before is None:
+        return traced
+    keys = [key] if isinstance(key, str) else key
+    before = before.select(*keys, *[F.col(a.name).alias(f"_prev_{a.name}") for a in aggs])
+    joined = traced.join(before, keys, "left")
+    return joined.withColumns({a.name: _together(a, F.col(f"_prev_{a.name}")) for a in aggs}).drop(
+        *[f"_prev_{a.name}" for a in aggs])
+
+
+def _together(agg: Running, before: Column) -> Column:
+    if agg.kind in ("sum", "count"):
+        return F.coalesce(before, F.lit(0)) + F.col(agg.name)
+    return (F.greatest if agg.kind == "max" else F.least)(before, F.col(agg.name))
+
+
+def _with_firsts(readings: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Readings with a marker row before each visitor's first one in its age band,
+    unless ``seen`` has them already."""
+    firsts = (readings.groupBy("age_range", "name").agg(F.min(F.struct(*ARRIVAL)).alias("f"))
+              .select("age_range", "name", "f.*"))
+    if seen is not None:
+        firsts = firsts.join(seen, ["age_range", "name"], "left_anti")
+    markers = firsts.select(*ARRIVAL, "age_range", F.lit(None).cast("int").alias("temp"), F.lit(1).alias(MARKER))
+    data = readings.select(*ARRIVAL, "age_range", "temp", F.lit(0).alias(MARKER))
+    return data.unionByName(markers).withColumn("_rank", -F.col(MARKER))
+
+
 def _carry_running(spark: SparkSession, rows: DataFrame, keys: list[str], aggs: list[Running],
                    state: str, batch_id: int, order: list[str]) -> DataFrame:
     """Running aggregates of one micro-batch, continued from earlier batches.
@@ -390,21 +379,11 @@ def _carry_running(spark: SparkSession, rows: DataFrame, keys: list[str], aggs:
     snapshot, ``state/batch=<id>``; the next batch reads only the snapshot
     before it. A replayed batch rewrites its own snapshot from the same input.
     """
-    traced = running(rows, keys, order, aggs)
     prev = _previous_snapshot(spark, state, batch_id)
-    if prev is not None:
-        prev = prev.select(*keys, *[F.col(a.name).alias(f"_prev_{a.name}") for a in aggs])
-        traced = traced.join(prev, keys, "left")
-        for a in aggs:
-            before = F.col(f"_prev_{a.name}")
-            combined = (F.coalesce(before, F.lit(0)) + F.col(a.name) if a.kind in ("sum", "count")
-                        else F.greatest(before, F.col(a.name)) if a.kind == "max"
-                        else F.least(before, F.col(a.name)))
-            traced = traced.withColumn(a.name, combined).drop(f"_prev_{a.name}")
+    traced = _continued(running(rows, keys, order, aggs), prev, keys, aggs)
     last = _totals(traced, keys, [a.name for a in aggs], order)
     if prev is not None:
-        carried = prev.select(*keys, *[F.col(f"_prev_{a.name}").alias(a.name) for a in aggs])
-        last = last.unionByName(carried.join(last.select(*keys), keys, "left_anti"))
+        last = last.unionByName(prev.join(last.select(*keys), keys, "left_anti"))
     write_batch(last, state, batch_id)
     return traced
 
@@ -427,80 +406,65 @@ def run_screening(records: DataFrame, state: str, checkpoint: str, rejects: str,
     abnormal documents per event hour (count and top temperature of readings
     above ``threshold``; id = hour + count).
 
-    Documents follow arrival order. While batches come in that order, running
-    totals and the (band, name) pairs already seen carry over in ``state``. A batch
-    with a reading from before an earlier batch's last one changes what follows
-    that reading, so its documents are made anew from the stored readings.
+    Documents follow arrival order, and a reading from before an earlier batch's last one
+    changes those behind it. So each batch takes up the stored readings of its own hours of
+    arrival and later ones, and the totals of the hours before, which are kept per hour.
     """
     spark = records.sparkSession
+    hour_us = 3_600_000_000
 
     def write(read: DataFrame, batch_id: int) -> None:
-        read.persist()
         batch = new_records(read, f"{state}/identities", batch_id)
         write_batch(decode_rejects(batch), rejects, batch_id)
-        readings = decode_readings(batch, distinct=False).select(*ARRIVAL, "name", "age", "temp", "ct").persist()
+        readings = (decode_readings(batch, distinct=False)
+                    .select(*ARRIVAL, "name", age_band(F.col("age")).alias("age_range"), "temp", "ct").persist())
         add_to_hash(readings, hash_name, "name", visitors, version=batch_id)
 
-        stored = _earlier_batches(spark, f"{state}/readings", batch_id)
+        earlier = {name: _earlier_batches(spark, f"{state}/{name}", batch_id) for name in ("readings", "traffic", "abnormal", "seen")}
+        arrived = F.unix_micros("timestamp")
+        block = (arrived - F.pmod(arrived, F.lit(hour_us))).alias("block")
         write_batch(readings.sortWithinPartitions("timestamp"), f"{state}/readings", batch_id)
-        first = readings.agg(F.min("timestamp")).first()[0]
-        late = stored is not None and first is not None and not stored.filter(F.col("timestamp") >= first).isEmpty()
-        if late:
-            restate(stored.drop("batch").unionByName(readings), first, batch_id)
-        else:
-            carry_on(readings, batch_id)
+        write_batch(readings.groupBy(block, "age_range").agg(F.count("*").alias("pv"), F.max("temp").alias("max_temp")),
+                    f"{state}/traffic", batch_id)
+        write_batch(hot(readings).groupBy(block, "hour").agg(F.count("*").alias("sum"), F.max("temp").alias("max_temp")),
+                    f"{state}/abnormal", batch_id)
+        write_batch(readings.groupBy("age_range", "name").agg(F.min(arrived).alias("first")), f"{state}/seen", batch_id)
+        first = readings.agg(F.min(arrived)).first()[0]
+        if first is not None:
+            index(readings, earlier, first, batch_id)
         readings.unpersist()
         batch.unpersist()
-        read.unpersist()
 
-    def index(traffic: DataFrame, abnormal: DataFrame, batch_id: int) -> None:
-        docs = traffic.select(F.concat("age_range", F.col("pv").cast("string")).alias("doc_id"),
-                              "age_range", "pv", "uv", "max_temp")
+    def hot(readings: DataFrame) -> DataFrame:
+        return readings.filter(F.col("temp") > threshold).withColumn("hour", format_epoch_ms(F.col("ct"), HOUR))
+
+    def index(readings: DataFrame, earlier: dict[str, DataFrame | None], first: int, batch_id: int) -> None:
+        """Documents of all readings from the time ``first`` on."""
+        since = first - first % hour_us
+        traffic_before = abnormal_before = seen = None
+        if batch_id:
+            stored = earlier["readings"].filter(F.col("timestamp") >= F.timestamp_micros(F.lit(since)))
+            readings = stored.drop("batch").unionByName(readings)
+            seen = earlier["seen"].filter(F.col("first") < since).select("age_range", "name").distinct()
+            abnormal_before = earlier["abnormal"].filter(F.col("block") < since).groupBy("hour").agg(
+                F.sum("sum").alias("sum"), F.max("max_temp").alias("max_temp"))
+            traffic_before = earlier["traffic"].filter(F.col("block") < since).groupBy("age_range").agg(
+                F.sum("pv").alias("pv"), F.max("max_temp").alias("max_temp")).join(
+                seen.groupBy("age_range").agg(F.count("*").alias("uv")), "age_range")
+        changed = F.col("timestamp") >= F.timestamp_micros(F.lit(first))
+        traffic = _continued(running(_with_firsts(readings, seen), ["age_range"], [*ARRIVAL, "_rank"], traffic_values),
+                             traffic_before, "age_range", traffic_values)
+        docs = traffic.filter((F.col(MARKER) == 0) & changed).select(
+            F.concat("age_range", F.col("pv").cast("string")).alias("doc_id"), "age_range", "pv", "uv", "max_temp")
         index_documents(docs, "doc_id", traffic_index, version=batch_id)
-        index_documents(abnormal.select(F.concat("hour", F.col("sum").cast("string")).alias("doc_id"),
-                                        "hour", "sum", "max_temp"),
-                        "doc_id", abnormal_index, version=batch_id)
+        abnormal = _continued(running(hot(readings), ["hour"], ARRIVAL, abnormal_values), abnormal_before, "hour", abnormal_values)
+        index_documents(abnormal.filter(changed).select(
+            F.concat("hour", F.col("sum").cast("string")).alias("doc_id"), "hour", "sum", "max_temp"),
+            "doc_id", abnormal_index, version=batch_id)
 
     traffic_values = [Running("pv", "sum", (F.lit(1) - F.col(MARKER)).cast("bigint")),
                       Running("uv", "sum", F.col(MARKER).cast("bigint")),
                       Running("max_temp", "max", F.col("temp"))]
     abnormal_values = [Running("sum", "count", F.lit(True)), Running("max_temp", "max", F.col("temp"))]
 
-    def with_firsts(readings: DataFrame, seen: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        """Readings by age band with a marker at each visitor's first one there,
-        and those first ones."""
-        banded = readings.withColumn("age_range", age_band(F.col("age")))
-        firsts = (banded.groupBy("age_range", "name").agg(F.min(F.struct(*ARRIVAL)).alias("f"))
-                  .select("age_range", "name", *[F.col(f"f.{c}").alias(c) for c in ARRIVAL]))
-        if seen is not None:
-            firsts = firsts.join(seen.select("age_range", "name"), ["age_range", "name"], "left_anti")
-        markers = firsts.select(*ARRIVAL, "age_range", F.lit(None).cast("string").alias("name"),
-                                F.lit(None).cast("int").alias("temp"), F.lit(1).alias(MARKER))
-        data = banded.select(*ARRIVAL, "age_range", "name", "temp", F.lit(0).alias(MARKER))
-        return data.unionByName(markers).withColumn("_rank", -F.col(MARKER)), firsts
-
-    def hot(readings: DataFrame) -> DataFrame:
-        return readings.filter(F.col("temp") > threshold).withColumn("hour", format_epoch_ms(F.col("ct"), HOUR))
-
-    def carry_on(readings: DataFrame, batch_id: int) -> None:
-        merged, firsts = with_firsts(readings, _earlier_batches(spark, f"{state}/seen", batch_id))
-        write_batch(firsts.select("age_range", "name"), f"{state}/seen", batch_id)
-        traffic = _carry_running(spark, merged, ["age_range"], traffic_values, f"{state}/traffic", batch_id,
-                                 [*ARRIVAL, "_rank"])
-        abnormal = _carry_running(spark, hot(readings), ["hour"], abnormal_values, f"{state}/abnormal", batch_id, ARRIVAL)
-        index(traffic.filter(F.col(MARKER) == 0), abnormal, batch_id)
-
-    def restate(readings: DataFrame, since, batch_id: int) -> None:
-        seen = _earlier_batches(spark, f"{state}/seen", batch_id)
-        merged, firsts = with_firsts(readings, None)
-        new = firsts.select("age_range", "name").join(seen, ["age_range", "name"], "left_anti")
-        write_batch(new, f"{state}/seen", batch_id)
-        traffic = running(merged, ["age_range"], [*ARRIVAL, "_rank"], traffic_values)
-        abnormal = running(hot(readings), ["hour"], ARRIVAL, abnormal_values)
-        write_batch(_totals(traffic, ["age_range"], ["pv", "uv", "max_temp"], [*ARRIVAL, "_rank"]),
-                    f"{state}/traffic", batch_id)
-        write_batch(_totals(abnormal, ["hour"], ["sum", "max_temp"], ARRIVAL), f"{state}/abnormal", batch_id)
-        changed = F.col("timestamp") >= F.lit(since)
-        index(traffic.filter((F.col(MARKER) == 0) & changed), abnormal.filter(changed), batch_id)
-
     return _start(records, "screening", checkpoint, write, available_now=available_now)

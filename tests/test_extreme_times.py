@@ -5,16 +5,15 @@ from __future__ import annotations
 import os
 import shutil
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from feedlens.operators.patterns import episode_trace
+from feedlens.operators.patterns import episode_trace, number_before
 from feedlens.plans import classify, traces
 from feedlens.sources.topics import record_log
-from feedlens.streaming import jobs
-from feedlens.streaming.state import _advance_episodes
+from feedlens.streaming import counts, jobs
+from feedlens.streaming.alarms import alarms_after
 from tests.conftest import normalise, tables
 
 FIRST, LAST = -(1 << 63), (1 << 63) - 1
@@ -56,26 +55,24 @@ def test_closing_number_may_be_the_smallest(spark):
     rows = [(1, "d", 7, 230), (2, "d", -(1 << 31), 220)]
     trace = episode_trace(spark.createDataFrame(rows, "seq bigint, device_id string, dt int, reading int"))
     assert [(r.start_dt, r.stop_dt) for r in trace.orderBy("seq").collect()] == [(7, None), (7, -(1 << 31))]
-    closed, count, _ = _advance_episodes("d", pd.DataFrame(rows, columns=["seq", "d", "dt", "reading"]).astype(
-        {"dt": "int32"}), 0, None, 220)
-    assert closed["stop_dt"].tolist() == [-(1 << 31)] and count == 0
+    closed = alarms_after(spark.createDataFrame(rows, "seq bigint, device_id string, dt int, reading int"), None)
+    assert closed.select(number_before(closed.close.dt)).first()[0] == -(1 << 31)
 
 
 def test_streams_go_on(spark, folder, tmp_path):
     """Each window stream takes the readings in and agrees with its batch query."""
     path, _ = folder
     rules = classify.rules(spark, path)
-    streams = {
-        "sliding": (lambda s: jobs.classify_window_stream(s, rules), classify.classify_and_window),
-        "triggered": (lambda s: jobs.class_triggered_windows(s, rules), classify.count_triggered_results),
-    }
-    for name, (job, query) in streams.items():
-        log = record_log(spark, path, streaming=True)
-        out = str(tmp_path / name)
-        mode = "update" if name == "sliding" else "append"
-        (job(log).writeStream.outputMode(mode).option("checkpointLocation", f"{out}-progress").trigger(availableNow=True)
-         .foreachBatch(lambda b, i: b.write.mode("append").parquet(out)).start().awaitTermination())
-        assert normalise(spark.read.parquet(out).collect()) == normalise(query(spark, path).collect())
+    out = str(tmp_path / "sliding")
+    (jobs.classify_window_stream(record_log(spark, path, streaming=True), rules).writeStream.outputMode("update")
+     .option("checkpointLocation", f"{out}-progress").trigger(availableNow=True)
+     .foreachBatch(lambda b, i: b.write.mode("append").parquet(out)).start().awaitTermination())
+    assert normalise(spark.read.parquet(out).collect()) == normalise(classify.classify_and_window(spark, path).collect())
+    out = str(tmp_path / "triggered")
+    counts.run_triggered_windows(record_log(spark, path, streaming=True), lambda: rules, out, f"{out}-state",
+                                 f"{out}-progress", available_now=True).awaitTermination()
+    got = spark.read.parquet(out).drop("batch")
+    assert normalise(got.collect()) == normalise(classify.count_triggered_results(spark, path).collect())
     for lateness in (None, "1 hour"):
         tops = []
         q = jobs.early_window_max(record_log(spark, path, streaming=True), str(tmp_path / f"tops-{lateness}"),

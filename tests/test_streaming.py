@@ -18,7 +18,7 @@ from feedlens.plans import devices as device_plans
 from feedlens.plans import readings as reading_plans
 from feedlens.plans import traces, wages
 from feedlens.sinks.stores import DirectoryStore, directory_store
-from feedlens.streaming import jobs
+from feedlens.streaming import alarms, counts, jobs
 from tests.conftest import normalise, tables
 
 SF = "sf0.001"
@@ -120,11 +120,11 @@ def test_device_episodes_stream_equals_batch(spark, work):
     owners = spark.read.parquet(os.path.join(tables(SF), "device_owners.parquet"))
     table, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
     os.link(files[0], os.path.join(src, "a.parquet"))
-    run(jobs.run_device_report(stream_of(spark, src, "device_feed"), owners, table, ckpt,
+    run(alarms.run_device_report(stream_of(spark, src, "device_feed"), owners, table, ckpt,
                                available_now=True))
     for i, f in enumerate(files[1:]):
         os.link(f, os.path.join(src, f"b{i}.parquet"))
-    run(jobs.run_device_report(stream_of(spark, src, "device_feed"), owners, table, ckpt,
+    run(alarms.run_device_report(stream_of(spark, src, "device_feed"), owners, table, ckpt,
                                available_now=True))
     got = spark.read.parquet(table).drop("batch")
     expected = device_plans.device_anomaly_report(spark, tables(SF))
@@ -213,11 +213,8 @@ def test_count_window_stream_equals_batch(spark, work):
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ck")
 
     def run_once():
-        windows = jobs.class_count_windows(stream_of(spark, src, "reading_log"), rules)
-        q = (windows.writeStream.option("checkpointLocation", ckpt)
-             .foreachBatch(lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}"))
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
+        run(counts.run_count_windows(stream_of(spark, src, "reading_log"), lambda: rules, out, os.path.join(work, "state"), ckpt,
+                                     available_now=True))
 
     os.link(files[0], os.path.join(src, "a.parquet"))
     run_once()
@@ -239,11 +236,8 @@ def test_count_triggered_stream_equals_batch(spark, work):
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ck")
     for i, f in enumerate(files):
         os.link(f, os.path.join(src, f"c{i}.parquet"))
-        windows = jobs.class_triggered_windows(stream_of(spark, src, "reading_log"), rules, n=2)
-        q = (windows.writeStream.option("checkpointLocation", ckpt)
-             .foreachBatch(lambda b, j: b.write.mode("overwrite").parquet(f"{out}/batch={j}"))
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
+        run(counts.run_triggered_windows(stream_of(spark, src, "reading_log"), lambda: rules, out, os.path.join(work, "state"),
+                                         ckpt, n=2, available_now=True))
     got = spark.read.parquet(out).drop("batch")
     classified = classify_plans.classified(spark, tables(SF)).filter(F.col("classify").isNotNull())
     from feedlens.operators.windows import count_triggered
@@ -302,3 +296,18 @@ def test_arrival_windows_count_every_classified_reading(spark, work):
     expected = {r.classify: r.n for r in classify_plans.range_classify(spark, tables(SF))
                 .filter(F.col("classify").isNotNull()).groupBy("classify").agg(F.count("*").alias("n")).collect()}
     assert per_class == expected
+
+
+def test_changed_rules_apply_to_later_readings(spark, work):
+    """Each run has rules of its own, which put all readings into one class."""
+    staging, src = os.path.join(work, "staging"), os.path.join(work, "src")
+    os.makedirs(src)
+    files = chunked("reading_log", "timestamp", 2, staging)
+    for name, file in zip("ab", files):
+        os.link(file, os.path.join(src, f"{name}.parquet"))
+        rules = spark.createDataFrame([("1", -(1 << 31), (1 << 31) - 1, name)], "id string, min_temp int, max_temp int, classify string")
+        run(counts.run_count_windows(stream_of(spark, src, "reading_log"), lambda: rules, os.path.join(work, "out"),
+                                     os.path.join(work, "state"), os.path.join(work, "ck"), n=1, available_now=True))
+    got = {r.classify: r["count"] for r in spark.read.parquet(os.path.join(work, "out")).groupBy("classify").count().collect()}
+    both = reading_plans.decode_readings(spark, tables(SF)).count()
+    assert set(got) == {"a", "b"} and sum(got.values()) == both
