@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.session import checkpoint_dir
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table below the shared checkpoint folder. Like a checkpoint it cuts the
+    lineage, but columns of ids and hashes take a fraction of the space."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _towards_least(edges: DataFrame, keep_all: bool) -> DataFrame:
     """Hang the neighbours of each node ``u`` on the least of them."""
     least = edges.groupBy("u").agg(F.min("v").alias("least"))
@@ -27,9 +37,8 @@ def components(edges: DataFrame) -> DataFrame:
     logarithm of the size, keeps no node's neighbours together in memory, and writes
     each round to the shared checkpoint folder.
     """
-    checkpoint_dir(edges.sparkSession)
     down = edges.filter("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    down, before = down.checkpoint(), None
+    down, before = written(down), None
     while True:
         state = down.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before or state[0] == 0:
@@ -41,4 +50,4 @@ def components(edges: DataFrame) -> DataFrame:
         small = large.join(least, "u").select(
             F.explode(F.array(F.struct("u", F.col("least").alias("v")),
                               F.struct(F.col("v").alias("u"), F.col("least").alias("v")))).alias("e"))
-        down = small.select("e.*").filter("u != v").distinct().checkpoint()
+        down = written(small.select("e.*").filter("u != v").distinct())

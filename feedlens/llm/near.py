@@ -20,10 +20,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.graph import components
+from feedlens.llm.graph import components, written
 from feedlens.llm.texts import SpanHashes, each, map_texts, mixed, shingle_set
 from feedlens.operators.lookups import bounded_broadcast
-from feedlens.session import checkpoint_dir
 
 BINS, BAND = 128, 5  # 25 bands: a pair at similarity 0.8 shares none with odds of 5 in 100,000
 STARS = 3
@@ -71,12 +70,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     input row. Texts without words have no links. Rows with equal ids are taken
     as copies of one document; rows without an id are left out.
     """
-    checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).filter("doc_id IS NOT NULL")
-    sets = map_texts(texts, "text", "n_shingles bigint, content bigint, bands array<bigint>",
-                     each(_describe), as_bytes=True).checkpoint()
-    classes = sets.filter("n_shingles > 0").groupBy("content", "n_shingles").agg(
-        F.min("doc_id").alias("node"), F.first("bands").alias("bands")).checkpoint()
+    sets = written(map_texts(texts, "text", "n_shingles bigint, content bigint, bands array<bigint>",
+                             each(_describe), as_bytes=True))
+    classes = written(sets.filter("n_shingles > 0").groupBy("content", "n_shingles").agg(
+        F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
 
     roots = link_classes(classes, texts, percent)
     named = (classes.select("content", "n_shingles", "node").join(roots, "node", "left")
@@ -91,11 +89,11 @@ def link_classes(classes: DataFrame, texts: DataFrame, percent: int) -> DataFram
     """``node`` and ``root`` of each class that confirmed links lead to a lesser one."""
     members = classes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    members = members.join(shared, "bucket").checkpoint()
+    members = written(members.join(shared, "bucket"))
     # A document that meets many others is likely the one they were copied from.
     weights = members.groupBy("node").agg(F.sum("members").alias("weight"))
-    members = members.drop("members").join(weights, "node").withColumn("root", F.col("node")).checkpoint()
-    sets = whole_sets(texts, weights).checkpoint()
+    members = written(members.drop("members").join(weights, "node").withColumn("root", F.col("node")))
+    sets = written(whole_sets(texts, weights))
 
     links = None
     for star in range(STARS):
@@ -107,14 +105,14 @@ def link_classes(classes: DataFrame, texts: DataFrame, percent: int) -> DataFram
             F.min_by(F.struct("node", "root"), rank).alias("centre"),
             F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
         # A bucket within one component has nothing left to find.
-        members = members.join(centres.drop("low", "high"), "bucket").checkpoint()
-        new = confirm(_pairs(members), sets, percent).checkpoint()
+        members = written(members.join(centres.drop("low", "high"), "bucket"))
+        new = written(confirm(_pairs(members), sets, percent))
         members = members.drop("centre")
         if not new.isEmpty():
             links = _joined(links, new)
             members = _rooted(members, links)
     several = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    left = members.join(several, "bucket", "left_semi").select("node", "root").distinct().checkpoint()
+    left = written(members.join(several, "bucket", "left_semi").select("node", "root").distinct())
     links = _link_rest(left, sets, links, percent)
     if links is None:
         return classes.select("node", F.col("node").alias("root")).limit(0)
@@ -143,7 +141,7 @@ def _by_first_shared(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFra
     every = sets.join(nodes, "node").select("node", "root", F.size("shingles").alias("size"),
                                             F.explode("shingles").alias("shingle"))
     common = every.groupBy("shingle").agg(F.count("*").alias("times")).filter(F.col("times") > RARE)
-    common = bounded_broadcast(common.checkpoint(), BROADCAST_SHINGLES)
+    common = bounded_broadcast(written(common), BROADCAST_SHINGLES)
     ordered = every.join(common, "shingle", "left").groupBy("node", "root", "size").agg(
         F.sort_array(F.collect_list(F.struct(F.coalesce("times", F.lit(0)), "shingle"))).alias("ordered"))
     # Similar sets differ in few shingles, so the first shared one comes early.
@@ -165,14 +163,13 @@ def _link_rest(nodes: DataFrame, sets: DataFrame, roots: DataFrame | None, perce
         groups = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                                 F.min("size").alias("least")).filter("low < high")
         enough = (100 + percent) * F.col("rest") >= percent * (F.col("size") + F.col("least"))
-        members = members.join(groups, "shingle").filter(enough).drop("low", "high", "least").checkpoint()
+        members = written(members.join(groups, "shingle").filter(enough).drop("low", "high", "least"))
         if members.isEmpty():
             return roots
-        centres = members.groupBy("shingle", F.pmod(F.xxhash64("node"), F.lit(parts)).alias("part")).agg(
-            F.min_by(F.struct("node", "root", "size", "rest"), F.struct("size", "node")).alias("centre")
-        ).drop("part").checkpoint()
+        centres = written(members.groupBy("shingle", F.pmod(F.xxhash64("node"), F.lit(parts)).alias("part")).agg(
+            F.min_by(F.struct("node", "root", "size", "rest"), F.struct("size", "node")).alias("centre")).drop("part"))
         alike = ((100 + percent) * F.least("rest", "centre.rest") >= percent * (F.col("size") + F.col("centre.size")))
-        new = confirm(_pairs(members.join(centres, "shingle").filter(alike)), sets, percent).checkpoint()
+        new = written(confirm(_pairs(members.join(centres, "shingle").filter(alike)), sets, percent))
         members = members.join(centres.select("shingle", F.col("centre.node").alias("node")), ["shingle", "node"], "left_anti")
         if not new.isEmpty():
             roots = _joined(roots, new)
