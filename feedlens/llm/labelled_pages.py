@@ -32,15 +32,22 @@ FURNITURE = [
     *((f'<div class="{name}">', f"{_SENTENCE}") for name in (
         "ad", "ads", "advert", "advertisement", "banner", "promo", "promotion", "sponsor", "sponsored", "cookie",
         "cookies", "consent", "notice", "alert", "popup", "modal", "overlay", "newsletter", "subscribe", "signup", "login",
-        "search", "footer", "copyright", "legal", "disclaimer", "widget")),
+        "search", "masthead", "outbrain", "taboola", "footer", "copyright", "legal", "disclaimer", "widget")),
     *((f'<div id="{name}">', f"<h3>Latest</h3><p>{_SENTENCE}</p><p>{_SHORT}</p>") for name in (
         "sidebar", "side", "rail", "comments", "comment", "comment-list", "replies", "reply", "responses", "discussion",
-        "reviews", "disqus")),
+        "reviews", "disqus", "ugc")),
     *((f'<section class="{name}">', f"<p>{_SENTENCE}</p><div class='comment'><p>{_SENTENCE}</p></div>") for name in (
         "comments", "reader-comments", "notice", "sidebar")),
 ]
 
 
+# Names that say nothing about what an element holds.
+_PLAIN = ["box", "cell", "inner", "wide", "block", "panel", "region", "frame"]
+
+# Names of parts of an article that is about something furniture is named for.
+_ABOUT = ["how-{}-works", "{}-in-depth", "about-the-{}", "{}-question", "why-{}"]
+
+
 def _closed(opening: str, inside: str, main: int) -> str:
     name = opening[1:-1].split()[0]
     return f'{opening[:-1]} data-main="{main}">{inside}</{name}>'
@@ -57,4 +64,22 @@ def pages() -> list[str]:
             body = within * (i % 2) + body + last
         middle = before + _closed(ARTICLES[i % len(ARTICLES)], body, 1) + after
         made.append(f'<body><div class="wrapper">{middle}</div></body>' if i % 5 == 0 else f"<body>{middle}</body>")
+        made.append(_unnamed(i, before, after))
     return made
+
+
+def _unnamed(i: int, before: str, after: str) -> str:
+    """A page whose article no name gives away: it lies in the body, in a table's cell or in
+    an element of any name, and may have parts named like furniture."""
+    body = (_PROSE, _RICH, f"<h1>High water</h1><p>{_SENTENCE}</p>")[i % 3]
+    if i % 4 == 0:
+        return f'<body data-main="1">{before}{body}{after}</body>'
+    if i % 4 == 1:
+        return f'<body><table><tr><td data-main="0">{_LINKS}</td><td data-main="1">{body}</td></tr></table>{after}</body>'
+    name = _PLAIN[i % len(_PLAIN)]
+    if i % 4 == 2:
+        other = f'<div class="{name}">{_LINKS}</div><div class="{name}"><p>{_SHORT}</p></div>'
+        return f'<body>{before}{other}<div class="{name}" data-main="1">{body}</div>{after}</body>'
+    topic = FURNITURE[i % len(FURNITURE)][0].strip("<>").split('"')[-2:][0]
+    part = _ABOUT[i % len(_ABOUT)].format(topic)
+    return f'<body>{before}<main data-main="1"><section id="{part}">{body}</section></main>{after}</body>'

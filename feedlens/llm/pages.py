@@ -2,7 +2,7 @@
 
 Every block element is a variable, main text or not. A log-linear potential rates
 what the element is like (its name, the words of its class and id, its share of
-link text), and a potential between parent and child says how the states go
+link text and of the page's prose), and a potential between parent and child says how the states go
 together. Messages passed from the leaves up and from the root down give each
 element's exact marginal; the same marginals give the gradient in training.
 """
@@ -29,6 +29,11 @@ NEUTRAL = frozenset("""blockquote caption center dd details div dl dt fieldset f
     li ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 # Elements whose content a browser doesn't show as text.
 UNSEEN = ("script", "style", "template", "noscript", "title", "textarea", "svg", "iframe", "object")
+# Parts of forms; their text isn't the page's.
+CONTROLS = ("select", "button", "datalist", "label")
+# Prose has whole sentences: so many characters at least, and a mark that ends one.
+PROSE_CHARS = 50
+_SENTENCE_END = re.compile("[.!?…。！？]")
 # A new one of these ends an open one.
 SIBLINGS = {"li": "li", "tr": "tr td th", "td": "td th", "th": "td th", "dt": "dt dd", "dd": "dt dd", "option": "option"}
 _LISTS = frozenset("ul ol dl table select article section div".split())
@@ -36,10 +41,10 @@ _LISTS = frozenset("ul ol dl table select article section div".split())
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"""|<svg(?=[\s/])(?:=\s*(?:"[^"]*"|'[^']*'|[^\s>]+)|/(?!>)|[^>=/])*+/>"""  # closes itself
-    rf"|<(?P<unseen>{'|'.join(UNSEEN)})(?=[\s/>])[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
+    rf"|<(?P<unseen>{'|'.join(UNSEEN + CONTROLS)})(?=[\s/>])[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*+)>"""
     r"|<[!?/][^>]*(?:>|\Z)|<[a-z][^>]*\Z", re.I | re.S)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|data-main|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|data-main|hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -49,7 +54,7 @@ class Page:
     def __init__(self, html: str):
         self.parents, self.names, self.marks, self.labels = [-1], ["html"], [()], [0]
         self.texts: list[tuple[int, str]] = []
-        self.chars, self.link_chars = [0], [0]
+        self.chars, self.link_chars, self.hidden = [0], [0], [False]
         self.open, self.pieces, self.in_link = [0], [], False
         at = 0
         for tag in _TAG.finditer(html):
@@ -80,11 +85,12 @@ class Page:
     def _end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         self.pieces = []
-        if text:
+        if text and not self.hidden[self.open[-1]]:
             self.texts.append((self.open[-1], text))
 
     def _begin(self, name: str, attributes: str) -> None:
         if name in ("html", "body"):
+            self.labels[0] |= 'data-main="1"' in attributes
             return
         if self.names[self.open[-1]] == "p":
             self.open.pop()
@@ -95,19 +101,22 @@ class Page:
                 break
             if other in _LISTS:
                 break
-        marks, label = [], self.labels[self.open[-1]]
+        marks, label, hidden = [], self.labels[self.open[-1]], self.hidden[self.open[-1]]
         for key, value in _ATTRIBUTE.findall(attributes) if attributes else ():
             value = value.strip("\"'")
             if key == "data-main":
                 label = int(value)
             elif key.lower() == "hidden":
-                marks.append("hidden")
+                hidden = True
+            elif key.lower() == "style":
+                hidden |= "display:none" in value.replace(" ", "").lower()
             else:
                 marks += [w.lower() for w in _WORDS.findall(value)]
         self.parents.append(self.open[-1])
         self.names.append(name)
         self.marks.append(tuple(marks))
         self.labels.append(label)
+        self.hidden.append(hidden)
         self.chars.append(0)
         self.link_chars.append(0)
         if name not in VOID:
@@ -121,11 +130,25 @@ class Page:
 
     def features(self) -> list[list[str]]:
         """What each element is like."""
+        own_prose = [0] * len(self.names)
+        for i, text in self.texts:
+            if len(text) >= PROSE_CHARS and self.link_chars[i] * 2 <= self.chars[i] and _SENTENCE_END.search(text):
+                own_prose[i] += len(text)
+        total, below, direct = sum(own_prose), own_prose[:], own_prose[:]
+        for i in range(len(self.names) - 1, 0, -1):
+            below[self.parents[i]] += below[i]
+            direct[self.parents[i]] += own_prose[i]
         found = []
         for i, (name, marks) in enumerate(zip(self.names, self.marks)):
             own = [*marks] if name in NEUTRAL else [f"<{name}>", *marks]
             if self.link_chars[i] * 2 > self.chars[i]:
                 own.append("=links")
+            if own_prose[i]:
+                own.append("=prose")
+            if total and below[i] * 2 >= total:
+                own.append("=most prose")
+            if total and direct[i] * 2 >= total:
+                own.append("=most prose in its own blocks")
             found.append(own)
         return found
 

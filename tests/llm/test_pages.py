@@ -33,6 +33,21 @@ def test_marginals_equal_enumeration():
     assert all(sum(j) == pytest.approx(1) for j in joint[1:])
 
 
+PROSE = "The bridge was closed for two days, as the water had reached its arches. Nobody was hurt."
+
+
+@pytest.mark.parametrize("html,text", [
+    (f"<body><h1>T</h1><p>{PROSE}</p></body>", f"T\n{PROSE}"),
+    (f"<table><tr><td><a href=a>Start</a> <a href=b>Maps</a></td><td><h1>T</h1><p>{PROSE}</p></td></tr></table>", f"T\n{PROSE}"),
+    (f'<main><section id="search-results-explained"><h1>T</h1><p>{PROSE}</p></section></main>', f"T\n{PROSE}"),
+    (f'<div class="masthead">The Daily</div><div class="zq"><h1>T</h1><p>{PROSE}</p></div>', f"T\n{PROSE}"),
+    (f'<article><p>{PROSE}</p><button>Send</button><label>Name</label><select><option>One</select><p hidden>no</p></article>', PROSE),
+    (f'<article><p>{PROSE}</p></article><div class="outbrain"><p>{PROSE}</p></div><div class="ugc"><p>{PROSE}</p></div>', PROSE),
+])
+def test_pages_without_telling_names(model, html, text):
+    assert model.main_text(html) == text
+
+
 @pytest.mark.parametrize("html,text", [
     ("", ""), ("no markup", ""), ("<p>unclosed <b>", ""), ("<article>a &lt; b &amp c<br>d\n\t e", "a < b & c d e"),
     ("<div class=menu><a href=x>Home</a></div><div class=content><p>One.<p>Two.</div><div id=comments><p>First!</div>", "One.\nTwo."),
