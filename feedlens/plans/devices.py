@@ -92,7 +92,20 @@ def device_fleet_report(spark: SparkSession, tables: str) -> DataFrame:
     no reading carries.
     """
     seq_bounds = column_bounds(spark, tables, "device_feed", "seq")
-    trace = _trace(devices(spark, tables), bounds=seq_bounds)
+    return _fleet(_trace(devices(spark, tables), bounds=seq_bounds), owners(spark, tables))
+
+
+def fleet_report_from_files(spark: SparkSession, feed: str, owner_list: str, rejects: str) -> DataFrame:
+    """The fleet report from two text files, device readings and the owner list. Device
+    lines that don't parse are written to ``rejects`` with their number and the reason."""
+    decoded = _decode(numbered_lines(spark, feed))
+    rejected_lines(decoded, "seq").write.mode("overwrite").parquet(rejects)
+    owner_lines = parse_owner_lines(numbered_lines(spark, owner_list, "line_no"))
+    rows = decoded.filter("reason IS NULL").select("seq", "device_id", "dt", "reading")
+    return _fleet(_trace(rows), latest_per_key(owner_lines, "device_id", ["uid"], "line_no"))
+
+
+def _fleet(trace: DataFrame, owner: DataFrame) -> DataFrame:
     closed = F.col("stop_dt").isNotNull()
     fleet = trace.groupBy("device_id").agg(
         F.count("*").alias("readings"),
@@ -100,7 +113,7 @@ def device_fleet_report(spark: SparkSession, tables: str) -> DataFrame:
         F.count_if(closed).alias("closed_episodes"),
         F.max(F.when(closed, F.col("count"))).alias("longest_episode"),
         F.max_by(F.when(~closed, F.struct("count", "start_dt")), "seq").alias("open"))
-    joined = fleet.join(owners(spark, tables), "device_id", "full")
+    joined = fleet.join(owner, "device_id", "full")
     zero = [F.coalesce(c, F.lit(0)).alias(c) for c in ("readings", "missing_readings", "closed_episodes")]
     return joined.select("device_id", "uid", *zero,
                          F.coalesce("longest_episode", F.lit(0)).cast("int").alias("longest_episode"),

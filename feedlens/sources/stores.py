@@ -1,63 +1,13 @@
-"""Reading a key-value store's hash as a table (Python data source).
-
-``spark.read.format("feedlens_hash").option("path", root).option("hash",
-name).load()`` gives one ``field`` row per member written by
-``feedlens.sinks.stores`` to a ``DirectoryStore``; each store file is read by
-its own task. Counting its distinct rows gives the hash's size.
-"""
+"""Reading key-value stores as tables."""
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-
-
-class _FilePartition(InputPartition):
-    def __init__(self, path: str):
-        super().__init__(path)
-        self.path = path
-
-
-class HashReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.root = options["path"]
-        self.hash = options["hash"]
-
-    def partitions(self):
-        if not os.path.isdir(self.root):
-            return [_FilePartition("")]
-        names = sorted(n for n in os.listdir(self.root) if n.startswith("hash-") and n.endswith(".jsonl"))
-        return [_FilePartition(os.path.join(self.root, n)) for n in names] or [_FilePartition("")]
-
-    def read(self, partition):
-        if not partition.path:
-            return
-        with open(partition.path, encoding="utf-8") as fh:
-            for line in fh:
-                row = json.loads(line)
-                if row["h"] == self.hash:
-                    yield (row["f"],)
-
-
-class HashSource(DataSource):
-    """Members of one hash of a directory-backed store."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "feedlens_hash"
-
-    def schema(self) -> str:
-        return "field string"
+from pyspark.sql import functions as F
 
-    def reader(self, schema) -> DataSourceReader:
-        return HashReader(self.options)
+from feedlens.sinks.stores import TableStore
 
 
-def read_hash(spark: SparkSession, root: str, hash_name: str) -> DataFrame:
-    """Distinct members of one hash of the store under ``root``."""
-    spark.dataSource.register(HashSource)
-    return (spark.read.format(HashSource.name()).option("path", root).option("hash", hash_name)
-            .load().distinct())
+def read_hash(spark: SparkSession, path: str, hash_name: str) -> DataFrame:
+    """Each ``field`` of one hash of the table store at ``path``; their number is the hash's size."""
+    return TableStore(path).members(spark, hash_name).select(F.col("f").alias("field"))

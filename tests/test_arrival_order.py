@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedlens.plans import classify, readings, traces
-from feedlens.sinks.stores import DirectoryStore, directory_store
+from feedlens.sinks.stores import TableStore
 from feedlens.streaming import jobs
 from tests.conftest import normalise, tables
 from tests.test_streaming import SF, run, stream_of
@@ -72,12 +72,12 @@ def test_visitors_and_documents(feed, spark, tmp_path):
     names, docs = str(tmp_path / "names"), str(tmp_path / "docs")
 
     def start(stream):
-        run(jobs.register_visitors(stream, directory_store(names), str(tmp_path / "ck1"), available_now=True))
-        return jobs.index_readings(stream, directory_store(docs), str(tmp_path / "ck2"), available_now=True)
+        run(jobs.register_visitors(stream, TableStore(names), str(tmp_path / "ck1"), available_now=True))
+        return jobs.index_readings(stream, TableStore(docs), str(tmp_path / "ck2"), available_now=True)
 
     feed.run_twice(start)
-    assert DirectoryStore(names).members("PersonName") == {r.name for r in readings.visitor_registry(spark, tables(SF)).collect()}
-    got = {k: tuple(json.loads(v).values()) for k, v in DirectoryStore(docs).read().items()}
+    assert {r.f for r in TableStore(names).members(spark, "PersonName").collect()} == {r.name for r in readings.visitor_registry(spark, tables(SF)).collect()}
+    got = {k: tuple(json.loads(v).values()) for k, v in TableStore(docs).values(spark).collect()}
     assert got == {r.doc_id: tuple(r)[1:] for r in traces.reading_document_index(spark, tables(SF)).collect()}
 
 
@@ -85,10 +85,10 @@ def test_screening(feed, spark, tmp_path):
     stores = {n: str(tmp_path / n) for n in ("visitors", "traffic", "abnormal")}
     feed.run_twice(lambda s: jobs.run_screening(
         s, state=str(tmp_path / "state"), checkpoint=str(tmp_path / "ck"), rejects=str(tmp_path / "rejects"),
-        visitors=directory_store(stores["visitors"]), traffic_index=directory_store(stores["traffic"]),
-        abnormal_index=directory_store(stores["abnormal"]), available_now=True))
+        visitors=TableStore(stores["visitors"]), traffic_index=TableStore(stores["traffic"]),
+        abnormal_index=TableStore(stores["abnormal"]), available_now=True))
     for name, query in (("traffic", traces.screening_dashboard), ("abnormal", traces.abnormal_documents)):
-        got = sorted((k, *json.loads(v).values()) for k, v in DirectoryStore(stores[name]).read().items())
+        got = sorted((k, *json.loads(v).values()) for k, v in TableStore(stores[name]).values(spark).collect())
         assert got == sorted(map(tuple, query(spark, tables(SF)).collect()))
 
 

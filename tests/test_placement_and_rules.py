@@ -110,6 +110,10 @@ def test_episodes_reports_and_fleet(spark, tmp_path):
     assert normalise(filed.drop("close_seq").collect()) == normalise(r[:-1] for r in closed)
 
     fleet = {r.device_id: tuple(r)[1:] for r in devices.device_fleet_report(spark, folder).collect()}
+    filed = devices.fleet_report_from_files(spark, *(str(tmp_path / n) for n in ("device_feed", "device_owners", "rejects")))
+    assert {r.device_id: tuple(r)[1:] for r in filed.collect()} == fleet
+    rejected = spark.read.parquet(str(tmp_path / "rejects")).select("reason", "line").collect()
+    assert normalise(rejected) == normalise(devices.device_rejects(spark, folder).select("reason", "line").collect())
     own = defaultdict(list)
     for row in trace:
         own[row[1]].append(row)

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from feedlens.plans import devices as device_plans
 from feedlens.plans import readings as reading_plans
 from feedlens.plans import traces, wages
-from feedlens.sinks.stores import DirectoryStore, directory_store
+from feedlens.sinks.stores import TableStore
 from feedlens.streaming import alarms, counts, jobs
 from tests.conftest import normalise, tables
+from tests.file_client import FileClient, file_client
 
 SF = "sf0.001"
 
@@ -138,9 +139,9 @@ def test_screening_job_documents_equal_batch(spark, work):
     files = chunked("reading_log", "timestamp", 3, staging)
     stores = {n: os.path.join(work, n) for n in ("visitors", "traffic", "abnormal")}
     args = dict(state=os.path.join(work, "state"), checkpoint=os.path.join(work, "ckpt"),
-                rejects=os.path.join(work, "rejects"), visitors=directory_store(stores["visitors"]),
-                traffic_index=directory_store(stores["traffic"]),
-                abnormal_index=directory_store(stores["abnormal"]), available_now=True)
+                rejects=os.path.join(work, "rejects"), visitors=TableStore(stores["visitors"]),
+                traffic_index=TableStore(stores["traffic"]),
+                abnormal_index=TableStore(stores["abnormal"]), available_now=True)
     os.link(files[0], os.path.join(src, "a.parquet"))
     run(jobs.run_screening(stream_of(spark, src, "reading_log"), **args))
     for i, f in enumerate(files[1:]):
@@ -148,16 +149,16 @@ def test_screening_job_documents_equal_batch(spark, work):
     run(jobs.run_screening(stream_of(spark, src, "reading_log"), **args))
 
     import json
-    traffic = DirectoryStore(stores["traffic"]).read()
+    traffic = dict(TableStore(stores["traffic"]).values(spark).collect())
     got = sorted((k, d["age_range"], d["pv"], d["uv"], d["max_temp"])
                  for k, d in ((k, json.loads(v)) for k, v in traffic.items()))
     expected = sorted(tuple(r) for r in traces.screening_dashboard(spark, tables(SF)).collect())
     assert got == expected
-    abnormal = DirectoryStore(stores["abnormal"]).read()
+    abnormal = dict(TableStore(stores["abnormal"]).values(spark).collect())
     got_ab = sorted((k, d["hour"], d["sum"], d["max_temp"])
                     for k, d in ((k, json.loads(v)) for k, v in abnormal.items()))
     assert got_ab == sorted(tuple(r) for r in traces.abnormal_documents(spark, tables(SF)).collect())
-    members = DirectoryStore(stores["visitors"]).members("PersonName")
+    members = {r.f for r in TableStore(stores["visitors"]).members(spark, "PersonName").collect()}
     expected_names = {r.name for r in reading_plans.visitor_registry(spark, tables(SF)).collect()}
     assert members == expected_names
     from feedlens.sources.stores import read_hash
@@ -168,16 +169,16 @@ def test_offsets_and_document_index(spark, work):
     src = os.path.join(work, "src")
     chunked("reading_log", "timestamp", 2, src)
     offsets_dir, index_dir = os.path.join(work, "offsets"), os.path.join(work, "index")
-    run(jobs.track_offsets(stream_of(spark, src, "reading_log"), directory_store(offsets_dir),
+    run(jobs.track_offsets(stream_of(spark, src, "reading_log"), file_client(offsets_dir),
                            os.path.join(work, "ck1"), available_now=True))
     import json
-    got = {k: json.loads(v)["offset"] for k, v in DirectoryStore(offsets_dir).read().items()}
+    got = {k: json.loads(v)["offset"] for k, v in FileClient(offsets_dir).read().items()}
     expected = {f"{r.topic}{r.partition}": str(r.offset)
                 for r in reading_plans.latest_offsets(spark, tables(SF)).collect()}
     assert got == expected
-    run(jobs.index_readings(stream_of(spark, src, "reading_log"), directory_store(index_dir),
+    run(jobs.index_readings(stream_of(spark, src, "reading_log"), file_client(index_dir),
                             os.path.join(work, "ck2"), available_now=True))
-    docs = {k: json.loads(v) for k, v in DirectoryStore(index_dir).read().items()}
+    docs = {k: json.loads(v) for k, v in FileClient(index_dir).read().items()}
     expected_docs = {r.doc_id: (r.name, r.age, r.temp, r.ct)
                      for r in traces.reading_document_index(spark, tables(SF)).collect()}
     assert {k: (d["name"], d["age"], d["temp"], d["ct"]) for k, d in docs.items()} == expected_docs
