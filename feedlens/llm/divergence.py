@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.graph import written
 from feedlens.operators.lookups import bounded_broadcast
-from feedlens.session import checkpoint_dir
 
 # A term belongs to a language's vocabulary if so many of its documents have it.
 LEAST_DOCUMENTS = 3
@@ -163,20 +163,19 @@ def divergence_audit(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, to
     and sources are read as ''; repeated rows count again; a language without a
     vocabulary has distances of 0.
     """
-    checkpoint_dir(docs.sparkSession)
-    counts = term_counts(docs).checkpoint()
-    terms = (counts.filter("term IS NOT NULL").groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("in_lang"))
-             .filter(F.col("docs") >= least_documents)
-             .select("lang", "term", "in_lang", F.monotonically_increasing_id().alias("id")).checkpoint())
+    counts = written(term_counts(docs))
+    terms = written(counts.filter("term IS NOT NULL").groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("in_lang"))
+                    .filter(F.col("docs") >= least_documents)
+                    .select("lang", "term", "in_lang", F.monotonically_increasing_id().alias("id")))
     kept = counts.select("lang", "source", "term", "count").join(terms, ["lang", "term"])
     languages = terms.groupBy("lang").agg(F.count("*").alias("vocabulary"), F.sum("in_lang").alias("lang_total"))
     totals = kept.groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    groups = (counts.filter("term IS NULL").select("lang", "source").join(totals, ["lang", "source"], "left")
-              .join(languages, "lang", "left").na.fill(0, ["total", "vocabulary", "lang_total"])
-              .withColumn("missing", _probability("0", "total")).checkpoint())
-    kept = (kept.join(bounded_broadcast(groups), ["lang", "source"])
-            .withColumns({"p": _probability("count", "total"), "q": _probability("in_lang", "lang_total")})
-            .select("lang", "source", "term", "id", "p", "q").checkpoint())
+    groups = written(counts.filter("term IS NULL").select("lang", "source").join(totals, ["lang", "source"], "left")
+                     .join(languages, "lang", "left").na.fill(0, ["total", "vocabulary", "lang_total"])
+                     .withColumn("missing", _probability("0", "total")))
+    kept = written(kept.join(bounded_broadcast(groups), ["lang", "source"])
+                   .withColumns({"p": _probability("count", "total"), "q": _probability("in_lang", "lang_total")})
+                   .select("lang", "source", "term", "id", "p", "q"))
 
     def ranked(values: DataFrame, part: str) -> DataFrame:
         rank = F.expr("row_number() OVER (PARTITION BY lang, source ORDER BY value DESC, item)")
