@@ -78,7 +78,7 @@ def alert_parts(hot: DataFrame, least: int, within_ms: int, lateness: str | None
         rows = rows.drop_duplicates(RECORD_ID).sort_values("ct")
         state.update(tuple(rows[f].tolist() for f in fields))
         if lateness:
-            end = min(max(key[1] + BLOCK_MS + within_ms, -TIMESTAMP_MS), TIMESTAMP_MS)
+            end = min(max(int(key[1]) + BLOCK_MS + within_ms, -TIMESTAMP_MS), TIMESTAMP_MS)
             state.setTimeoutTimestamp(max(end, state.getCurrentWatermarkMs() + 1))
         found = stretches(rows["ct"].to_numpy("int64"), rows["temp"].to_numpy("int32"), rows["own"].to_numpy(bool), least, within_ms)
         yield found.assign(name=key[0], block=key[1])[[f.split()[0] for f in PARTS.split(", ")]]

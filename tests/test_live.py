@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.decode import parse_owner_lines
 from feedlens.plans import common, devices, ingest, live, readings, wages
+from feedlens.sources.replay import replay
+from feedlens.streaming import alerts
 from feedlens.tables import load
 from tests.conftest import duck, normalise, tables
 
@@ -76,6 +78,15 @@ def test_fever_alerts(spark, folder):
     assert expected or folder != "sf0.01"
 
 
+def test_fever_alerts_with_bounded_state(spark, tmp_path):
+    """Blocks that the watermark has passed leave the state; what they gave stays."""
+    out, log = str(tmp_path / "parts"), common.records(spark, tables("sf0.001"))
+    replay(log, "timestamp", str(tmp_path / "feed"), lambda s: [alerts.run_fever_alerts(
+        s, out, str(tmp_path / "progress"), lateness="2 days", available_now=True)])
+    got = alerts.alerts(spark.read.parquet(out)).select("name", "first_ct", "last_ct", "raised_ct", "readings", "max_temp")
+    assert normalise(got.collect()) == normalise(fever_alerts(readings.decode_readings(spark, tables("sf0.001")).collect()))
+
+
 def board(rows: list) -> list[tuple]:
     """The board's writings, tick by tick."""
     hours, found = {}, []
