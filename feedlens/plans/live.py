@@ -18,7 +18,7 @@ from feedlens.plans.common import records
 from feedlens.session import checkpoint_dir
 from feedlens.sinks.outputs import print_rows, write_batch
 from feedlens.sources.replay import replay
-from feedlens.streaming import alarms, alerts, board, firings
+from feedlens.streaming import alarms, alerts, board, firings, sequences
 from feedlens.streaming.jobs import quarantine_records
 from feedlens.tables import load
 
@@ -47,6 +47,16 @@ def fever_alert_stream(spark: SparkSession, tables: str) -> DataFrame:
         "name", "first_ct", "last_ct", "raised_ct", "readings", "max_temp")
 
 
+def letter_run_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of two or more adjacent readings whose name starts with a, b or c, followed by
+    any next reading, all within three minutes, as they stand after the last late reading."""
+    run = _folder(spark, "runs")
+    is_a = F.substring("name", 1, 1).isin("a", "b", "c")
+    replay(records(spark, tables), "timestamp", f"{run}/feed", lambda log: [sequences.run_consecutive_matches(
+        log, is_a, f"{run}/runs", f"{run}/state", f"{run}/rejects", f"{run}/checkpoint", available_now=True)])
+    return sequences.matches(*(spark.read.parquet(f"{run}/runs/{name}") for name in ("blocks", "matches")))
+
+
 # Rows of each micro-batch that a preview prints.
 PREVIEW_ROWS = 5
 

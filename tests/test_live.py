@@ -6,10 +6,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators.decode import parse_owner_lines
+from feedlens.operators.decode import decode_readings, parse_owner_lines
 from feedlens.plans import common, devices, ingest, live, readings, wages
 from feedlens.sources.replay import replay
-from feedlens.streaming import alerts
+from feedlens.streaming import alerts, sequences
 from feedlens.tables import load
 from tests.conftest import duck, normalise, tables
 
@@ -87,6 +87,46 @@ def test_fever_alerts_with_bounded_state(spark, tmp_path):
     assert normalise(got.collect()) == normalise(fever_alerts(readings.decode_readings(spark, tables("sf0.001")).collect()))
 
 
+def letter_runs(rows: list) -> list[tuple]:
+    rows = sorted(rows, key=lambda r: (r.ct, r.topic, r.partition, r.offset))
+    found = []
+    for i, first in enumerate(rows):
+        for j in range(i, len(rows)):
+            if rows[j].ct - first.ct >= 180_000:
+                break
+            if j - i >= 2:
+                found.append((first.topic, first.partition, first.offset, j - i, first.ct, rows[j].ct))
+            if rows[j].name[:1] not in ("a", "b", "c"):
+                break
+    return found
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_letter_runs(spark, folder):
+    expected = letter_runs(readings.decode_readings(spark, tables(folder)).collect())
+    assert normalise(live.letter_run_stream(spark, tables(folder)).collect()) == normalise(expected)
+
+
+def test_late_readings_change_runs(spark, tmp_path):
+    """Made-up readings around the edge of a block. Of two late ones, the first parts a run
+    and the second starts one in the block before."""
+    edge = 3 * sequences.BLOCK_MS
+    sent = [("a", edge - 50_000), ("b", edge + 10_000), ("c", edge + 20_000), ("d", edge + 40_000),
+            ("x", edge + 15_000), ("a", edge - 60_000), ("b", (1 << 63) - 1), ("a", -(1 << 63))]
+    log = spark.createDataFrame(
+        [("temps", 0, i, b'{"name":"%s","age":61,"temp":36,"ct":"%d"}' % (n.encode(), ct)) for i, (n, ct) in enumerate(sent)],
+        "topic string, partition int, offset bigint, value binary")
+    log = log.select("topic", "partition", "offset", F.timestamp_seconds("offset").alias("timestamp"),
+                     F.lit(None).cast("binary").alias("key"), "value")
+    at = str(tmp_path)
+    is_a = F.substring("name", 1, 1).isin("a", "b", "c")
+    replay(log, "offset", f"{at}/feed", lambda s: [sequences.run_consecutive_matches(
+        s, is_a, f"{at}/runs", f"{at}/state", f"{at}/rejects", f"{at}/checkpoint", available_now=True)], pieces=4)
+    got = sequences.matches(*(spark.read.parquet(f"{at}/runs/{name}") for name in ("blocks", "matches")))
+    expected = letter_runs(decode_readings(log).collect())
+    assert expected and normalise(got.collect()) == normalise(expected)
+
+
 def board(rows: list) -> list[tuple]:
     """The board's writings, tick by tick."""
     hours, found = {}, []
