@@ -9,11 +9,11 @@ Only runs whose anchor occurs in several documents can match. A run that an
 earlier document holds in full is told by its hash. At the ends of passages runs
 agree in part only, and there every string has to be looked up.
 
-*A logarithmic family of hash tables* does that. The texts of such runs are dealt
+*A logarithmic family of suffix arrays* does that. The texts of such runs are dealt
 out by anchor, so equal strings meet in one task, in the order of their documents.
-Each new batch gets a table: the hashes of its strings of WIDTH bytes, sorted, with
-the first document of each. They are looked up in the
-levels that hold all earlier batches, and what is new becomes another level.
+Each new batch gets a suffix array: the places where its strings start, ordered by their
+first WIDTH bytes, each with its first document. It is scanned side by side with the levels
+that hold all earlier batches, byte for byte, and what is new becomes another level.
 Levels of about equal size merge into one twice as large, so few have to be
 scanned, and a string is moved only as often as its level doubles.
 """
@@ -46,6 +46,12 @@ CHUNK_WORDS = 512  # words of 64 bits in a row of the sketch
 # compared through an aggregation, which combines equal ones in every task first.
 HOT_RUNS = 5000
 
+# Strings of a suffix array that are copied out at once while it is scanned: 13 MB.
+SCAN_STRINGS = 1 << 18
+
+# Text of runs dealt to one task. Its suffix arrays take up to 17 bytes for each of these.
+TASK_BYTES = 32 << 20
+
 
 def sketch(keys: DataFrame, key: str) -> DataFrame:
     """A bit for each key, in at most SKETCH_BITS / 64 / CHUNK_WORDS rows of words."""
@@ -149,29 +155,68 @@ def texts_of(docs: DataFrame, runs: DataFrame, single: bool) -> DataFrame:
         "doc_id bigint, start int, anchor bigint, run binary")
 
 
+def strings_at(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Copies of the strings of WIDTH bytes that start at the places ``at``."""
+    every = np.ndarray(max(len(text) - WIDTH + 1, 0), f"S{WIDTH}", np.ascontiguousarray(text), strides=(1,))
+    return every[at]
+
+
+class SuffixArray:
+    """Places of a text in the order of the strings that start there, all different,
+    and the first document with each."""
+
+    def __init__(self, text: np.ndarray, at: np.ndarray, docs: np.ndarray):
+        self.text, self.at, self.docs = text, at, docs
+
+    def scan(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each of the sorted ``strings`` belongs in the array, and whether it is there.
+
+        Both are read from front to back, SCAN_STRINGS of the array at a time.
+        """
+        place, found = np.full(len(strings), len(self.at)), np.zeros(len(strings), bool)
+        begin = 0
+        for low in range(0, len(self.at), SCAN_STRINGS):
+            held = strings_at(self.text, self.at[low:low + SCAN_STRINGS])
+            end = begin + int(np.searchsorted(strings[begin:], held[-1], "right"))
+            within = np.searchsorted(held, strings[begin:end])
+            place[begin:end], found[begin:end] = low + within, held[within] == strings[begin:end]
+            begin = end
+        return place, found
+
+    def merge(self, other: SuffixArray) -> SuffixArray:
+        """One array of both, which have no string in common."""
+        place, _ = self.scan(strings_at(other.text, other.at))
+        return SuffixArray(np.concatenate([self.text, other.text]), np.insert(self.at, place, other.at + len(self.text)),
+                           np.insert(self.docs, place, other.docs))
+
+
 class IndexFamily:
-    """Levels of sorted arrays of strings, each about twice as large as the next."""
+    """Levels of suffix arrays, each at least twice as large as the next."""
 
     def __init__(self):
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def add(self, strings: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """Index a batch of string hashes, whose documents ascend from batch to batch
-        and within it. Tells which of them an earlier document holds."""
-        array, place, back = np.unique(strings, return_index=True, return_inverse=True)
-        first, known = docs[place], np.zeros(len(array), bool)
-        for level, holders in self.levels:
-            at = np.minimum(np.searchsorted(level, array), len(level) - 1)
-            found = level[at] == array
-            first, known = np.where(found, holders[at], first), known | found
+        self.levels: list[SuffixArray] = []
+
+    def add(self, text: np.ndarray, at: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """Index the strings at the places ``at`` of a batch's text. Their documents
+        ascend from batch to batch and within it. Tells which of them an earlier document holds."""
+        strings = strings_at(text, at)
+        order = np.argsort(strings, kind="stable")
+        strings = strings[order]
+        opens = np.r_[True, strings[1:] != strings[:-1]][:len(strings)]
+        group, strings, at_first = np.cumsum(opens) - 1, strings[opens], order[opens]
+        first, known = docs[at_first], np.zeros(len(strings), bool)
+        for level in self.levels:
+            place, found = level.scan(strings)
+            first[found] = level.docs[place[found]]
+            known |= found
         if not known.all():
-            self.levels.append((array[~known], first[~known]))
-        while len(self.levels) > 1 and 2 * len(self.levels[-1][0]) > len(self.levels[-2][0]):
-            (b, b_first), (a, a_first) = self.levels.pop(), self.levels.pop()
-            merged = np.concatenate([a, b])
-            order = np.argsort(merged, kind="stable")
-            self.levels.append((merged[order], np.concatenate([a_first, b_first])[order]))
-        return first[back] < docs
+            self.levels.append(SuffixArray(text, at[at_first[~known]], first[~known]))
+        while len(self.levels) > 1 and 2 * len(self.levels[-1].at) > len(self.levels[-2].at):
+            newer = self.levels.pop()
+            self.levels.append(self.levels.pop().merge(newer))
+        holder = np.empty(len(order), docs.dtype)
+        holder[order] = first[group]
+        return holder < docs
 
 
 def _match_runs(batches):
@@ -186,7 +231,7 @@ def _match_runs(batches):
             run = np.repeat(np.arange(len(texts)), counts)
             within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             at = (np.cumsum(sizes) - sizes)[run] + within
-            held = family.add(of_bytes(np.concatenate(texts)).of(at, at + WIDTH), docs[run])
+            held = family.add(np.concatenate(texts), at, docs[run])
             # Strings in a row make one part.
             follows = np.r_[False, held[:-1]] & (within > 0)
             opens = np.flatnonzero(held & ~follows)
@@ -203,8 +248,10 @@ def held_in_part(docs: DataFrame, runs: DataFrame, whole: DataFrame) -> DataFram
     ends = in_sketch(runs, "anchor", sketch(anchors, "anchor")).join(whole, ["doc_id", "start"], "left_anti")
     hot = bounded_broadcast(anchors.filter(F.col("runs") > HOT_RUNS).select("anchor"))
     ends = ends.select("doc_id", "start", "strings", "anchor").checkpoint()
+    size = ends.agg(F.sum(F.col("strings").cast("bigint") + WIDTH)).first()[0] or 0
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES + 1)
     dealt = (texts_of(docs, ends.join(hot, "anchor", "left_anti"), single=False)
-             .repartition("anchor").sortWithinPartitions("doc_id"))
+             .repartition(tasks, "anchor").sortWithinPartitions("doc_id"))
     found = dealt.select("doc_id", "start", "run").mapInArrow(_match_runs, "doc_id bigint, start int, strings int")
     return found.union(held_in_full(texts_of(docs, ends.join(hot, "anchor", "left_semi"), single=True)))
 

@@ -55,16 +55,25 @@ def test_anchors_with_many_runs(spark, monkeypatch):
                                 "doc_id bigint, text string"))
 
 
-def test_levels_merge_as_they_grow():
+def test_levels_merge_as_they_grow(monkeypatch):
+    """Texts of few letters, zero bytes among them, so that strings share long beginnings."""
+    monkeypatch.setattr("feedlens.llm.repeats.SCAN_STRINGS", 7)
     family, r, seen = IndexFamily(), np.random.default_rng(1), {}
+    pool = r.choice(np.array([0, 0, 0, 97, 255], np.uint8), 3000)
     for doc in range(0, 400, 2):
+        starts = r.integers(0, len(pool) - WIDTH - 9, 2)
+        text = np.concatenate([pool[s:s + WIDTH + 9] for s in starts])
+        at = np.r_[0:10, WIDTH + 9:WIDTH + 19]
         docs = np.repeat([doc, doc + 1], 10)
-        strings = r.integers(0, 1500, 20).astype(np.uint64)
-        held = family.add(strings, docs)
-        for s, d in zip(strings.tolist(), docs.tolist()):
+        held = family.add(text, at, docs)
+        strings = [text[a:a + WIDTH].tobytes() for a in at]
+        for s, d in zip(strings, docs.tolist()):
             seen.setdefault(s, d)
-        assert held.tolist() == [seen[s] < d for s, d in zip(strings.tolist(), docs.tolist())]
-    sizes = [len(level) for level, _ in family.levels]
+        assert held.tolist() == [seen[s] < d for s, d in zip(strings, docs.tolist())]
+    for level in family.levels:
+        strings = [level.text[a:a + WIDTH].tobytes() for a in level.at]
+        assert strings == sorted(set(strings)) and level.docs.tolist() == [seen[s] for s in strings]
+    sizes = [len(level.at) for level in family.levels]
     assert sum(sizes) == len(seen) and all(a >= 2 * b for a, b in zip(sizes, sizes[1:]))
 
 
