@@ -46,8 +46,11 @@ CHUNK_WORDS = 512  # words of 64 bits in a row of the sketch
 # compared through an aggregation, which combines equal ones in every task first.
 HOT_RUNS = 5000
 
-# Strings of a suffix array that are copied out at once while it is scanned: 13 MB.
-SCAN_STRINGS = 1 << 18
+# Text of runs indexed at once. Sorting copies out its strings, up to WIDTH bytes for each byte.
+BATCH_BYTES = 1 << 20
+
+# Strings of a suffix array that are copied out at once while it is scanned: 3 MB.
+SCAN_STRINGS = 1 << 16
 
 # Text of runs dealt to one task. Its suffix arrays take up to 17 bytes for each of these.
 TASK_BYTES = 32 << 20
@@ -223,7 +226,7 @@ def _match_runs(batches):
     """Parts of runs that an earlier document holds; runs come in document order."""
     family = IndexFamily()
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, BATCH_BYTES):
             docs, starts = part.column(0).to_numpy(), part.column(1).to_numpy()
             texts = list(byte_rows(part.column(part.num_columns - 1)))
             sizes = np.array([len(t) for t in texts])
@@ -286,6 +289,22 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             .mapInArrow(merge, "of bigint, starts array<bigint>, ends array<bigint>"))
 
 
+def _without_spans(batches):
+    """Cut spans out of texts, in time that grows with the text, not with the number of spans."""
+    for batch in batches:
+        for part in slices(batch):
+            sizes, spans, kept = [], [], []
+            for starts, ends, text in zip(part.column(1).to_pylist(), part.column(2).to_pylist(), byte_rows(part.column(3))):
+                sizes.append(len(text))
+                spans.append(len(starts or ()))
+                kept.append(b"".join(text[a:b] for a, b in zip([0, *(ends or ())], [*(starts or ()), len(text)])))
+            sizes = np.array(sizes, np.int64)
+            removed = sizes - np.array([len(k) for k in kept], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(sizes), pa.array(removed), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
+                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+
 def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """What is left of every document: ``doc_id``, ``n_bytes`` of its UTF-8 text,
     ``n_removed`` bytes in ``n_spans`` runs, and the ``kept`` bytes.
@@ -298,15 +317,5 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                         F.coalesce(quoted(text), F.lit("")).alias("text"))
     spans = bounded_broadcast(repeated_spans(texts).checkpoint(), BROADCAST_DOCS)
     joined = texts.join(spans, F.col("doc_id") == F.col("of"), "left")
-    data = F.col("text").cast("binary")
-    size = F.octet_length("text")
-    # Kept pieces lie between the end of one span and the start of the next.
-    begins = F.concat(F.array(F.lit(0).cast("bigint")), "ends")
-    pieces = F.zip_with(begins, F.concat("starts", F.array(size.cast("bigint"))),
-                        lambda a, b: F.substring(data, (a + 1).cast("int"), (b - a).cast("int")))
-    kept = F.aggregate(pieces, F.lit(b""), lambda acc, p: F.concat(acc, p))
-    removed = F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0).cast("bigint"), lambda acc, n: acc + n)
-    return joined.select("doc_id", size.cast("bigint").alias("n_bytes"),
-                         F.coalesce(removed, F.lit(0)).alias("n_removed"),
-                         F.coalesce(F.size("starts"), F.lit(0)).cast("bigint").alias("n_spans"),
-                         F.when(F.col("of").isNull(), data).otherwise(kept).alias("kept"))
+    return joined.select("doc_id", "starts", "ends", "text").mapInArrow(
+        _without_spans, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
