@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from feedlens.llm.repeats import WIDTH, IndexFamily, cut_repeats
+from feedlens.llm.repeats import SHUFFLE_CLEANUP, WIDTH, IndexFamily, cut_repeats, stored
 from tests.conftest import tables
 from tests.llm.conftest import prose
 
@@ -84,3 +86,14 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
 
 def test_stored_documents(spark):
     check(spark.read.parquet(f"{tables('sf0.001')}/documents.parquet"))
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    def shuffled() -> int:
+        local = spark.sparkContext.getConf().get("spark.local.dir")
+        return sum(len([f for f in files if f.startswith("shuffle_")]) for _, _, files in os.walk(local))
+
+    before, setting = shuffled(), spark.conf.get(SHUFFLE_CLEANUP)
+    rows = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    assert shuffled() <= before and rows.count() == 7
+    assert spark.conf.get(SHUFFLE_CLEANUP) == setting
