@@ -8,95 +8,79 @@ a little beyond its ends. A late reading changes its own block, at most one more
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedlens.operators.decode import RECORD_ID, decode_readings
 from feedlens.operators.running import Running, running
 from feedlens.operators.windows import HOUR_MS, earlier, later, window_start
 from feedlens.sinks.outputs import write_batch
-from feedlens.streaming.jobs import TIMESTAMP_MS, _start, _with_watermark
+from feedlens.streaming.jobs import TIMESTAMP_MS, _start
+from feedlens.streaming.sequences import day_of
 
 BLOCK_MS = HOUR_MS
-PARTS = ("name string, block bigint, begins boolean, first_ct bigint, last_ct bigint, raised_ct bigint, "
-         "readings bigint, max_temp int")
-STATE = "topic array<string>, partition array<int>, offset array<bigint>, ct array<bigint>, temp array<int>, own array<boolean>"
+READINGS = "name string, ct bigint, topic string, partition int, offset bigint, temp int, day int, batch bigint"
+
+
+def in_blocks(hot: DataFrame, within_ms: int) -> DataFrame:
+    """Each reading in its own ``block`` and in those that begin or end within the bound."""
+    near = [window_start(t, BLOCK_MS) for t in (F.col("ct"), earlier(F.col("ct"), F.lit(within_ms)), later(F.col("ct"), within_ms))]
+    return hot.withColumn("block", F.explode(F.array_distinct(F.array(*near))))
 
 
-def stretches(ct: np.ndarray, temp: np.ndarray, own: np.ndarray, least: int, within_ms: int) -> pd.DataFrame:
-    """The parts of alerts among a block's ``own`` readings; all are sorted by ``ct``.
+def alert_parts(placed: DataFrame, least: int, within_ms: int) -> DataFrame:
+    """The parts of alerts among each block's own readings; ``placed`` comes from ``in_blocks``.
 
     ``begins`` tells an alert's first part from one that goes on from the block before.
     """
-    n = len(ct)
-    spans = (ct[least - 1:] - ct[:max(n - least + 1, 0)]).view(np.uint64)  # exact for any two event times
-    close = np.flatnonzero(spans < within_ms)
-    steps = np.zeros(n + 1, np.int64)
-    np.add.at(steps, close + 1, 1)
-    np.add.at(steps, close + least, -1)
-    with_last = np.cumsum(steps)[:n] > 0  # belongs together with the reading before
-    with_next = np.r_[with_last[1:], False]
-    at = np.flatnonzero(own & (with_last | with_next))
-    cuts = np.flatnonzero(~with_last[at] | (np.arange(len(at)) == 0))
-    first, last = at[cuts], at[np.r_[cuts[1:], len(at)] - 1] if len(at) else at
-    begins = ~with_last[first]
-    return pd.DataFrame({
-        "begins": begins, "first_ct": ct[first], "last_ct": ct[last],
-        "raised_ct": ct[np.where(begins, first + least - 1, first)],
-        "readings": np.diff(np.r_[cuts, len(at)]), "max_temp": np.maximum.reduceat(temp[at], cuts) if len(at) else temp[:0],
-    })
-
-
-def alert_parts(hot: DataFrame, least: int, within_ms: int, lateness: str | None = None) -> DataFrame:
-    """Stream of the parts of alerts in each block that got new readings.
-
-    A block's rows replace all that it gave before. Redelivered readings are known by
-    their identity within the block. With a ``lateness``, blocks leave the state when the
-    watermark has passed all readings that can change them.
-    """
-    own = window_start(F.col("ct"), BLOCK_MS)
-    near = [window_start(t, BLOCK_MS) for t in (F.col("ct"), earlier(F.col("ct"), F.lit(within_ms)), later(F.col("ct"), within_ms))]
-    placed = (_with_watermark(hot, lateness).withColumn("own_block", own)
-              .withColumn("block", F.explode(F.array_distinct(F.array(*near)))))
-    fields = [f.split()[0] for f in STATE.split(", ")]
-
-    def process(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        new = pd.concat(list(frames))
-        new["own"] = new["own_block"] == key[1]
-        rows = new[fields]
-        if state.exists:
-            rows = pd.concat([pd.DataFrame(dict(zip(fields, state.get))), rows])
-        rows = rows.drop_duplicates(RECORD_ID).sort_values("ct")
-        state.update(tuple(rows[f].tolist() for f in fields))
-        if lateness:
-            end = min(max(int(key[1]) + BLOCK_MS + within_ms, -TIMESTAMP_MS), TIMESTAMP_MS)
-            state.setTimeoutTimestamp(max(end, state.getCurrentWatermarkMs() + 1))
-        found = stretches(rows["ct"].to_numpy("int64"), rows["temp"].to_numpy("int32"), rows["own"].to_numpy(bool), least, within_ms)
-        yield found.assign(name=key[0], block=key[1])[[f.split()[0] for f in PARTS.split(", ")]]
-
-    timeout = GroupStateTimeout.EventTimeTimeout if lateness else GroupStateTimeout.NoTimeout
-    return placed.groupBy("name", "block").applyInPandasWithState(process, PARTS, STATE, "update", timeout)
+    ordered = Window.partitionBy("name", "block").orderBy("ct", *RECORD_ID)
+    fifth = F.lead("ct", least - 1).over(ordered)
+    # A difference beyond the largest bigint is null, and not close.
+    close = F.coalesce(F.try_subtract(fifth, F.col("ct")) < within_ms, F.lit(False))
+    rows = placed.select("*", fifth.alias("fifth"), close.alias("close"))
+    rows = rows.withColumn("with_last", F.coalesce(F.max("close").over(ordered.rowsBetween(1 - least, -1)), F.lit(False)))
+    rows = rows.withColumn("with_next", F.coalesce(F.lead("with_last").over(ordered), F.lit(False)))
+    own = rows.filter((F.col("block") == window_start(F.col("ct"), BLOCK_MS)) & (F.col("with_last") | F.col("with_next")))
+    own = own.withColumn("part", F.count_if(~F.col("with_last")).over(ordered))
+    return own.groupBy("name", "block", "part").agg(
+        (~F.min("with_last")).alias("begins"), F.min("ct").alias("first_ct"), F.max("ct").alias("last_ct"),
+        F.min(F.when(~F.col("with_last"), F.col("fifth"))).alias("raised_ct"),
+        F.count("*").alias("readings"), F.max("temp").alias("max_temp")).drop("part")
 
 
 def run_fever_alerts(records: DataFrame, parts: str, checkpoint: str, threshold: int = 37, least: int = 5,
                      within_ms: int = 600_000, lateness: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Keep the parts of all alerts of a record stream in ``parts``; see ``alerts``.
 
-    Files may come in any order. Every reading counts however late, unless a ``lateness``
-    bounds the state.
+    Files may come in any order. A batch looks again at the blocks that its readings can
+    change, and reads the stored readings of their days; what it finds replaces all
+    that those blocks gave before. Redelivered readings are known by their identity. Every
+    reading counts however late, unless a ``lateness`` is given: then those further behind
+    the newest one of earlier batches are left out, and days before that aren't read again.
     """
+    kept = f"{checkpoint.rstrip('/')}/readings"
     hot = decode_readings(records, extra=(), distinct=False).filter(F.col("temp") >= threshold)
-    return _start(alert_parts(hot, least, within_ms, lateness), "fever_alerts", checkpoint,
-                  lambda b, i: write_batch(b, parts, i), output_mode="update", available_now=available_now)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.select("name", "ct", *RECORD_ID, "temp")
+        if lateness and batch_id:
+            newest = spark.read.schema(READINGS).parquet(kept).filter(F.col("batch") < batch_id).agg(F.max("ct"))
+            newest = F.timestamp_millis(F.greatest(F.least(F.lit(newest.first()[0]), F.lit(TIMESTAMP_MS)), F.lit(-TIMESTAMP_MS)))
+            new = new.filter(F.col("ct") >= F.unix_millis(newest - F.lit(lateness).cast("interval")))
+        (new.withColumn("day", day_of(F.col("ct"))).write.mode("overwrite").partitionBy("day")
+         .parquet(f"{kept}/batch={batch_id}"))
+
+        stored = spark.read.schema(READINGS).parquet(kept).filter(F.col("batch") <= batch_id)
+        changed = in_blocks(stored.filter(F.col("batch") == batch_id), within_ms).select("name", "block").distinct()
+        reach = F.array(earlier(F.col("block"), F.lit(within_ms)), later(F.col("block"), BLOCK_MS + within_ms))
+        days = [r.day for r in changed.select(F.explode(reach).alias("t")).select(day_of(F.col("t")).alias("day")).distinct().collect()]
+        near = stored.filter(F.col("day").isin(days)).drop("day", "batch").distinct()
+        placed = in_blocks(near, within_ms).join(changed, ["name", "block"], "left_semi")
+        write_batch(alert_parts(placed, least, within_ms), parts, batch_id)
+
+    return _start(hot, "fever_alerts", checkpoint, write, available_now=available_now)
 
 
 def alerts(parts: DataFrame) -> DataFrame:

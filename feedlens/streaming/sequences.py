@@ -25,8 +25,8 @@ READINGS = "ct bigint, topic string, partition int, offset bigint, is_a boolean,
 DAY_MS, LAST_DAY = 24 * HOUR_MS, 60_000
 
 
-def _day(block: Column) -> Column:
-    return F.greatest(F.lit(-1), F.least(F.lit(LAST_DAY), F.floor(block / DAY_MS))).cast("int")
+def day_of(time: Column) -> Column:
+    return F.greatest(F.lit(-1), F.least(F.lit(LAST_DAY), F.floor(time / DAY_MS))).cast("int")
 
 
 def run_consecutive_matches(records: DataFrame, is_a: Column, table: str, state: str, rejects: str, checkpoint: str,
@@ -47,7 +47,7 @@ def run_consecutive_matches(records: DataFrame, is_a: Column, table: str, state:
         write_batch(decode_rejects(batch), rejects, batch_id)
         block = window_start(F.col("ct"), BLOCK_MS)
         readings = decode_readings(batch, distinct=False).select(*EVENT, is_a.alias("is_a"), block.alias("block"))
-        (readings.withColumn("day", _day(F.col("block"))).write.mode("overwrite").partitionBy("day")
+        (readings.withColumn("day", day_of(F.col("block"))).write.mode("overwrite").partitionBy("day")
          .parquet(f"{state}/readings/batch={batch_id}"))
         batch.unpersist()
 
@@ -59,7 +59,7 @@ def run_consecutive_matches(records: DataFrame, is_a: Column, table: str, state:
         changed = spark.read.schema("block bigint").parquet(f"{table}/blocks/batch={batch_id}")
         needed = changed.select(F.explode(F.array("block", later(F.col("block"), BLOCK_MS))).alias("block"))
         needed = needed.select(window_start(F.col("block"), BLOCK_MS).alias("block")).distinct()
-        days = [r.day for r in needed.select(_day(F.col("block")).alias("day")).distinct().collect()]
+        days = [r.day for r in needed.select(day_of(F.col("block")).alias("day")).distinct().collect()]
 
         near = stored.filter((F.col("batch") <= batch_id) & F.col("day").isin(days)).join(needed, "block", "left_semi")
         found = match_consecutive(near, EVENT, F.col("is_a"), min_a, within_ms)

@@ -87,6 +87,16 @@ def test_fever_alerts_with_bounded_state(spark, tmp_path):
     assert normalise(got.collect()) == normalise(fever_alerts(readings.decode_readings(spark, tables("sf0.001")).collect()))
 
 
+def test_parts_of_an_alert_across_blocks(spark):
+    """Made-up readings, a minute apart, around the end of a block."""
+    edge = alerts.BLOCK_MS
+    hot = spark.range(6).selectExpr("'v' AS name", f"{edge} + (id - 2) * 60000 AS ct", "'t' AS topic", "0 AS partition",
+                                    "id AS offset", "int(37 + id) AS temp")
+    parts = alerts.alert_parts(alerts.in_blocks(hot, 600_000), 5, 600_000).orderBy("block").collect()
+    assert [(r.block, r.begins, r.first_ct, r.raised_ct, r.readings, r.max_temp) for r in parts] == [
+        (0, True, edge - 120_000, edge + 120_000, 2, 38), (edge, False, edge, None, 4, 42)]
+
+
 def letter_runs(rows: list) -> list[tuple]:
     rows = sorted(rows, key=lambda r: (r.ct, r.topic, r.partition, r.offset))
     found = []
