@@ -188,6 +188,16 @@ def test_match_repeated_with_normal_row_between(spark):
     assert got == [(0, 5), (0, 6), (1, 5)]
 
 
+def test_matches_are_not_shuffled(spark):
+    """A crowded stretch has far more matches than rows, so nothing may be joined to them."""
+    df = spark.range(60).selectExpr("'a' AS name", "id * 1000 AS ct", "38 AS temp", "id")
+    repeated = P.match_repeated(df, "name", ["ct", "id"], F.col("temp") >= 37, 5, 600_000)
+    consecutive = P.match_consecutive(df, ["ct", "id"], F.col("name") == "a", 2, 180_000)
+    for found, matches in ((repeated, 56 * 57 // 2), (consecutive, 58 * 59 // 2)):
+        assert found.count() == matches
+        assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_episode_trace_and_report(spark):
     data = [(1, 220), (2, 230), (3, 210), (4, 240), (5, 220), (6, 250)]
     df = spark.createDataFrame([(i, "d", dt, r) for i, (dt, r) in enumerate(data)],
