@@ -17,6 +17,7 @@ from feedlens.operators.aggregates import latest_offsets
 from feedlens.operators.running import Running, running
 from feedlens.session import checkpoint_dir
 from feedlens.sinks.stores import TableStore
+from feedlens.sources.replay import replay
 from feedlens.sources.topics import record_log
 from feedlens.streaming.jobs import ingest_readings, run_screening
 from feedlens.operators.decode import RECORD_ID, decode_record_values
@@ -42,12 +43,15 @@ def resumable_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def screening_abnormal_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The abnormal index as the screening job leaves it after all stored records:
-    one document per event hour and running count of its abnormal readings."""
+    one document per event hour and running count of its abnormal readings.
+
+    A record that is read late changes every document behind it. So the log is replayed in
+    order of arrival, as its topic delivers it, in a few pieces with stops between.
+    """
     run = f"{checkpoint_dir(spark).rstrip('/')}/screening-{uuid.uuid4().hex}"
     stores = [TableStore(f"{run}/{name}") for name in ("visitors", "traffic", "abnormal")]
-    stream = record_log(spark, tables, streaming=True, max_bytes_per_trigger=BYTES_PER_BATCH)
-    run_screening(stream, f"{run}/state", f"{run}/checkpoint", f"{run}/rejects", *stores,
-                  available_now=True).awaitTermination()
+    replay(records(spark, tables), "timestamp", f"{run}/feed", lambda log: [run_screening(
+        log, f"{run}/state", f"{run}/checkpoint", f"{run}/rejects", *stores, available_now=True)])
     document = F.from_json("v", "hour string, sum bigint, max_temp int")
     return stores[-1].values(spark).select(F.col("k").alias("doc_id"), document.alias("d")).select("doc_id", "d.*")
 

@@ -3,11 +3,14 @@ feed gives."""
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators.decode import decode_readings, parse_owner_lines
 from feedlens.plans import common, devices, ingest, live, readings, wages
+from feedlens.session import checkpoint_dir
 from feedlens.sources.replay import replay
 from feedlens.streaming import alerts, sequences
 from feedlens.tables import load
@@ -97,6 +100,19 @@ def test_parts_of_an_alert_across_blocks(spark):
         (0, True, edge - 120_000, edge + 120_000, 2, 38), (edge, False, edge, None, 4, 42)]
 
 
+def test_screening_writes_each_document_once(spark, tmp_path):
+    """However the stored files are ordered, no record of the replay comes late."""
+    log = spark.read.parquet(f"{tables('sf0.001')}/reading_log.parquet")
+    for newest_first in (True, False):
+        half = F.col("timestamp") > F.lit("2026-05-11").cast("timestamp")
+        log.filter(half if newest_first else ~half).coalesce(1).write.mode("append").parquet(f"{tmp_path}/reading_log.parquet")
+    before = set(glob.glob(f"{checkpoint_dir(spark)}/screening-*"))
+    documents = ingest.screening_abnormal_stream(spark, str(tmp_path)).count()
+    run, = set(glob.glob(f"{checkpoint_dir(spark)}/screening-*")) - before
+    assert spark.read.parquet(f"{run}/abnormal/values").count() == documents > 0
+    assert len(glob.glob(f"{run}/state/readings/batch=*")) == 3
+
+
 def letter_runs(rows: list) -> list[tuple]:
     rows = sorted(rows, key=lambda r: (r.ct, r.topic, r.partition, r.offset))
     found = []
